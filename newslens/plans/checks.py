@@ -44,13 +44,14 @@ PCT_SUM_TOLERANCE = 0.011
 class BuiltTables:
     """Every table the refresh builds, from one set of inputs."""
 
-    def __init__(self, tables: NewsTables, articles: DataFrame | None = None):
-        m = ArticleModel(tables)
+    def __init__(self, tables: NewsTables, articles: DataFrame | None = None, feed: DataFrame | None = None,
+                 content: DataFrame | None = None, nlp: DataFrame | None = None):
         self.tables = tables
-        self.feed = tables.feed_entries
-        self.content = tables.article_content
-        self.nlp = tables.nlp_enrichment
-        self.articles = articles if articles is not None else m.articles
+        self.spark = tables.spark
+        self.feed = tables.feed_entries if feed is None else feed
+        self.content = tables.article_content if content is None else content
+        self.nlp = tables.nlp_enrichment if nlp is None else nlp
+        self.articles = articles if articles is not None else ArticleModel(tables).articles
         self.topic_rows = article_topics(self.articles, self.nlp)
         self.entity_rows = article_entities(self.articles, self.nlp)
         self.daily_summary = marts.daily_summary(self.articles, self.topic_rows, self.entity_rows)
@@ -172,7 +173,7 @@ def data_check_report(b: BuiltTables) -> DataFrame:
     """Every rule with its failure count: (table_name, rule, column_name, failures)."""
     rows = [count_row_rules(df, rules) for df, rules in _row_rules(b)]
     uniq = unique_keys(b).groupBy("table_name").agg(F.sum("occurrences").alias("failures"))
-    uniq_rules = b.tables.spark.createDataFrame(
+    uniq_rules = b.spark.createDataFrame(
         [("articles", "article_id"), ("nlp_enrichment", "article_id"), ("daily_summary", "published_date"),
          ("topic_trends", "published_date,topic"), ("entity_trends", "published_date,entity_label,entity_text")],
         "table_name string, column_name string",
@@ -182,7 +183,7 @@ def data_check_report(b: BuiltTables) -> DataFrame:
         F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"),
     )
     acc = accepted_values(b).groupBy("table_name", "column_name").agg(F.sum("occurrences").alias("failures"))
-    acc_rules = b.tables.spark.createDataFrame(
+    acc_rules = b.spark.createDataFrame(
         [("article_topics", "topic"), ("article_topics", "sentiment"), ("article_entities", "entity_label"),
          ("article_entities", "sentiment"), ("daily_summary", "top_topic"), ("daily_summary", "top_entity_label"),
          ("topic_trends", "topic"), ("topic_trends", "dominant_sentiment"), ("entity_trends", "entity_label"),

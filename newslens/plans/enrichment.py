@@ -46,7 +46,7 @@ class Enricher:
     def enrich(self, articles: DataFrame, run_ts, text_col: str = "content") -> DataFrame:
         """One enrichment row per input row, stamped with ``run_ts``."""
         text = F.col(text_col)
-        topics = with_topics(articles.select("article_id", text_col), self.taxonomy, text_col)
+        topics = with_topics(articles, self.taxonomy, text_col)
         s = sentiment_column(text, self.sentiment_model)
         return topics.select(
             "article_id",
