@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens import schemas
-from newslens.functions.columns import day_bucket
+from newslens.functions.columns import day_bucket, decode_entities_json, decode_topics_json
 from newslens.operators.entities import entities_column, extract_entities, gazetteer_mentions
 from newslens.operators.lookups import Taxonomy, load_gazetteer, load_taxonomy
 from newslens.operators.models import ModelSpec
@@ -95,6 +95,12 @@ def unenriched_candidates(articles_unique: DataFrame, log: DataFrame) -> DataFra
     return articles_unique.join(log.select("article_id"), "article_id", "left_anti").select("article_id", "content")
 
 
+def decode_enrichment(df: DataFrame, topics_col: str = "topics_json", entities_col: str = "entities_json") -> DataFrame:
+    """Enrichment results serialised as JSON text back to topic and entity arrays."""
+    return df.select("article_id", decode_topics_json(topics_col).alias("topics"),
+                     decode_entities_json(entities_col).alias("entities"))
+
+
 # -- runners -------------------------------------------------------------------
 
 def _enricher(spark: SparkSession, root: str) -> tuple[Enricher, NewsTables]:
