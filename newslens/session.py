@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "newslens", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "newslens", shuffle_partitions: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume: UTC, AQE, no UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "newslens", shuffle
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

@@ -66,22 +66,29 @@ def _fetch_one(transport, url: str | None) -> str | None:
 
 
 def fetch_live(entries: DataFrame, transport, concurrency: int = 10, partitions: int | None = None,
-               url_col: str = "link", carry=()) -> DataFrame:
+               url_col: str = "link", carry=(), splits_per_host: int = 1) -> DataFrame:
     """Fetch every link with ``transport.get`` on the executors.
 
-    Rows are hash-partitioned by host, so one site's links meet in one
-    task, and each task runs at most ``concurrency`` requests at a time.
+    Rows are hash-partitioned by (host, split), so one site's links meet in
+    at most ``splits_per_host`` tasks, and each task runs at most
+    ``concurrency // splits_per_host`` requests at a time: a site never
+    sees more than ``concurrency`` requests in flight, while a site holding
+    a large share of the links can still be fetched by several tasks.
     """
+    if splits_per_host < 1 or splits_per_host > concurrency:
+        raise ValueError("splits_per_host must be between 1 and concurrency")
+    per_task = max(1, concurrency // splits_per_host)
     host = F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1)
+    split = F.pmod(F.xxhash64(F.col(url_col)), F.lit(splits_per_host))
     rows = entries.select("article_id", F.col(url_col).alias("link"), *carry)
     n = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    by_host = rows.repartition(n, host)
+    by_host = rows.repartition(n, host, split)
     extra = [f for f in rows.schema.fields if f.name in carry]
     schema = T.StructType([T.StructField("article_id", T.StringType()), T.StructField("link", T.StringType()),
                            T.StructField("html", T.StringType()), *extra])
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        with ThreadPoolExecutor(max_workers=per_task) as pool:
             for batch in batches:
                 out = batch[["article_id", "link"]].copy()
                 out["html"] = list(pool.map(lambda u: _fetch_one(transport, u), batch["link"].tolist()))
@@ -97,3 +104,14 @@ def fetch_pages(entries: DataFrame, transport, concurrency: int = 10, url_col: s
     if isinstance(transport, DataFrame):
         return fetch_from_responses(entries, transport, url_col, tuple(carry))
     return fetch_live(entries, transport, concurrency, url_col=url_col, carry=tuple(carry))
+
+
+def poll_feeds(registry: DataFrame, transport, concurrency: int = 10) -> DataFrame:
+    """Retrieve every registered feed: (source, xml), NULL xml when the poll failed.
+
+    ``transport`` is a table of recorded answers or a live transport, as for
+    :func:`fetch_pages`; the source name travels with its row.
+    """
+    entries = registry.select(F.col("source").alias("article_id"), F.col("url").alias("link"))
+    fetched = fetch_pages(entries, transport, concurrency)
+    return fetched.select(F.col("article_id").alias("source"), F.col("html").alias("xml"))

@@ -25,10 +25,12 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="newslens-tests", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="newslens-tests-")
+    session = build_session("local[4]", app_name="newslens-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="newslens-tests-"))
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 

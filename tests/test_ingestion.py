@@ -190,3 +190,50 @@ def test_streams_restart_without_duplicates(spark, sf001, workdir):
     c = stream_content_bronze(spark, land, f"{bronze}/content", f"{bronze}/ck/content")
     c = stream_content_bronze(spark, land, f"{bronze}/content", f"{bronze}/ck/content")
     assert sorted(c.collect()) == sorted(content.collect())
+
+
+def test_live_fetch_split_hosts_keep_results(spark):
+    pages = {f"https://hot.example/{i}": (200, f"<p>{i}</p>") for i in range(30)}
+    entries = spark.createDataFrame([(f"id{i}", f"https://hot.example/{i}") for i in range(30)], "article_id string, link string")
+    got = {r.article_id: r.html for r in fetch_live(entries, DictTransport(pages), concurrency=10, splits_per_host=5).collect()}
+    assert got == {f"id{i}": f"<p>{i}</p>" for i in range(30)}
+
+
+def test_poll_feeds_labels_documents_with_their_source(spark):
+    from newslens.sources.fetch import poll_feeds
+
+    # Made-up registry and recorded answers for the test.
+    registry = spark.createDataFrame([("A & B", "https://a.example/rss"), ("down", "https://down.example/rss")],
+                                     "source string, url string")
+    answers = spark.createDataFrame([("https://a.example/rss", 200, RSS), ("https://down.example/rss", 500, None)],
+                                    "url string, status int, body string")
+    got = {r.source: r.xml for r in poll_feeds(registry, answers).collect()}
+    assert got == {"A & B": RSS, "down": None}
+    docs = poll_feeds(registry, answers).where("xml IS NOT NULL").withColumn("doc_id", F.lit(1))
+    assert parse_feed_documents(docs).count() == 2
+
+
+def test_materialize_replaces_a_layer_table(spark):
+    from newslens.sources.warehouse import materialize
+
+    df = spark.range(3).withColumnRenamed("id", "n")
+    materialize(df, "gold_test", "numbers")
+    materialize(df.where("n > 0"), "gold_test", "numbers")
+    assert sorted(r.n for r in spark.table("gold_test.numbers").collect()) == [1, 2]
+
+
+def test_live_ingestion_end_to_end(spark, workdir):
+    from newslens.plans.ingestion import run_live_ingestion
+
+    # Made-up feed and pages for the test, served by the in-memory transport.
+    feed = RSS.replace("https://x.example/a", "https://x.example/story")
+    pages = {
+        "https://x.example/rss": (200, feed),
+        "https://x.example/story": (200, "<html><body><nav>menu</nav><article><p>Story text.</p></article></body></html>"),
+    }
+    registry = spark.createDataFrame([("x", "https://x.example/rss")], "source string, url string")
+    run = dt.datetime(2026, 3, 22, 6, 0, 0)
+    report = {r.dataset: r.rows for r in run_live_ingestion(registry, DictTransport(pages), run, f"{workdir}/land", f"{workdir}/work").collect()}
+    assert report == {"feed": 2, "content": 1}
+    content = batches.read_landed(spark, f"{workdir}/land", "content").collect()
+    assert [(r.content, r.ingested_at) for r in content] == [("Story text.", run + dt.timedelta(minutes=5))]
