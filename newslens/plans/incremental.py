@@ -146,12 +146,11 @@ class TopicTrendStore:
         differs = F.lit(False)
         for col in cmp:
             differs = differs | ~F.col(f"f.{col}").eqNullSafe(F.col(f"s.{col}"))
-        changed_topics = j.where(differs).select(F.coalesce(F.col("f.topic"), F.col("s.topic")).alias("topic")).distinct()
-        changed_topics = [r.topic for r in changed_topics.collect()]
-        if not changed_topics:
-            return
+        changed = j.where(differs).select(F.coalesce(F.col("f.topic"), F.col("s.topic")).alias("topic")).distinct()
+        # Stage the changed topics' new rows first: the mart is being read
+        # above, and dynamic overwrite then replaces only those topics.
         staged = f"{self.root}/_staged/{uuid.uuid4().hex}"
-        out = fresh.where(F.col("topic").isin(changed_topics))
+        out = fresh.join(changed, "topic", "left_semi")
         out.write.mode("overwrite").parquet(staged)
         rewrite = self.spark.read.schema(out.schema).parquet(staged)
         (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
