@@ -124,7 +124,7 @@ def run_article_entities(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).entity_rows
 
 
-# Reference SQL (DuckDB dialect, tables registered under their own names)
+# SQL statements (DuckDB dialect, tables registered under their own names)
 # stating what each query above returns; tests compare the queries with it.
 
 ARTICLES_SQL = """

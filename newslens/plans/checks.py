@@ -253,7 +253,7 @@ def run_data_checks(spark: SparkSession, root: str) -> DataFrame:
     return data_check_report(_built(spark, root).with_staged_articles(fresh_work_dir(spark, "checks")))
 
 
-# Reference SQL (DuckDB dialect) for the check reports.
+# SQL statements (DuckDB dialect) for the check reports.
 
 CHECK_REQUIRED_FIELDS_SQL = f"""
 WITH articles AS ({ARTICLES_SQL})

@@ -131,7 +131,7 @@ _ENTITY_KEYS = (DAY, "entity_label", "entity_text")
 
 
 def entity_trends(entity_rows: DataFrame) -> DataFrame:
-    """Per day and entity, reproducing the unfiltered sentiment join of the original mart.
+    """Per day and entity, with the dashboard's unfiltered sentiment join.
 
     For a dated group of m mentions with s distinct sentiments the count is
     m x s and the sentiment is the greatest present (POSITIVE if any is);
@@ -165,8 +165,8 @@ def entity_trends_true_counts(entity_rows: DataFrame) -> DataFrame:
 def source_profiles(articles: DataFrame, nlp: DataFrame) -> DataFrame:
     """Per day and source: article count, mean word count and dominant sentiment.
 
-    Each articles row is paired with every row of its id, as the original
-    word-count self-join did; this is computed from per-id totals instead
+    Each articles row is paired with every row of its id, as a word-count
+    self-join would; this is computed from per-id totals instead
     of materialising the pairs. With unique ids the figures are the plain
     row count and mean.
     """
@@ -216,7 +216,7 @@ def run_topic_trends_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_entity_trends(spark: SparkSession, root: str) -> DataFrame:
-    """Entity trend mart as the original dashboard defines it."""
+    """Entity trend mart as the dashboard defines it (counts multiplied by the sentiments present)."""
     return entity_trends(model(spark, root).entity_rows)
 
 
@@ -231,7 +231,7 @@ def run_source_profiles(spark: SparkSession, root: str) -> DataFrame:
     return source_profiles(m.articles, m.tables.nlp_enrichment)
 
 
-# Reference SQL (DuckDB dialect) stating what each mart returns. Rounding
+# SQL statements (DuckDB dialect) stating what each mart returns. Rounding
 # goes through DECIMAL so that it is half-up on the shortest decimal form,
 # as Spark's ROUND is.
 

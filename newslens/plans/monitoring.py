@@ -321,7 +321,7 @@ def run_check_batch_arrived(spark: SparkSession, root: str, day=None) -> DataFra
     return check_batch_arrived(t.article_content, latest_run_day(t.feed_entries) if day is None else day)
 
 
-# Reference SQL (DuckDB dialect) for the runners with their defaults.
+# SQL statements (DuckDB dialect) for the runners with their defaults.
 
 _DAY_OF = "CAST({} AT TIME ZONE 'UTC' AS DATE)"
 _LATEST_RUN = "(SELECT max(ingested_at) FROM feed_entries)"

@@ -367,12 +367,12 @@ def run_top_entities_per_day(spark: SparkSession, root: str, k: int = DEFAULT_TO
 
 
 def run_search_articles_day(spark: SparkSession, root: str, source: str = ANY_SOURCE, day=None, phrase: str = "") -> DataFrame:
-    """Search one day with the original midnight comparison."""
+    """Search one day, matching only articles stamped at its midnight (the dashboard's comparison)."""
     return search_articles_day(model(spark, root).articles, source, latest_run_day(spark, root) if day is None else day, phrase)
 
 
 def run_search_articles_between(spark: SparkSession, root: str, source: str = ANY_SOURCE, start=None, end=None, phrase: str = "") -> DataFrame:
-    """Search a range with the original midnight comparison."""
+    """Search a range from start midnight to end midnight inclusive (the dashboard's comparison)."""
     return search_articles_between(model(spark, root).articles, source, *_range(spark, root, start, end), phrase)
 
 
@@ -393,7 +393,7 @@ def run_saved_entity_searches(spark: SparkSession, root: str) -> DataFrame:
     return run_saved_entity_search_rows(marts.entity_trends(m.entity_rows), m.tables.saved_searches)
 
 
-# Reference SQL (DuckDB dialect) for the runners above with their defaults.
+# SQL statements (DuckDB dialect) for the runners above with their defaults.
 
 _TODAY = "(SELECT max(CAST(ingested_at AT TIME ZONE 'UTC' AS DATE)) FROM feed_entries)"
 _START = f"({_TODAY} - {DEFAULT_RANGE_DAYS})"

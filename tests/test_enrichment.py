@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import regex
 import pytest
-from pyspark.sql import functions as F
 
 from newslens.operators.entities import extract_entities, gazetteer_mentions
 from newslens.operators.lookups import Taxonomy, load_gazetteer, load_taxonomy

@@ -1,4 +1,4 @@
-"""Monitoring and analysis reports: reference SQL where exact, tolerances where approximate."""
+"""Monitoring and analysis reports: SQL statements where exact, tolerances where approximate."""
 
 from __future__ import annotations
 
