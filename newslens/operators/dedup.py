@@ -47,3 +47,15 @@ def earliest_one_per_key(df: DataFrame, key: str, ts: str, tiebreak: Sequence[st
         .agg(best)
         .select(key, *[F.col(f"_best.{c}").alias(c) for c in fields])
     )
+
+
+def without_stored_keys(new_rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``new_rows`` whose ``key`` does not occur in ``stored``.
+
+    The stored keys are first semi-joined with the (small) set of new keys,
+    which Spark can run as a broadcast join that scans the stored table
+    without shuffling it; the anti-join then only meets that small hit set.
+    """
+    new_keys = new_rows.select(key).where(F.col(key).isNotNull()).distinct()
+    hits = stored.select(key).join(new_keys, key, "left_semi").distinct()
+    return new_rows.join(hits, key, "left_anti")

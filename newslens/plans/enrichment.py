@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newslens import schemas
 from newslens.functions.columns import day_bucket, decode_entities_json, decode_topics_json
+from newslens.operators.dedup import without_stored_keys
 from newslens.operators.entities import entities_column, extract_entities, gazetteer_mentions
 from newslens.operators.lookups import Taxonomy, load_gazetteer, load_taxonomy
 from newslens.operators.models import ModelSpec
@@ -80,8 +81,7 @@ class EnrichmentLog:
 
     def append_new(self, rows: DataFrame) -> None:
         """Append only rows whose article id is not stored yet; repeats among new rows stay."""
-        stored = self.read().select("article_id")
-        append_rows(rows.join(stored, "article_id", "left_anti").select(*NLP_COLUMNS), self.path)
+        append_rows(without_stored_keys(rows, self.read(), "article_id").select(*NLP_COLUMNS), self.path)
 
 
 def enrich_articles_for_day(articles: DataFrame, day, enricher: Enricher, run_ts) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens import schemas
-from newslens.operators.dedup import earliest_per_key
+from newslens.operators.dedup import earliest_per_key, without_stored_keys
 from newslens.operators.ranking import trailing_average, with_trend_columns
 from newslens.plans.articles import _content_side, _feed_side, article_topics
 from newslens.schemas import ARTICLE_COLUMNS
@@ -78,10 +78,10 @@ class ArticleStore:
     def merge(self, feed_batch: DataFrame, content_batch: DataFrame, bid: str) -> None:
         """Merge one batch of feed and content rows under batch id ``bid``."""
         f_old, c_old = self.feed_first(bid), self.content_first(bid)
-        new_f = earliest_per_key(feed_batch, "article_id", "ingested_at").join(
-            f_old.select("article_id"), "article_id", "left_anti").select(*FEED_FIRST_COLUMNS)
-        new_c = earliest_per_key(content_batch, "article_id", "ingested_at").join(
-            c_old.select("article_id"), "article_id", "left_anti").select(*CONTENT_FIRST_COLUMNS)
+        new_f = without_stored_keys(earliest_per_key(feed_batch, "article_id", "ingested_at"), f_old,
+                                    "article_id").select(*FEED_FIRST_COLUMNS)
+        new_c = without_stored_keys(earliest_per_key(content_batch, "article_id", "ingested_at"), c_old,
+                                    "article_id").select(*CONTENT_FIRST_COLUMNS)
         _write_partition(new_f, f"{self.root}/feed_first", bid)
         _write_partition(new_c, f"{self.root}/content_first", bid)
         f_new = self.feed_first().where(F.col(BATCH) == bid).drop(BATCH)
