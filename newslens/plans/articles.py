@@ -80,13 +80,31 @@ def article_entities(articles: DataFrame, nlp: DataFrame, labels=ENTITY_LABELS,
 class ArticleModel:
     """The article table and its topic and entity rows over one set of tables."""
 
-    def __init__(self, tables: NewsTables):
+    def __init__(self, tables: NewsTables, articles: DataFrame | None = None):
         self.tables = tables
+        self._articles = articles
 
     @property
     def articles(self) -> DataFrame:
+        if self._articles is not None:
+            return self._articles
         return build_articles(self.tables.feed_entries, self.tables.article_content)
 
+    def staged(self) -> "ArticleModel":
+        """The same model over an article table written once and read back.
+
+        Jobs that use the article table in several branches (the daily
+        summary's shares and winners, a mart and its first-day mask) would
+        otherwise re-derive it per branch, since column pruning gives every
+        branch a different plan. The Parquet copy keeps column pruning, so
+        branches that do not need the text never read it.
+        """
+        from newslens.session import fresh_work_dir
+        from newslens.sources.warehouse import stage
+
+        path = fresh_work_dir(self.tables.spark, "articles")
+        return ArticleModel(self.tables, stage(self.articles, path))
+
     @property
     def articles_unique(self) -> DataFrame:
         return build_articles_unique(self.tables.feed_entries, self.tables.article_content)
@@ -104,6 +122,11 @@ def model(spark: SparkSession, root: str) -> ArticleModel:
     return ArticleModel(NewsTables(spark, root))
 
 
+def shared_model(spark: SparkSession, root: str) -> ArticleModel:
+    """Model whose article table is written once, for jobs that read it in several branches."""
+    return model(spark, root).staged()
+
+
 def run_build_articles(spark: SparkSession, root: str) -> DataFrame:
     """Article table over the landed feed and content tables under ``root``."""
     return model(spark, root).articles

@@ -33,9 +33,7 @@ from newslens.plans.articles import (
     article_topics,
     model,
 )
-from newslens.session import fresh_work_dir
 from newslens.sources.tables import NewsTables
-from newslens.sources.warehouse import stage
 
 SENTIMENTS = ("POSITIVE", "NEGATIVE")
 LABELS = ("ORG", "PERSON", "PRODUCT")
@@ -61,15 +59,6 @@ class BuiltTables:
         self.entity_trends = marts.entity_trends(self.entity_rows)
         self.source_profiles = marts.source_profiles(self.articles, self.nlp)
 
-    def with_staged_articles(self, work_dir: str) -> "BuiltTables":
-        """The same tables over an article table written once below ``work_dir``.
-
-        The article table is the shared root of every derived table; reading
-        it from files keeps the many rules of a report from re-deriving it.
-        """
-        arts = stage(self.articles, f"{work_dir}/articles")
-        return BuiltTables(self.tables, articles=arts, feed=self.feed, content=self.content, nlp=self.nlp)
-
     def accepted_topics(self) -> DataFrame:
         t = self.tables.topic_keywords.select(F.col("topic").alias("value"))
         return t.unionByName(t.sparkSession.range(1).select(F.lit(OTHER).alias("value"))).distinct()
@@ -213,7 +202,8 @@ def data_check_report(b: BuiltTables) -> DataFrame:
 
 
 def _built(spark: SparkSession, root: str) -> BuiltTables:
-    return BuiltTables(NewsTables(spark, root))
+    m = model(spark, root).staged()
+    return BuiltTables(m.tables, articles=m.articles)
 
 
 def run_check_required_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +240,7 @@ def run_check_mart_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def run_data_checks(spark: SparkSession, root: str) -> DataFrame:
     """The whole rule set over every built table, one row per rule."""
-    return data_check_report(_built(spark, root).with_staged_articles(fresh_work_dir(spark, "checks")))
+    return data_check_report(_built(spark, root))
 
 
 # SQL statements (DuckDB dialect) for the check reports.

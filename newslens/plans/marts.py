@@ -18,7 +18,7 @@ from newslens.operators.ranking import (
     trailing_average,
     with_trend_columns,
 )
-from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model
+from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model, shared_model
 
 DAY = "published_date"
 
@@ -196,7 +196,7 @@ def source_profiles(articles: DataFrame, nlp: DataFrame) -> DataFrame:
 
 def run_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary mart over the tables under ``root``."""
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return daily_summary(m.articles, m.topic_rows, m.entity_rows)
 
 
@@ -207,12 +207,12 @@ def run_daily_summary_article_weighted(spark: SparkSession, root: str) -> DataFr
 
 def run_topic_trends(spark: SparkSession, root: str) -> DataFrame:
     """Topic momentum mart (trailing seven-row average)."""
-    return topic_trends(model(spark, root).topic_rows)
+    return topic_trends(shared_model(spark, root).topic_rows)
 
 
 def run_topic_trends_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Topic momentum over the seven calendar days before each day."""
-    return topic_trends_calendar(model(spark, root).topic_rows)
+    return topic_trends_calendar(shared_model(spark, root).topic_rows)
 
 
 def run_entity_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +227,7 @@ def run_entity_trends_true_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_source_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Source profile mart."""
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return source_profiles(m.articles, m.tables.nlp_enrichment)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from newslens.functions.columns import article_id as article_id_of
 from newslens.functions.columns import day_bucket, parse_published, word_count
 from newslens.operators.dedup import earliest_per_key, first_seen
-from newslens.plans.articles import ARTICLES_SQL, ARTICLES_UNIQUE_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model
+from newslens.plans.articles import ARTICLES_SQL, ARTICLES_UNIQUE_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model, shared_model
 from newslens.sources.tables import NewsTables
 
 DAY = "published_date"
@@ -296,7 +296,7 @@ def default_cut(feed: DataFrame) -> Column:
 
 
 def run_days_to_rebuild(spark: SparkSession, root: str, cut=None) -> DataFrame:
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return days_to_rebuild(m.articles, m.tables.nlp_enrichment, default_cut(m.tables.feed_entries) if cut is None else cut)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from newslens.functions.columns import day_bucket
 from newslens.operators.ranking import top_k
 from newslens.plans import marts
-from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, model
+from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, model, shared_model
 
 DAY = "published_date"
 ANY_SOURCE = "All"
@@ -279,20 +279,20 @@ def _range(spark, root, start=None, end=None):
 
 
 def _summary(spark, root):
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return marts.daily_summary(m.articles, m.topic_rows, m.entity_rows)
 
 
 def _topic_trends(spark, root):
-    return marts.topic_trends(model(spark, root).topic_rows)
+    return marts.topic_trends(shared_model(spark, root).topic_rows)
 
 
 def _entity_trends(spark, root):
-    return marts.entity_trends(model(spark, root).entity_rows)
+    return marts.entity_trends(shared_model(spark, root).entity_rows)
 
 
 def _profiles(spark, root):
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return marts.source_profiles(m.articles, m.tables.nlp_enrichment)
 
 
@@ -389,7 +389,7 @@ def run_saved_searches(spark: SparkSession, root: str) -> DataFrame:
 
 def run_saved_entity_searches(spark: SparkSession, root: str) -> DataFrame:
     """All saved entity searches under ``root`` in one job."""
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return run_saved_entity_search_rows(marts.entity_trends(m.entity_rows), m.tables.saved_searches)
 
 
