@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from newslens.functions.columns import day_bucket
 from newslens.operators.ranking import top_k
 from newslens.plans import marts
-from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, model, shared_model
+from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model, shared_model
 
 DAY = "published_date"
 ANY_SOURCE = "All"
@@ -150,6 +150,28 @@ def top_entities_per_day(entity_rows: DataFrame, k: int = 1) -> DataFrame:
     return ranked.select(DAY, "rank", "entity_label", "entity_text", "mention_count")
 
 
+def source_topic_mix(topic_rows: DataFrame) -> DataFrame:
+    """Per source and ISO week (Monday start): each topic's share of the source's topic rows.
+
+    Undated rows are left out. Shares of one (source, week) sum to 100.
+    """
+    rows = topic_rows.where(F.col("published").isNotNull()).withColumn(
+        "week_start", F.date_trunc("week", F.col("published")).cast("date"))
+    counts = rows.groupBy("source", "week_start", "topic").agg(F.count(F.lit(1)).alias("topic_rows"))
+    totals = counts.groupBy("source", "week_start").agg(F.sum("topic_rows").alias("source_rows"))
+    return counts.join(totals, ["source", "week_start"]).select(
+        "source", "week_start", "topic", "topic_rows",
+        F.round(F.col("topic_rows") / F.col("source_rows") * F.lit(100), 2).alias("share_pct"),
+    )
+
+
+def topic_momentum_leaders(trends: DataFrame, k: int = 3) -> DataFrame:
+    """The k topics with the highest momentum per dated day (ties by topic name)."""
+    ranked = top_k(trends.where(F.col(DAY).isNotNull() & F.col("momentum").isNotNull()), [DAY],
+                   [F.desc("momentum"), F.asc("topic")], k)
+    return ranked.select(DAY, "rank", "topic", "article_count", "prev_7d_avg_articles", "momentum")
+
+
 # -- article search ----------------------------------------------------------
 
 def _source_ok(source) -> Column:
@@ -366,6 +388,16 @@ def run_top_entities_per_day(spark: SparkSession, root: str, k: int = DEFAULT_TO
     return top_entities_per_day(model(spark, root).entity_rows, k)
 
 
+def run_source_topic_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly topic mix of every source."""
+    return source_topic_mix(model(spark, root).topic_rows)
+
+
+def run_topic_momentum_leaders(spark: SparkSession, root: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The k fastest-rising topics of every day."""
+    return topic_momentum_leaders(_topic_trends(spark, root), k)
+
+
 def run_search_articles_day(spark: SparkSession, root: str, source: str = ANY_SOURCE, day=None, phrase: str = "") -> DataFrame:
     """Search one day, matching only articles stamped at its midnight (the dashboard's comparison)."""
     return search_articles_day(model(spark, root).articles, source, latest_run_day(spark, root) if day is None else day, phrase)
@@ -521,3 +553,20 @@ FROM s JOIN t ON t.published_date BETWEEN s.start_day AND s.end_day AND (s.want_
 JOIN tot ON t.entity_label = tot.entity_label AND t.entity_text = tot.entity_text
 WHERE tot.total_mention_count >= s.min_mentions
 """
+
+SOURCE_TOPIC_MIX_SQL = f"""
+WITH t AS ({TOPIC_ROWS_SQL}),
+c AS (SELECT source, CAST(date_trunc('week', published AT TIME ZONE 'UTC') AS DATE) AS week_start, topic, count(*) AS topic_rows
+      FROM t WHERE published IS NOT NULL GROUP BY 1, 2, 3)
+SELECT source, week_start, topic, topic_rows,
+       {marts._r2("topic_rows / sum(topic_rows) OVER (PARTITION BY source, week_start) * 100")} AS share_pct
+FROM c
+"""
+
+TOPIC_MOMENTUM_LEADERS_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY published_date ORDER BY momentum DESC, topic) AS INTEGER) AS rank
+  FROM ({marts.TOPIC_TRENDS_SQL}) WHERE published_date IS NOT NULL AND momentum IS NOT NULL
+)
+SELECT published_date, rank, topic, article_count, prev_7d_avg_articles, momentum FROM r WHERE rank <= {DEFAULT_TOP_K}
+"""

@@ -29,6 +29,8 @@ CASES = [
     (S.run_search_articles_whole_days, S.SEARCH_ARTICLES_WHOLE_DAYS_SQL),
     (S.run_saved_searches, S.SAVED_SEARCHES_SQL),
     (S.run_saved_entity_searches, S.SAVED_ENTITY_SEARCHES_SQL),
+    (S.run_source_topic_mix, S.SOURCE_TOPIC_MIX_SQL),
+    (S.run_topic_momentum_leaders, S.TOPIC_MOMENTUM_LEADERS_SQL),
 ]
 
 
