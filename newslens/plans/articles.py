@@ -80,9 +80,11 @@ def article_entities(articles: DataFrame, nlp: DataFrame, labels=ENTITY_LABELS,
 class ArticleModel:
     """The article table and its topic and entity rows over one set of tables."""
 
-    def __init__(self, tables: NewsTables, articles: DataFrame | None = None):
+    def __init__(self, tables: NewsTables, articles: DataFrame | None = None, stage_dir: str | None = None):
         self.tables = tables
         self._articles = articles
+        self._stage_dir = stage_dir
+        self._staged: dict[str, DataFrame] = {}
 
     @property
     def articles(self) -> DataFrame:
@@ -102,8 +104,18 @@ class ArticleModel:
         from newslens.session import fresh_work_dir
         from newslens.sources.warehouse import stage
 
-        path = fresh_work_dir(self.tables.spark, "articles")
-        return ArticleModel(self.tables, stage(self.articles, path))
+        root = fresh_work_dir(self.tables.spark, "articles")
+        return ArticleModel(self.tables, stage(self.articles, f"{root}/articles"), stage_dir=root)
+
+    def _maybe_staged(self, name: str, build) -> DataFrame:
+        """Build a derived table; in a staged model write it once on first use."""
+        if self._stage_dir is None:
+            return build()
+        if name not in self._staged:
+            from newslens.sources.warehouse import stage
+
+            self._staged[name] = stage(build(), f"{self._stage_dir}/{name}")
+        return self._staged[name]
 
     @property
     def articles_unique(self) -> DataFrame:
@@ -111,11 +123,11 @@ class ArticleModel:
 
     @property
     def topic_rows(self) -> DataFrame:
-        return article_topics(self.articles, self.tables.nlp_enrichment)
+        return self._maybe_staged("topic_rows", lambda: article_topics(self.articles, self.tables.nlp_enrichment))
 
     @property
     def entity_rows(self) -> DataFrame:
-        return article_entities(self.articles, self.tables.nlp_enrichment)
+        return self._maybe_staged("entity_rows", lambda: article_entities(self.articles, self.tables.nlp_enrichment))
 
 
 def model(spark: SparkSession, root: str) -> ArticleModel:

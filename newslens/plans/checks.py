@@ -45,7 +45,8 @@ class BuiltTables:
     """Every table the refresh builds, from one set of inputs."""
 
     def __init__(self, tables: NewsTables, articles: DataFrame | None = None, feed: DataFrame | None = None,
-                 content: DataFrame | None = None, nlp: DataFrame | None = None):
+                 content: DataFrame | None = None, nlp: DataFrame | None = None,
+                 topic_rows: DataFrame | None = None, entity_rows: DataFrame | None = None):
         self.tables = tables
         self.spark = tables.spark
         self.feed = tables.feed_entries if feed is None else feed
@@ -203,7 +204,7 @@ def data_check_report(b: BuiltTables) -> DataFrame:
 
 def _built(spark: SparkSession, root: str) -> BuiltTables:
     m = model(spark, root).staged()
-    return BuiltTables(m.tables, articles=m.articles)
+    return BuiltTables(m.tables, articles=m.articles, topic_rows=m.topic_rows, entity_rows=m.entity_rows)
 
 
 def run_check_required_fields(spark: SparkSession, root: str) -> DataFrame:
