@@ -1,0 +1,88 @@
+"""Many literal phrases against many texts in one pass.
+
+Each text is scanned once with an Aho-Corasick automaton over the distinct
+phrases (built once per Python worker from a broadcast list) and yields the
+phrases it contains. This replaces evaluating every (phrase, text) pair.
+Texts and phrases are lower-cased in Spark beforehand, so a hit means
+exactly ``contains(lower(text), lower(phrase))``. The phrase list is
+size-checked before it is broadcast; a larger list is processed in chunks,
+one pass per chunk, with the same result.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_PHRASES_PER_PASS = 100_000
+_AUTOMATA: dict[str, object] = {}
+
+
+def _automaton(token: str, bc):
+    import ahocorasick
+
+    if token not in _AUTOMATA:
+        a = ahocorasick.Automaton()
+        for phrase in bc.value:
+            a.add_word(phrase, phrase)
+        a.make_automaton()
+        _AUTOMATA[token] = a
+    return _AUTOMATA[token]
+
+
+def _one_pass(texts: DataFrame, keys: list[str], text_cols: list[str], phrases: list[str]) -> DataFrame:
+    bc = texts.sparkSession.sparkContext.broadcast(phrases)
+    token = uuid.uuid4().hex
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = _automaton(token, bc)
+        for batch in batches:
+            rows, hits = [], []
+            columns = [batch[c].tolist() for c in text_cols]
+            for i in range(len(batch)):
+                found = set()
+                for values in columns:
+                    text = values[i]
+                    if text:
+                        found.update(p for _, p in automaton.iter(text))
+                rows.extend([i] * len(found))
+                hits.extend(found)
+            out = batch[keys].iloc[rows].reset_index(drop=True)
+            out["phrase"] = pd.Series(hits, dtype="object")
+            yield out
+
+    schema = ", ".join(f"`{k}` {texts.schema[k].dataType.simpleString()}" for k in keys)
+    return texts.select(*dict.fromkeys([*keys, *text_cols])).mapInPandas(find, f"{schema}, phrase string")
+
+
+def phrase_hits(texts: DataFrame, keys, text_cols: list[str], phrases: DataFrame,
+                max_per_pass: int = MAX_PHRASES_PER_PASS) -> DataFrame:
+    """(*keys, phrase) for every distinct phrase contained in any of ``text_cols`` of a row.
+
+    ``phrases`` is a one-column DataFrame of non-empty, already lower-cased
+    phrases; the text columns must be lower-cased too.
+    """
+    distinct = phrases.select(F.col(phrases.columns[0]).alias("p")).where(
+        F.col("p").isNotNull() & (F.col("p") != "")).distinct()
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    n = distinct.count()
+    if n == 0:
+        schema = ", ".join(f"`{k}` {texts.schema[k].dataType.simpleString()}" for k in keys)
+        return texts.sparkSession.createDataFrame([], f"{schema}, phrase string")
+    chunks = -(-n // max_per_pass)
+    parts = []
+    for c in range(chunks):
+        chunk = distinct.where(F.pmod(F.xxhash64("p"), F.lit(chunks)) == c) if chunks > 1 else distinct
+        rows = chunk.limit(max_per_pass + 1).collect()
+        if len(rows) > max_per_pass:
+            raise ValueError("phrase chunk exceeds its bound; raise the number of chunks")
+        if rows:
+            parts.append(_one_pass(texts, keys, text_cols, [r.p for r in rows]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

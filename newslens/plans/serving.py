@@ -234,13 +234,17 @@ def _search_days(searches: DataFrame) -> DataFrame:
     return valid.withColumn("day", F.explode(F.sequence("start_day", "end_day")))
 
 
-def run_saved_article_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
+def run_saved_article_searches(articles: DataFrame, searches: DataFrame, literal_pass: bool = True) -> DataFrame:
     """Every saved search's matches as in :func:`search_articles_between`, in one job.
 
-    Searches are expanded to their days and equi-joined with articles on the
-    publication day (and the source, for searches naming one), so no search
-    is paired with articles outside its range. NULL source means any source
-    and a NULL phrase acts as ''.
+    Searches are expanded to their days, so no search meets articles outside
+    its range. A phrase without ``%`` or ``_`` matches exactly when the
+    lower-cased title or summary contains the lower-cased phrase; those
+    phrases are found with one multi-phrase scan per article and joined to
+    the searches on (phrase, day). Phrases with wildcards, and every search
+    when ``literal_pass`` is off, are tested pair by pair after an equi-join
+    on the day (and the source, for searches naming one). NULL source means
+    any source and a NULL phrase acts as ''.
     """
     s = _search_days(searches).select(
         "search_id", "day", "end_day",
@@ -248,20 +252,50 @@ def run_saved_article_searches(articles: DataFrame, searches: DataFrame) -> Data
         F.coalesce("phrase", F.lit("")).alias("phrase"),
     )
     a = articles.withColumn("day", day_bucket("published")).where(F.col("day").isNotNull())
-    any_src = s.where(F.col("want_source") == ANY_SOURCE).join(a, "day")
-    one_src = (
-        s.where(F.col("want_source") != ANY_SOURCE)
-        .join(a, (s["day"] == a["day"]) & (s["want_source"] == a["source"]))
-        .drop(a["day"])
-    )
-    both = any_src.unionByName(one_src)
+    has_wildcard = F.col("phrase").contains("%") | F.col("phrase").contains("_")
+    literal = (F.col("phrase") != "") & ~has_wildcard
+    by_pair = s if not literal_pass else s.where(~literal)
+    out = _pairwise_search(a, by_pair)
+    if literal_pass:
+        out = out.unionByName(_literal_search(a, s.where(literal)))
+    return out
+
+
+def _source_match(s: DataFrame, a: DataFrame, extra=None) -> DataFrame:
+    any_src = s.where(F.col("want_source") == ANY_SOURCE).join(a, "day" if extra is None else ["day", *extra])
+    keys = (s["day"] == a["day"]) & (s["want_source"] == a["source"])
+    for k in extra or []:
+        keys = keys & (s[k] == a[k])
+    one_src = s.where(F.col("want_source") != ANY_SOURCE).join(a, keys)
+    one_src = one_src.drop(a["day"])
+    for k in extra or []:
+        one_src = one_src.drop(a[k])
+    return any_src.unionByName(one_src)
+
+
+def _pairwise_search(a: DataFrame, s: DataFrame) -> DataFrame:
     pat = like_pattern(F.col("phrase"))
+    both = _source_match(s, a)
     return both.where(
         (F.col("published") <= _midnight(F.col("end_day")))
         & (F.ilike(F.col("title"), pat) | F.ilike(F.col("summary"), pat))
     ).select("search_id", *SEARCH_COLUMNS)
 
 
+def _literal_search(a: DataFrame, s: DataFrame) -> DataFrame:
+    from newslens.operators.phrases import phrase_hits
+
+    keyed = a.withColumn("_t", F.lower("title")).withColumn("_m", F.lower("summary"))
+    texts = keyed.select("_t", "_m").distinct()
+    wanted = s.select(F.lower("phrase").alias("phrase")).distinct()
+    hits = phrase_hits(texts, ["_t", "_m"], ["_t", "_m"], wanted)
+    on = keyed["_t"].eqNullSafe(hits["_t"]) & keyed["_m"].eqNullSafe(hits["_m"])
+    matched = keyed.join(hits, on).drop(hits["_t"]).drop(hits["_m"])
+    s2 = s.withColumn("phrase", F.lower("phrase"))
+    both = _source_match(s2, matched, extra=["phrase"])
+    return both.where(F.col("published") <= _midnight(F.col("end_day"))).select("search_id", *SEARCH_COLUMNS)
+
+
 def run_saved_entity_search_rows(trends: DataFrame, searches: DataFrame) -> DataFrame:
     """Every saved entity search's rows as in :func:`entities_between` (all-time totals)."""
     s = _search_days(searches).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from newslens.plans import serving as S
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -41,3 +42,46 @@ def test_matches_sql(spark, folder, run, sql):
     got = rows_of_spark(run(spark, root))
     want = rows_of_duck(duck(root), sql)
     assert_same_rows(got, want, run.__name__)
+
+
+def test_multi_phrase_scan_equals_pairwise(spark):
+    import datetime as dt
+
+    from newslens.operators.phrases import phrase_hits
+
+    # Made-up articles and saved searches for the test.
+    arts = spark.createDataFrame([
+        ("a1", "Chip Shortage Ends", "l1", "x", dt.datetime(2026, 3, 2, 0, 0), "Fabs reopen; 50% more chips", "A"),
+        ("a2", "Back\\slash story", "l2", "x", dt.datetime(2026, 3, 3, 9, 0), "Zürich ÉTÉ report", "B"),
+        ("a3", "Nothing", "l3", "x", dt.datetime(2026, 3, 4, 0, 0), None, "A"),
+        ("a4", None, "l4", "x", dt.datetime(2026, 3, 5, 12, 0), "chipset news", "B"),
+        ("a5", "Undated chip", "l5", "x", None, "chip", "A"),
+    ], "article_id string, title string, link string, author string, published timestamp, summary string, source string")
+    searches = spark.createDataFrame([
+        (1, "All", dt.date(2026, 3, 1), dt.date(2026, 3, 6), "chip"),
+        (2, "A", dt.date(2026, 3, 1), dt.date(2026, 3, 6), "CHIP"),
+        (3, None, dt.date(2026, 3, 1), dt.date(2026, 3, 4), "50%"),
+        (4, "B", dt.date(2026, 3, 1), dt.date(2026, 3, 6), "k\\s"),
+        (5, "All", dt.date(2026, 3, 1), dt.date(2026, 3, 6), "été"),
+        (6, "All", dt.date(2026, 3, 1), dt.date(2026, 3, 6), "c_ip"),
+        (7, "All", dt.date(2026, 3, 2), dt.date(2026, 3, 2), None),
+        (8, "All", dt.date(2026, 3, 6), dt.date(2026, 3, 1), "chip"),
+        (9, "All", dt.date(2026, 3, 1), None, "chip"),
+        (10, "All", dt.date(2026, 3, 1), dt.date(2026, 3, 5), "chipset"),
+    ], "search_id long, source string, start_day date, end_day date, phrase string")
+    searches = searches.select("search_id", "source", "start_day", "end_day", "phrase",
+                               F.lit(None).cast("string").alias("entity_label"), F.lit(1).alias("min_mentions"))
+    fast = rows_of_spark(S.run_saved_article_searches(arts, searches))
+    slow = rows_of_spark(S.run_saved_article_searches(arts, searches, literal_pass=False))
+    assert_same_rows(fast, slow, "multi-phrase scan")
+    got = {(r[0], r[2]) for r in fast}
+    # a4 (5 March, noon) is inside search 1's range but after search 10's end at 5 March, midnight.
+    assert (1, "l4") in got and (10, "l4") not in got
+    assert {(1, "l1"), (2, "l1"), (3, "l1"), (4, "l2"), (5, "l2"), (6, "l1"), (7, "l1")} <= got
+    assert not {sid for sid, _ in got} & {8, 9}
+
+    texts = spark.createDataFrame([(i, f"word{i} chip{i % 3} common") for i in range(30)], "k long, t string")
+    phrases = spark.createDataFrame([(p,) for p in ["chip0", "chip1", "common", "word1", "nothing"]], "p string")
+    one = sorted(phrase_hits(texts, "k", ["t"], phrases).collect())
+    chunked = sorted(phrase_hits(texts, "k", ["t"], phrases, max_per_pass=2).collect())
+    assert one == chunked and len(one) == 30 + 20 + 11
