@@ -234,7 +234,10 @@ def _search_days(searches: DataFrame) -> DataFrame:
     return valid.withColumn("day", F.explode(F.sequence("start_day", "end_day")))
 
 
-def run_saved_article_searches(articles: DataFrame, searches: DataFrame, literal_pass: bool = True) -> DataFrame:
+MULTI_PHRASE_MIN = 256
+
+
+def run_saved_article_searches(articles: DataFrame, searches: DataFrame, literal_pass: bool | str = "auto") -> DataFrame:
     """Every saved search's matches as in :func:`search_articles_between`, in one job.
 
     Searches are expanded to their days, so no search meets articles outside
@@ -243,8 +246,10 @@ def run_saved_article_searches(articles: DataFrame, searches: DataFrame, literal
     phrases are found with one multi-phrase scan per article and joined to
     the searches on (phrase, day). Phrases with wildcards, and every search
     when ``literal_pass`` is off, are tested pair by pair after an equi-join
-    on the day (and the source, for searches naming one). NULL source means
-    any source and a NULL phrase acts as ''.
+    on the day (and the source, for searches naming one). With ``"auto"``
+    the scan is used once there are more than ``MULTI_PHRASE_MIN`` distinct
+    literal phrases, so each article meets a bounded number of pair tests.
+    NULL source means any source and a NULL phrase acts as ''.
     """
     s = _search_days(searches).select(
         "search_id", "day", "end_day",
@@ -254,6 +259,9 @@ def run_saved_article_searches(articles: DataFrame, searches: DataFrame, literal
     a = articles.withColumn("day", day_bucket("published")).where(F.col("day").isNotNull())
     has_wildcard = F.col("phrase").contains("%") | F.col("phrase").contains("_")
     literal = (F.col("phrase") != "") & ~has_wildcard
+    if literal_pass == "auto":
+        distinct = s.where(literal).select(F.lower("phrase")).distinct().limit(MULTI_PHRASE_MIN + 1).count()
+        literal_pass = distinct > MULTI_PHRASE_MIN
     by_pair = s if not literal_pass else s.where(~literal)
     out = _pairwise_search(a, by_pair)
     if literal_pass:

@@ -26,7 +26,10 @@ def enrich_stream(spark: SparkSession, landing_root: str, feed: DataFrame, enric
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         firsts = earliest_one_per_key(batch, "article_id", "ingested_at", ("content",))
-        with_feed = firsts.join(feed_ids, "article_id", "left_semi")
+        # The micro-batch's ids are few: find which have a feed row with a
+        # (broadcastable) semi-join that scans the feed ids without shuffling them.
+        known = feed_ids.join(firsts.select("article_id"), "article_id", "left_semi")
+        with_feed = firsts.join(known, "article_id", "left_semi")
         rows = enricher.enrich(with_feed, F.col("ingested_at"))
         log.append_new(rows)
 
