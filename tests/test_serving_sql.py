@@ -71,7 +71,7 @@ def test_multi_phrase_scan_equals_pairwise(spark):
     ], "search_id long, source string, start_day date, end_day date, phrase string")
     searches = searches.select("search_id", "source", "start_day", "end_day", "phrase",
                                F.lit(None).cast("string").alias("entity_label"), F.lit(1).alias("min_mentions"))
-    fast = rows_of_spark(S.run_saved_article_searches(arts, searches))
+    fast = rows_of_spark(S.run_saved_article_searches(arts, searches, literal_pass=True))
     slow = rows_of_spark(S.run_saved_article_searches(arts, searches, literal_pass=False))
     assert_same_rows(fast, slow, "multi-phrase scan")
     got = {(r[0], r[2]) for r in fast}
