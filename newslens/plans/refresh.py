@@ -37,7 +37,8 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, landing_root: str, warehouse_root: str, day, enricher: Enricher,
                   run_ts, taxonomy_table: DataFrame, stored_enrichment: DataFrame | None = None) -> DataFrame:
     """Run the whole refresh for ``day`` and return the data-check report (also written)."""
-    arrived = check_batch_arrived(batches.read_landed(spark, landing_root, "content"), day).first()
+    # Only the day's partition of the landed content is read.
+    arrived = check_batch_arrived(batches.read_batch(spark, landing_root, "content", day), day).first()
     if not arrived.arrived:
         raise BatchNotArrived(f"no content batch landed for {arrived.ingest_date}")
     w = warehouse_root.rstrip("/")
