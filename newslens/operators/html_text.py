@@ -37,11 +37,51 @@ ENTITIES = (
 )
 
 
+NUMERIC_REF = r"&#([xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
+
+
+def _utf8_hex(cp: Column) -> Column:
+    """Hex of the UTF-8 encoding of code point ``cp`` (invalid points become U+FFFD)."""
+    cp = F.when((cp > 0x10FFFF) | cp.between(0xD800, 0xDFFF) | (cp == 0), F.lit(0xFFFD)).otherwise(cp)
+
+    def byte(v):
+        return F.lpad(F.hex(v), 2, "0")
+
+    def b(shift, mask, lead):
+        return byte(F.lit(lead) + F.shiftright(cp, shift).bitwiseAND(mask))
+
+    return (
+        F.when(cp < 0x80, byte(cp))
+        .when(cp < 0x800, F.concat(b(6, 0x1F, 0xC0), b(0, 0x3F, 0x80)))
+        .when(cp < 0x10000, F.concat(b(12, 0x0F, 0xE0), b(6, 0x3F, 0x80), b(0, 0x3F, 0x80)))
+        .otherwise(F.concat(b(18, 0x07, 0xF0), b(12, 0x3F, 0x80), b(6, 0x3F, 0x80), b(0, 0x3F, 0x80)))
+    )
+
+
+def decode_numeric_refs(text: Column) -> Column:
+    """Decode decimal and hexadecimal character references such as ``&#233;`` and ``&#x27;``."""
+    refs = F.regexp_extract_all(text, F.lit(NUMERIC_REF), 1)
+    pieces = F.split(text, NUMERIC_REF, -1)
+
+    def char(ref):
+        is_hex = F.lower(F.substring(ref, 1, 1)) == "x"
+        cp = F.when(is_hex, F.conv(F.substring(ref, 2, 7), 16, 10)).otherwise(ref).cast("long")
+        return F.decode(F.unhex(_utf8_hex(cp)), "UTF-8")
+
+    decoded = F.transform(refs, char)
+    rebuilt = F.aggregate(
+        F.sequence(F.lit(1), F.size(refs)), pieces[0],
+        lambda acc, i: F.concat(acc, decoded[i - 1], pieces[i]),
+    )
+    return F.when(F.size(refs) > 0, rebuilt).otherwise(text)
+
+
 def decode_entities(text: Column) -> Column:
     out = text
-    for ref, ch in ENTITIES:
+    for ref, ch in ENTITIES[:-1]:
         out = F.replace(out, F.lit(ref), F.lit(ch))
-    return out
+    out = decode_numeric_refs(out)
+    return F.replace(out, F.lit(ENTITIES[-1][0]), F.lit(ENTITIES[-1][1]))
 
 
 def main_text(html: Column) -> Column:

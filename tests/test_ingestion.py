@@ -237,3 +237,10 @@ def test_live_ingestion_end_to_end(spark, workdir):
     assert report == {"feed": 2, "content": 1}
     content = batches.read_landed(spark, f"{workdir}/land", "content").collect()
     assert [(r.content, r.ingested_at) for r in content] == [("Story text.", run + dt.timedelta(minutes=5))]
+
+
+def test_character_references_are_decoded(spark):
+    html = ("<html><body><article><p>caf&#233; &#x27;quoted&#X27; &amp;#38; &#128512; &#8364;5 "
+            "&copy; &middot; &amp; &lt;b&gt;</p></article></body></html>")
+    df = spark.createDataFrame([(html,)], "h string")
+    assert df.select(main_text(F.col("h"))).first()[0] == "café 'quoted' &#38; 😀 €5 © · & <b>"
