@@ -1,24 +1,24 @@
 """Incremental maintenance of the article table and the topic trend mart.
 
-Stored state is partitioned by a batch id (the latest ingestion time of the
-batch, as sortable text). A batch's rows are derived only from state of
-earlier batches and written with dynamic partition overwrite, so
-
-* a retried or repeated batch rewrites exactly the same partition (no-op),
-* first-seen rows already stored are never rewritten, and
-* each article pair is attributed to the batch of its later side, so it is
-  stored once however the batches are grouped.
-
-The topic trend mart is rebuilt from additive per-(day, topic, sentiment)
-counts, which are tiny, and only the topic partitions whose rows changed
-are rewritten.
+All state is append-only. Each batch writes its rows into new folders
+``<dataset>/batch=<id>/attempt=<uuid>`` and then appends one commit record;
+readers only see committed attempts. So
+
+* a batch that fails half-way leaves nothing visible and can simply run again,
+* a batch that is merged again is recognised from its commit and skipped,
+* first-seen rows already stored are never rewritten or removed, and
+* each article pair is stored once, by the batch of its later side.
+
+The topic trend mart is rebuilt from the additive per-(day, topic,
+sentiment) counts, which are tiny, and written as a new version per batch;
+the commit record names the version that is current.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,15 +27,22 @@ from newslens.operators.dedup import earliest_per_key, without_stored_keys
 from newslens.operators.ranking import trailing_average, with_trend_columns
 from newslens.plans.articles import _content_side, _feed_side, article_topics
 from newslens.schemas import ARTICLE_COLUMNS
-from newslens.sources.batches import path_exists
+from newslens.sources.warehouse import append_rows, path_exists, write_new_version
 
-BATCH = "batch"
+BATCH, ATTEMPT = "batch", "attempt"
 FEED_FIRST_COLUMNS = [f.name for f in schemas.FEED.fields]
 CONTENT_FIRST_COLUMNS = [f.name for f in schemas.CONTENT.fields]
-
-
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
+NLP_COLUMNS = [f.name for f in schemas.NLP.fields]
+COUNTS = T.StructType([
+    T.StructField("published_date", T.DateType()), T.StructField("topic", T.StringType()),
+    T.StructField("sentiment", T.StringType()), T.StructField("n", T.LongType()),
+])
+TRENDS = T.StructType([
+    T.StructField("published_date", T.DateType()), T.StructField("topic", T.StringType()),
+    T.StructField("article_count", T.LongType()), T.StructField("prev_7d_avg_articles", T.DoubleType()),
+    T.StructField("momentum", T.DoubleType()), T.StructField("dominant_sentiment", T.StringType()),
+])
+_TREND_COLUMNS = [f.name for f in TRENDS.fields]
 
 
 def batch_id(ts) -> str:
@@ -43,130 +50,123 @@ def batch_id(ts) -> str:
     return ts.strftime("%Y%m%dT%H%M%S%f")
 
 
-def _write_partition(df: DataFrame, path: str, bid: str) -> None:
-    (df.withColumn(BATCH, F.lit(bid)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-        .partitionBy(BATCH).parquet(path))
+def _with_keys(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH, T.StringType()), T.StructField(ATTEMPT, T.StringType())])
 
 
-class ArticleStore:
-    """First-seen feed rows, first-seen content rows and the article table, by batch."""
+class CommittedStore:
+    """Datasets written per (batch, attempt) and a commit log naming the attempts that count."""
+
+    COMMITS = T.StructType([
+        T.StructField(BATCH, T.StringType()), T.StructField(ATTEMPT, T.StringType()),
+        T.StructField("mart_version", T.StringType()),
+    ])
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _read(self, name: str, schema, before: str | None = None) -> DataFrame:
+    def commits(self) -> DataFrame:
+        path = f"{self.root}/_commits"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], self.COMMITS)
+        return self.spark.read.schema(self.COMMITS).parquet(path)
+
+    def is_committed(self, bid: str) -> bool:
+        return self.commits().where(F.col(BATCH) == bid).limit(1).count() > 0
+
+    def commit(self, bid: str, attempt: str, mart_version: str | None = None) -> None:
+        row = self.spark.createDataFrame([(bid, attempt, mart_version)], self.COMMITS)
+        append_rows(row.coalesce(1), f"{self.root}/_commits")
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """Committed rows of a dataset, with their batch id."""
         path = f"{self.root}/{name}"
-        full = _with_batch(schema)
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).parquet(path)
-        return df if before is None else df.where(F.col(BATCH) < F.lit(before))
+            return self.spark.createDataFrame([], _with_keys(schema)).drop(ATTEMPT)
+        rows = self.spark.read.schema(_with_keys(schema)).parquet(path)
+        return rows.join(self.commits().select(BATCH, ATTEMPT), [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
-    def feed_first(self, before: str | None = None) -> DataFrame:
-        return self._read("feed_first", schemas.FEED, before)
+    def write(self, name: str, df: DataFrame, bid: str, attempt: str) -> DataFrame:
+        """Write one attempt's rows of a dataset and return them read back."""
+        path = f"{self.root}/{name}/{BATCH}={bid}/{ATTEMPT}={attempt}"
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def content_first(self, before: str | None = None) -> DataFrame:
-        return self._read("content_first", schemas.CONTENT, before)
 
-    def articles_by_batch(self, before: str | None = None) -> DataFrame:
-        return self._read("articles", schemas.ARTICLES, before)
+class ArticleStore(CommittedStore):
+    """First-seen feed rows, first-seen content rows and the article table, by batch."""
+
+    def feed_first(self) -> DataFrame:
+        return self.read("feed_first", schemas.FEED)
+
+    def content_first(self) -> DataFrame:
+        return self.read("content_first", schemas.CONTENT)
+
+    def articles_by_batch(self) -> DataFrame:
+        return self.read("articles", schemas.ARTICLES)
 
     def articles(self) -> DataFrame:
         return self.articles_by_batch().select(*ARTICLE_COLUMNS)
 
-    def merge(self, feed_batch: DataFrame, content_batch: DataFrame, bid: str) -> None:
-        """Merge one batch of feed and content rows under batch id ``bid``."""
-        f_old, c_old = self.feed_first(bid), self.content_first(bid)
-        new_f = without_stored_keys(earliest_per_key(feed_batch, "article_id", "ingested_at"), f_old,
-                                    "article_id").select(*FEED_FIRST_COLUMNS)
-        new_c = without_stored_keys(earliest_per_key(content_batch, "article_id", "ingested_at"), c_old,
-                                    "article_id").select(*CONTENT_FIRST_COLUMNS)
-        _write_partition(new_f, f"{self.root}/feed_first", bid)
-        _write_partition(new_c, f"{self.root}/content_first", bid)
-        f_new = self.feed_first().where(F.col(BATCH) == bid).drop(BATCH)
-        c_new = self.content_first().where(F.col(BATCH) == bid).drop(BATCH)
-        c_upto = c_old.drop(BATCH).unionByName(c_new)
-        delta = _feed_side(f_new).join(_content_side(c_upto), "article_id").unionByName(
-            _feed_side(f_old.drop(BATCH)).join(_content_side(c_new), "article_id")
+    def merge(self, feed_batch: DataFrame, content_batch: DataFrame, bid: str) -> bool:
+        """Merge one batch; returns False when the batch was already merged."""
+        if self.is_committed(bid):
+            return False
+        attempt = uuid.uuid4().hex
+        f_old, c_old = self.feed_first().drop(BATCH), self.content_first().drop(BATCH)
+        new_f = without_stored_keys(earliest_per_key(feed_batch, "article_id", "ingested_at"), f_old, "article_id")
+        new_c = without_stored_keys(earliest_per_key(content_batch, "article_id", "ingested_at"), c_old, "article_id")
+        f_new = self.write("feed_first", new_f.select(*FEED_FIRST_COLUMNS), bid, attempt)
+        c_new = self.write("content_first", new_c.select(*CONTENT_FIRST_COLUMNS), bid, attempt)
+        delta = _feed_side(f_new).join(_content_side(c_old.unionByName(c_new)), "article_id").unionByName(
+            _feed_side(f_old).join(_content_side(c_new), "article_id")
         ).select(*ARTICLE_COLUMNS)
-        _write_partition(delta, f"{self.root}/articles", bid)
+        self.write("articles", delta, bid, attempt)
+        self.commit(bid, attempt)
+        return True
 
 
-class TopicTrendStore:
-    """Additive topic counts by batch, and the topic trend mart partitioned by topic."""
+class TopicTrendStore(CommittedStore):
+    """Additive topic counts by batch and the topic trend mart, one version per batch."""
 
     def __init__(self, spark: SparkSession, root: str, articles: ArticleStore):
-        self.spark, self.root, self.articles = spark, root.rstrip("/"), articles
-
-    def _nlp_state(self, before: str | None = None) -> DataFrame:
-        path = f"{self.root}/nlp"
-        schema = _with_batch(schemas.NLP)
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(path)
-        return df if before is None else df.where(F.col(BATCH) < F.lit(before))
-
-    def counts(self) -> DataFrame:
-        path = f"{self.root}/counts"
-        schema = "published_date date, topic string, sentiment string, n bigint, batch string"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        super().__init__(spark, root)
+        self.articles = articles
 
     def trends(self) -> DataFrame:
-        path = f"{self.root}/topic_trends"
-        schema = ("published_date date, article_count bigint, prev_7d_avg_articles double, momentum double, "
-                  "dominant_sentiment string, topic string")
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema).select(*_TREND_COLUMNS)
-        return self.spark.read.schema(schema).parquet(path).select(*_TREND_COLUMNS)
-
-    def merge(self, nlp_batch: DataFrame, bid: str) -> None:
-        """Add one batch: its enrichment rows and the articles rows the article store holds for it."""
-        _write_partition(nlp_batch.select(*[f.name for f in schemas.NLP.fields]), f"{self.root}/nlp", bid)
-        a_all = self.articles.articles_by_batch()
-        a_new = a_all.where(F.col(BATCH) == bid).drop(BATCH)
-        a_old = a_all.where(F.col(BATCH) < bid).drop(BATCH)
-        n_new = self._nlp_state().where(F.col(BATCH) == bid).drop(BATCH)
-        n_upto = self._nlp_state(bid).drop(BATCH).unionByName(n_new)
-        rows = article_topics(a_new, n_upto).unionByName(article_topics(a_old, n_new))
+        versions = self.commits().where(F.col("mart_version").isNotNull()).orderBy(F.desc(BATCH)).limit(1).collect()
+        if not versions:
+            return self.spark.createDataFrame([], TRENDS)
+        return self.spark.read.schema(TRENDS).parquet(versions[0].mart_version).select(*_TREND_COLUMNS)
+
+    def merge(self, nlp_batch: DataFrame, bid: str) -> bool:
+        """Add one batch (after the article store merged it); False when already merged."""
+        if self.is_committed(bid):
+            return False
+        attempt = uuid.uuid4().hex
+        n_old = self.read("nlp", schemas.NLP).drop(BATCH)
+        n_new = self.write("nlp", nlp_batch.select(*NLP_COLUMNS), bid, attempt)
+        arts = self.articles.articles_by_batch()
+        a_new = arts.where(F.col(BATCH) == bid).drop(BATCH)
+        a_old = arts.where(F.col(BATCH) != bid).drop(BATCH)
+        rows = article_topics(a_new, n_old.unionByName(n_new)).unionByName(article_topics(a_old, n_new))
         counts = rows.groupBy(F.to_date("published").alias("published_date"), "topic", "sentiment").agg(
             F.count(F.lit(1)).alias("n"))
-        _write_partition(counts, f"{self.root}/counts", bid)
-        self._refresh_trends()
-
-    def _refresh_trends(self) -> None:
-        c = self.counts().groupBy("published_date", "topic", "sentiment").agg(F.sum("n").alias("n"))
-        fresh = trends_from_counts(c)
-        stored = self.trends()
-        key = ["published_date", "topic"]
-        cmp = [c for c in _TREND_COLUMNS if c not in key]
-        j = fresh.alias("f").join(stored.alias("s"), [F.col(f"f.{k}").eqNullSafe(F.col(f"s.{k}")) for k in key], "full")
-        differs = F.lit(False)
-        for col in cmp:
-            differs = differs | ~F.col(f"f.{col}").eqNullSafe(F.col(f"s.{col}"))
-        changed = j.where(differs).select(F.coalesce(F.col("f.topic"), F.col("s.topic")).alias("topic")).distinct()
-        # Stage the changed topics' new rows first: the mart is being read
-        # above, and dynamic overwrite then replaces only those topics.
-        staged = f"{self.root}/_staged/{uuid.uuid4().hex}"
-        out = fresh.join(changed, "topic", "left_semi")
-        out.write.mode("overwrite").parquet(staged)
-        rewrite = self.spark.read.schema(out.schema).parquet(staged)
-        (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("topic").parquet(f"{self.root}/topic_trends"))
-
-
-_TREND_COLUMNS = ("published_date", "topic", "article_count", "prev_7d_avg_articles", "momentum", "dominant_sentiment")
+        c_new = self.write("counts", counts, bid, attempt)
+        all_counts = self.read("counts", COUNTS).drop(BATCH).unionByName(c_new)
+        version = write_new_version(trends_from_counts(all_counts), f"{self.root}/topic_trends")
+        self.commit(bid, attempt, version)
+        return True
 
 
 def trends_from_counts(counts: DataFrame) -> DataFrame:
     """Topic trends from (published_date, topic, sentiment, n) counts."""
-    g = counts.groupBy("published_date", "topic").agg(
+    c = counts.groupBy("published_date", "topic", "sentiment").agg(F.sum("n").alias("n"))
+    g = c.groupBy("published_date", "topic").agg(
         F.sum("n").alias("article_count"),
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("sentiment"))).alias("_best"),
     ).select("published_date", "topic", "article_count",
              F.when(F.col("published_date").isNotNull(), F.col("_best.sentiment")).alias("dominant_sentiment"))
-    first_day: Column = g.agg(F.min("published_date")).scalar()
+    first_day = g.agg(F.min("published_date")).scalar()
     avg = trailing_average(g, ["topic"], "published_date", "article_count", 7)
     return with_trend_columns(g, avg, "article_count", "published_date", first_day).select(*_TREND_COLUMNS)

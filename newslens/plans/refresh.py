@@ -30,8 +30,8 @@ class BatchNotArrived(RuntimeError):
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    replace_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Publish a new version of the table at ``path``; later steps read that version."""
+    return replace_table(df, path)
 
 
 def refresh_marts(spark: SparkSession, landing_root: str, warehouse_root: str, day, enricher: Enricher,

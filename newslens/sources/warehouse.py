@@ -1,14 +1,64 @@
-"""Stored tables: create if absent, append, replace, and stage for reuse.
+"""Stored tables that are only ever added to.
 
-Tables are Parquet folders on any Hadoop filesystem. Appends never rewrite
-stored files; replacing a table writes the new version before it is read.
+A table replacement writes a new ``version=<time>-<id>`` folder and
+readers take the latest committed one (a folder holds ``_SUCCESS`` once its
+write job committed), so earlier versions are never deleted or rewritten
+and a failed write is simply ignored. Appends add files; staging writes a
+fresh folder once and reads it back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+VERSION_PREFIX = "version="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def new_version_name() -> str:
+    """Sortable, unique version folder name."""
+    return f"{VERSION_PREFIX}{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[str]:
+    """Paths of committed versions under ``base``, oldest first."""
+    fs, hpath, jvm = _fs(spark, base)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(f"{base.rstrip('/')}/{name}")
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    versions = committed_versions(spark, base)
+    return versions[-1] if versions else None
+
+
+def read_latest(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """The latest committed version of a table, or an empty frame with ``schema``."""
+    path = latest_version(spark, base)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty table with ``schema`` at ``path`` unless one is there."""
@@ -24,9 +74,16 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("compression", "zstd").parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the whole content of ``path``."""
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+def write_new_version(df: DataFrame, base: str) -> str:
+    """Write ``df`` as a new version folder below ``base``; returns its path."""
+    path = f"{base.rstrip('/')}/{new_version_name()}"
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    return path
+
+
+def replace_table(df: DataFrame, base: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``base``; return that version read back."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_new_version(df, base))
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -39,12 +96,21 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, layer: str | None, name: str) -> None:
-    """Replace a catalog table in the database named exactly after its layer."""
+def materialize(df: DataFrame, layer: str | None, name: str, root: str | None = None) -> str:
+    """Publish ``df`` as the current ``layer.name`` table; returns the version path.
+
+    The rows are written as a new version below ``root`` (default: the
+    session's warehouse folder) and the catalog name is pointed at it, so
+    readers of ``layer.name`` switch to the new rows while no stored file
+    is removed. The database is named exactly after the layer.
+    """
     spark = df.sparkSession
+    root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    path = write_new_version(df, f"{root}/{layer or 'default'}/{name}")
     if layer:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         target = f"`{layer}`.`{name}`"
     else:
         target = f"`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(target)
+    spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM parquet.`{path}`")
+    return path

@@ -170,7 +170,10 @@ def test_publish_replaces_only_its_day(spark, sf001, workdir):
     again = batches.publish_batch(spark, f"{workdir}/land", store, "content", days[0])
     want = content.where(F.to_date("ingested_at") == F.lit(days[0]))
     assert sorted(again.collect()) == sorted(want.collect())
-    assert batches.read_landed(spark, store, "content").select("ingest_date").distinct().count() == 2
+    assert sorted(batches.read_published(spark, store, "content", days[0]).collect()) == sorted(want.collect())
+    second = content.where(F.to_date("ingested_at") == F.lit(days[1]))
+    assert sorted(batches.read_published(spark, store, "content", days[1]).collect()) == sorted(second.collect())
+    assert batches.read_published(spark, store, "content", days[2]).count() == 0
 
 
 def test_streams_restart_without_duplicates(spark, sf001, workdir):

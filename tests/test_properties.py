@@ -18,6 +18,7 @@ from newslens.plans.enrichment import Enricher
 from newslens.plans.refresh import BatchNotArrived, refresh_marts
 from newslens.sources import batches
 from newslens.sources.tables import NewsTables
+from newslens.sources.warehouse import latest_version
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -77,13 +78,18 @@ def test_second_refresh_changes_nothing(spark, landed):
     enricher = Enricher.from_tables(t)
     args = (spark, f"{work}/land", f"{work}/wh", last.day, enricher, last.ts, t.topic_keywords)
     first = rows_of_spark(refresh_marts(*args))
-    snapshot = {n: rows_of_spark(spark.read.parquet(f"{work}/wh/{n}"))
+    def current(n):
+        if n == "silver/nlp_articles":
+            return spark.read.parquet(f"{work}/wh/{n}")
+        return spark.read.parquet(latest_version(spark, f"{work}/wh/{n}"))
+
+    snapshot = {n: rows_of_spark(current(n))
                 for n in ("silver/articles", "silver/nlp_articles", "gold/daily_summary", "gold/topic_trends")}
     second = rows_of_spark(refresh_marts(*args))
     assert_same_rows(second, first, "check report")
     for n, rows in snapshot.items():
-        assert_same_rows(rows_of_spark(spark.read.parquet(f"{work}/wh/{n}")), rows, n)
-    arts = spark.read.parquet(f"{work}/wh/silver/articles")
+        assert_same_rows(rows_of_spark(current(n)), rows, n)
+    arts = current("silver/articles")
     assert arts.count() == arts.select("article_id").distinct().count()
     with pytest.raises(BatchNotArrived):
         refresh_marts(spark, f"{work}/land", f"{work}/wh", dt.date(2020, 1, 1), enricher, last.ts, t.topic_keywords)
