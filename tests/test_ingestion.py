@@ -247,3 +247,42 @@ def test_character_references_are_decoded(spark):
             "&copy; &middot; &amp; &lt;b&gt;</p></article></body></html>")
     df = spark.createDataFrame([(html,)], "h string")
     assert df.select(main_text(F.col("h"))).first()[0] == "café 'quoted' &#38; 😀 €5 © · & <b>"
+
+
+class InFlightTransport:
+    """Stub transport that answers with the number of requests to the same host in flight."""
+
+    def __init__(self):
+        self.lock = None
+        self.in_flight = {}
+
+    def get(self, url):
+        import threading
+        import time
+
+        if self.lock is None:
+            self.lock = threading.Lock()
+        host = url.split("/")[2]
+        with self.lock:
+            self.in_flight[host] = self.in_flight.get(host, 0) + 1
+            now = self.in_flight[host]
+        time.sleep(0.01)
+        with self.lock:
+            self.in_flight[host] -= 1
+        return 200, str(now)
+
+    def __getstate__(self):
+        return {}
+
+    def __setstate__(self, state):
+        self.lock, self.in_flight = None, {}
+
+
+@pytest.mark.parametrize("concurrency, splits", [(10, 1), (4, 2)])
+def test_site_never_sees_more_than_the_cap(spark, concurrency, splits):
+    entries = spark.createDataFrame([(f"id{i}", f"https://site{i % 2}.example/{i}") for i in range(120)],
+                                    "article_id string, link string")
+    rows = fetch_live(entries, InFlightTransport(), concurrency=concurrency, splits_per_host=splits).collect()
+    assert len(rows) == 120
+    peak = max(int(r.html) for r in rows)
+    assert 1 <= peak <= concurrency // splits
