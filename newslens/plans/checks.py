@@ -53,8 +53,8 @@ class BuiltTables:
         self.content = tables.article_content if content is None else content
         self.nlp = tables.nlp_enrichment if nlp is None else nlp
         self.articles = articles if articles is not None else ArticleModel(tables).articles
-        self.topic_rows = article_topics(self.articles, self.nlp)
-        self.entity_rows = article_entities(self.articles, self.nlp)
+        self.topic_rows = article_topics(self.articles, self.nlp) if topic_rows is None else topic_rows
+        self.entity_rows = article_entities(self.articles, self.nlp) if entity_rows is None else entity_rows
         self.daily_summary = marts.daily_summary(self.articles, self.topic_rows, self.entity_rows)
         self.topic_trends = marts.topic_trends(self.topic_rows)
         self.entity_trends = marts.entity_trends(self.entity_rows)
@@ -148,7 +148,7 @@ def _nn(table: str, columns: list[str]) -> list[RowRule]:
 
 
 def _row_rules(b: BuiltTables) -> list[tuple[DataFrame, list[RowRule]]]:
-    nn = _nn
+    nn = _nn  # short name keeps the rule table readable
     return [
         (b.feed, nn("feed_entries", ["article_id"])),
         (b.content, nn("article_content", ["article_id"])),
