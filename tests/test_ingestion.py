@@ -286,3 +286,44 @@ def test_site_never_sees_more_than_the_cap(spark, concurrency, splits):
     assert len(rows) == 120
     peak = max(int(r.html) for r in rows)
     assert 1 <= peak <= concurrency // splits
+
+
+def _tree_entries(doc_id, xml):
+    """Entries of one document read with the standard-library XML parser."""
+    import xml.etree.ElementTree as ET
+
+    atom, dc = "{http://www.w3.org/2005/Atom}", "{http://purl.org/dc/elements/1.1/}"
+
+    def text(el):
+        return None if el is None or el.text is None else el.text.strip()
+
+    try:
+        root = ET.fromstring(xml)
+    except ET.ParseError:
+        return []
+    out = []
+    if root.tag == "rss":
+        for i, it in enumerate(root.findall("channel/item")):
+            author = text(it.find(dc + "creator")) or text(it.find("author"))
+            out.append((doc_id, i, text(it.find("title")), text(it.find("link")), author, text(it.find("pubDate")),
+                        text(it.find("guid")), text(it.find("description")), [text(c) for c in it.findall("category")]))
+    elif root.tag == atom + "feed":
+        for i, e in enumerate(root.findall(atom + "entry")):
+            links = [link.get("href") for link in e.findall(atom + "link") if link.get("rel") in (None, "alternate")]
+            summary = text(e.find(atom + "summary"))
+            out.append((doc_id, i, text(e.find(atom + "title")), links[0] if links else None,
+                        text(e.find(f"{atom}author/{atom}name")), text(e.find(atom + "published")), text(e.find(atom + "id")),
+                        summary if summary is not None else text(e.find(atom + "content")),
+                        [c.get("term") for c in e.findall(atom + "category")]))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_entries_match_the_standard_parser(spark, folder):
+    from tests.conftest import data_dir
+
+    docs = NewsTables(spark, data_dir(folder)).feed_docs
+    got = sorted(tuple(r[c] for c in ("doc_id", "entry_index", "title", "link", "author", "published", "guid", "summary", "categories"))
+                 for r in parse_feed_documents(docs).collect())
+    want = sorted(e for r in docs.collect() if r.xml for e in _tree_entries(r.doc_id, r.xml))
+    assert got == want
