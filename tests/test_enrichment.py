@@ -200,3 +200,30 @@ def test_decode_round_trip(spark):
     odd = spark.createDataFrame([('[{"label": "ORG", "text": "X", "start": 3}, {"text": "Y"}]', "not json")], "e string, t string")
     r = odd.select(decode_entities_json("e").alias("e"), decode_topics_json("t").alias("t")).first()
     assert [(x.label, x.text) for x in r.e] == [("ORG", "X"), (None, "Y")] and r.t is None
+
+
+class CapitalisedWords:
+    """Stub entity model: every capitalised word is a mention labelled MISC."""
+
+    def predict(self, texts):
+        return [[("MISC", w) for w in regex.findall(r"\b[A-Z][a-z]+\b", t)] for t in texts]
+
+
+def test_supplied_entity_model(spark):
+    df = spark.createDataFrame([("a", "Vela Pad met Mira in Lisbon."), ("b", "no names here"), ("c", None)],
+                               "article_id string, content string")
+    got = {r.article_id: [(e.label, e.text) for e in r.entities]
+           for r in extract_entities(df, model=ModelSpec("stub-entities", CapitalisedWords)).collect()}
+    assert got == {"a": [("MISC", "Vela"), ("MISC", "Pad"), ("MISC", "Mira"), ("MISC", "Lisbon")], "b": [], "c": []}
+
+
+def test_enrich_new_articles_once_per_unenriched_id(spark, sf001):
+    from newslens.plans import enrichment as En
+    from newslens.plans.monitoring import run_select_unenriched_articles
+
+    rows = En.run_enrich_new_articles(spark, sf001).collect()
+    ids = [r.article_id for r in rows]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == {r.article_id for r in run_select_unenriched_articles(spark, sf001).collect()}
+    for r in rows:
+        assert r.sentiment in ("POSITIVE", "NEGATIVE") and 0.5 <= r.sentiment_score <= 1.0 and r.topics
