@@ -73,7 +73,8 @@ def decode_numeric_refs(text: Column) -> Column:
         F.sequence(F.lit(1), F.size(refs)), pieces[0],
         lambda acc, i: F.concat(acc, decoded[i - 1], pieces[i]),
     )
-    return F.when(F.size(refs) > 0, rebuilt).otherwise(text)
+    # Only texts that hold a numeric reference pay for the split and rebuild.
+    return F.when(F.contains(text, F.lit("&#")), rebuilt).otherwise(text)
 
 
 def decode_entities(text: Column) -> Column:
@@ -84,25 +85,51 @@ def decode_entities(text: Column) -> Column:
     return F.replace(out, F.lit(ENTITIES[-1][0]), F.lit(ENTITIES[-1][1]))
 
 
-def main_text(html: Column) -> Column:
-    """Extracted main text of ``html``; NULL when it has no markup or is NULL."""
+def _cleaned(html: Column) -> Column:
     cleaned = html
     for pattern in _DROP_BLOCKS:
         cleaned = F.regexp_replace(cleaned, pattern, "")
+    return cleaned
+
+
+def _region(cleaned: Column) -> Column:
     region = None
     for probe, extract in _REGIONS:
         region = (F.when(cleaned.rlike(probe), F.regexp_extract(cleaned, extract, 1)) if region is None
                   else region.when(cleaned.rlike(probe), F.regexp_extract(cleaned, extract, 1)))
-    region = region.otherwise(F.regexp_replace(cleaned, r"(?is)<head\b[^>]*>.*?</head\s*>", ""))
+    return region.otherwise(F.regexp_replace(cleaned, r"(?is)<head\b[^>]*>.*?</head\s*>", ""))
+
+
+def _text(region: Column) -> Column:
     text = F.regexp_replace(region, BLOCK_END, "\n")
     text = F.regexp_replace(text, r"<[^>]*>", "")
     text = decode_entities(text)
     text = F.regexp_replace(text, r"[ \t\r\f\x0B\xA0]+", " ")
     text = F.regexp_replace(text, r" ?\n ?", "\n")
-    text = F.trim(F.regexp_replace(text, r"\n{2,}", "\n"), F.lit("\n "))
-    return F.when(html.rlike(MARKUP), text)
+    return F.trim(F.regexp_replace(text, r"\n{2,}", "\n"), F.lit("\n "))
+
+
+def main_text(html: Column) -> Column:
+    """Extracted main text of ``html``; NULL when it has no markup or is NULL.
+
+    A single expression; for whole tables prefer :func:`with_main_text`,
+    which computes each stage once per row.
+    """
+    return F.when(html.rlike(MARKUP), _text(_region(_cleaned(html))))
+
+
+def with_main_text(df: DataFrame, html_col: str, out: str = "text") -> DataFrame:
+    """Add the main text of ``html_col`` as ``out``.
+
+    Each stage (boilerplate removal, region choice, text clean-up) is its
+    own projection, so the cleaned page is computed once even though the
+    region choice reads it several times.
+    """
+    staged = df.withColumn("_cleaned", _cleaned(F.col(html_col)))
+    staged = staged.withColumn("_region", _region(F.col("_cleaned"))).drop("_cleaned")
+    return staged.withColumn(out, F.when(F.col(html_col).rlike(MARKUP), _text(F.col("_region")))).drop("_region")
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", key: str = "url") -> DataFrame:
     """(key, text) for each page."""
-    return pages.select(key, main_text(F.col(html_col)).alias("text"))
+    return with_main_text(pages.select(key, html_col), html_col, "text").select(key, "text")
