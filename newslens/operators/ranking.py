@@ -27,12 +27,27 @@ def top_one(counts: DataFrame, group: Sequence[str], measure: str, tiebreak: Seq
     )
 
 
-def top_k(counts: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
-    """Rows ranked 1..k per group by ``order`` (row_number: no gaps, no shared ranks)."""
+def top_k(counts: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank",
+          salt_by: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+    """Rows ranked 1..k per group by ``order`` (row_number: no gaps, no shared ranks).
+
+    ``order`` must be total (ties broken down to a unique key). With
+    ``salt_by`` the ranking runs in two stages: first within (group,
+    hash(salt_by) % buckets), keeping each bucket's top k, then within the
+    group over at most ``buckets * k`` survivors, so a group holding a large
+    share of the rows is never sorted whole in one task. Both stages give
+    the same ranks as one.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
+    rows = counts
+    if salt_by:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(buckets))
+        rows = rows.withColumn("_salt", salt)
+        first = Window.partitionBy(*group, "_salt").orderBy(*order)
+        rows = rows.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k).drop("_r", "_salt")
     w = Window.partitionBy(*group).orderBy(*order)
-    return counts.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    return rows.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
 def dominant_value(counts: DataFrame, group: Sequence[str], value: str, n: str = "n", out: str | None = None) -> DataFrame:

@@ -136,7 +136,7 @@ def top_sources_per_day(articles: DataFrame, k: int = 1) -> DataFrame:
         articles.withColumn(DAY, day_bucket("published")).where(F.col(DAY).isNotNull())
         .groupBy(DAY, "source").agg(F.count(F.lit(1)).alias("article_count"))
     )
-    ranked = top_k(counts, [DAY], [F.desc("article_count"), F.asc("source")], k)
+    ranked = top_k(counts, [DAY], [F.desc("article_count"), F.asc("source")], k, salt_by=["source"])
     return ranked.select(DAY, "rank", "source", "article_count")
 
 
@@ -146,7 +146,8 @@ def top_entities_per_day(entity_rows: DataFrame, k: int = 1) -> DataFrame:
         entity_rows.withColumn(DAY, day_bucket("published")).where(F.col(DAY).isNotNull())
         .groupBy(DAY, "entity_label", "entity_text").agg(F.count(F.lit(1)).alias("mention_count"))
     )
-    ranked = top_k(counts, [DAY], [F.desc("mention_count"), F.asc("entity_text"), F.asc("entity_label")], k)
+    ranked = top_k(counts, [DAY], [F.desc("mention_count"), F.asc("entity_text"), F.asc("entity_label")], k,
+                   salt_by=["entity_label", "entity_text"])
     return ranked.select(DAY, "rank", "entity_label", "entity_text", "mention_count")
 
 

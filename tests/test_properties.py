@@ -112,3 +112,16 @@ def test_late_article_revises_its_day(spark, sf001):
         feed.unionByName(feed_row), content.unionByName(content_row), nlp.unionByName(nlp_row))["topic_trends"].collect()}
     assert after[(day, "Space")] == before.get((day, "Space"), 0) + 1
     assert {k: v for k, v in after.items() if k != (day, "Space")} == {k: v for k, v in before.items() if k != (day, "Space")}
+
+
+def test_two_stage_top_k_equals_one_stage(spark):
+    from newslens.operators.ranking import top_k
+
+    # A made-up hot day holding most rows, with many tied counts.
+    rows = [("hot", f"e{i:04d}", i % 7) for i in range(3000)] + [("cold", f"e{i}", i % 3) for i in range(5)]
+    counts = spark.createDataFrame(rows, "day string, name string, n long")
+    order = [F.desc("n"), F.asc("name")]
+    for k in (1, 3, 50):
+        one = sorted(top_k(counts, ["day"], order, k).collect())
+        two = sorted(top_k(counts, ["day"], order, k, salt_by=["name"], buckets=16).collect())
+        assert one == two
