@@ -59,3 +59,13 @@ def without_stored_keys(new_rows: DataFrame, stored: DataFrame, key: str) -> Dat
     new_keys = new_rows.select(key).where(F.col(key).isNotNull()).distinct()
     hits = stored.select(key).join(new_keys, key, "left_semi").distinct()
     return new_rows.join(hits, key, "left_anti")
+
+
+def restrict_to_keys(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """Rows of ``big`` whose ``key`` occurs in ``small``.
+
+    Used before joining a large stored table with a small batch: the
+    semi-join on the batch's distinct keys can run as a broadcast join, so
+    the stored table is scanned but not shuffled.
+    """
+    return big.join(small.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")

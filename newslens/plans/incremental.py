@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens import schemas
-from newslens.operators.dedup import earliest_per_key, without_stored_keys
+from newslens.operators.dedup import earliest_per_key, restrict_to_keys, without_stored_keys
 from newslens.operators.ranking import trailing_average, with_trend_columns
 from newslens.plans.articles import _content_side, _feed_side, article_topics
 from newslens.schemas import ARTICLE_COLUMNS
@@ -118,8 +118,10 @@ class ArticleStore(CommittedStore):
         new_c = without_stored_keys(earliest_per_key(content_batch, "article_id", "ingested_at"), c_old, "article_id")
         f_new = self.write("feed_first", new_f.select(*FEED_FIRST_COLUMNS), bid, attempt)
         c_new = self.write("content_first", new_c.select(*CONTENT_FIRST_COLUMNS), bid, attempt)
-        delta = _feed_side(f_new).join(_content_side(c_old.unionByName(c_new)), "article_id").unionByName(
-            _feed_side(f_old).join(_content_side(c_new), "article_id")
+        c_for_new = restrict_to_keys(c_old, f_new, "article_id").unionByName(c_new)
+        f_for_new = restrict_to_keys(f_old, c_new, "article_id")
+        delta = _feed_side(f_new).join(_content_side(c_for_new), "article_id").unionByName(
+            _feed_side(f_for_new).join(_content_side(c_new), "article_id")
         ).select(*ARTICLE_COLUMNS)
         self.write("articles", delta, bid, attempt)
         self.commit(bid, attempt)
@@ -149,7 +151,9 @@ class TopicTrendStore(CommittedStore):
         arts = self.articles.articles_by_batch()
         a_new = arts.where(F.col(BATCH) == bid).drop(BATCH)
         a_old = arts.where(F.col(BATCH) != bid).drop(BATCH)
-        rows = article_topics(a_new, n_old.unionByName(n_new)).unionByName(article_topics(a_old, n_new))
+        n_for_new = restrict_to_keys(n_old, a_new, "article_id").unionByName(n_new)
+        a_for_new = restrict_to_keys(a_old, n_new, "article_id")
+        rows = article_topics(a_new, n_for_new).unionByName(article_topics(a_for_new, n_new))
         counts = rows.groupBy(F.to_date("published").alias("published_date"), "topic", "sentiment").agg(
             F.count(F.lit(1)).alias("n"))
         c_new = self.write("counts", counts, bid, attempt)
