@@ -62,6 +62,13 @@ def test_published_dates_agree_with_landed_parse(spark, sf001):
     ("", None),
     ("yesterday", None),
     (None, None),
+    ("Tue, 31 Feb 2026 10:00:00 +0000", None),
+    ("29 Feb 2024 10:00:00 GMT", dt.datetime(2024, 2, 29, 10, 0, 0)),
+    ("10 Mar 2026 24:00:00 GMT", None),
+    ("2026-03-10T10:00:00+0200", None),
+    ("2026-03-10 10:00:00", None),
+    ("2026-03-10T10:00:00.123456789Z", dt.datetime(2026, 3, 10, 10, 0, 0)),
+    ("Foo, 10 Mar 2026 10:00:00 GMT", None),
 ])
 def test_parse_published_cases(spark, text, want):
     df = spark.createDataFrame([(text,)], "published string")
