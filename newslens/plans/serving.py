@@ -238,36 +238,43 @@ def _search_days(searches: DataFrame) -> DataFrame:
 MULTI_PHRASE_MIN = 256
 
 
+def _longest_literal(phrase: Column) -> Column:
+    """Longest run of the lower-cased phrase between ``%``/``_`` wildcards ('' if none).
+
+    Every text that matches ``%phrase%`` case-insensitively contains it.
+    """
+    parts = F.split(F.lower(phrase), "[%_]")
+    return F.aggregate(parts, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
+
+
 def run_saved_article_searches(articles: DataFrame, searches: DataFrame, literal_pass: bool | str = "auto") -> DataFrame:
     """Every saved search's matches as in :func:`search_articles_between`, in one job.
 
     Searches are expanded to their days, so no search meets articles outside
-    its range. A phrase without ``%`` or ``_`` matches exactly when the
-    lower-cased title or summary contains the lower-cased phrase; those
-    phrases are found with one multi-phrase scan per article and joined to
-    the searches on (phrase, day). Phrases with wildcards, and every search
-    when ``literal_pass`` is off, are tested pair by pair after an equi-join
-    on the day (and the source, for searches naming one). With ``"auto"``
-    the scan is used once there are more than ``MULTI_PHRASE_MIN`` distinct
-    literal phrases, so each article meets a bounded number of pair tests.
-    NULL source means any source and a NULL phrase acts as ''.
+    its range. Each phrase has a key: its longest literal run between
+    wildcards, which every match contains. Keys are found with one
+    multi-phrase scan per distinct (title, summary) and joined to the
+    searches on (key, day); the phrase pattern is then checked on those
+    candidates only. Phrases without a key (empty, or wildcards only), and
+    every search when ``literal_pass`` is off, are tested pair by pair after
+    an equi-join on the day (and the source, for searches naming one). With
+    ``"auto"`` the scan is used once there are more than
+    ``MULTI_PHRASE_MIN`` distinct keys. NULL source means any source and a
+    NULL phrase acts as ''.
     """
     s = _search_days(searches).select(
         "search_id", "day", "end_day",
         F.coalesce("source", F.lit(ANY_SOURCE)).alias("want_source"),
         F.coalesce("phrase", F.lit("")).alias("phrase"),
-    )
+    ).withColumn("key", _longest_literal(F.col("phrase")))
     a = articles.withColumn("day", day_bucket("published")).where(F.col("day").isNotNull())
-    has_wildcard = F.col("phrase").contains("%") | F.col("phrase").contains("_")
-    literal = (F.col("phrase") != "") & ~has_wildcard
+    keyed = F.col("key") != ""
     if literal_pass == "auto":
-        distinct = s.where(literal).select(F.lower("phrase")).distinct().limit(MULTI_PHRASE_MIN + 1).count()
+        distinct = s.where(keyed).select("key").distinct().limit(MULTI_PHRASE_MIN + 1).count()
         literal_pass = distinct > MULTI_PHRASE_MIN
-    by_pair = s if not literal_pass else s.where(~literal)
-    out = _pairwise_search(a, by_pair)
-    if literal_pass:
-        out = out.unionByName(_literal_search(a, s.where(literal)))
-    return out
+    if not literal_pass:
+        return _pairwise_search(a, s.drop("key"))
+    return _pairwise_search(a, s.where(~keyed).drop("key")).unionByName(_keyed_search(a, s.where(keyed)))
 
 
 def _source_match(s: DataFrame, a: DataFrame, extra=None) -> DataFrame:
@@ -282,27 +289,30 @@ def _source_match(s: DataFrame, a: DataFrame, extra=None) -> DataFrame:
     return any_src.unionByName(one_src)
 
 
-def _pairwise_search(a: DataFrame, s: DataFrame) -> DataFrame:
+def _matches_phrase() -> Column:
     pat = like_pattern(F.col("phrase"))
+    return F.ilike(F.col("title"), pat) | F.ilike(F.col("summary"), pat)
+
+
+def _pairwise_search(a: DataFrame, s: DataFrame) -> DataFrame:
     both = _source_match(s, a)
     return both.where(
-        (F.col("published") <= _midnight(F.col("end_day")))
-        & (F.ilike(F.col("title"), pat) | F.ilike(F.col("summary"), pat))
+        (F.col("published") <= _midnight(F.col("end_day"))) & _matches_phrase()
     ).select("search_id", *SEARCH_COLUMNS)
 
 
-def _literal_search(a: DataFrame, s: DataFrame) -> DataFrame:
+def _keyed_search(a: DataFrame, s: DataFrame) -> DataFrame:
     from newslens.operators.phrases import phrase_hits
 
-    keyed = a.withColumn("_t", F.lower("title")).withColumn("_m", F.lower("summary"))
-    texts = keyed.select("_t", "_m").distinct()
-    wanted = s.select(F.lower("phrase").alias("phrase")).distinct()
-    hits = phrase_hits(texts, ["_t", "_m"], ["_t", "_m"], wanted)
-    on = keyed["_t"].eqNullSafe(hits["_t"]) & keyed["_m"].eqNullSafe(hits["_m"])
-    matched = keyed.join(hits, on).drop(hits["_t"]).drop(hits["_m"])
-    s2 = s.withColumn("phrase", F.lower("phrase"))
-    both = _source_match(s2, matched, extra=["phrase"])
-    return both.where(F.col("published") <= _midnight(F.col("end_day"))).select("search_id", *SEARCH_COLUMNS)
+    texts_of = a.withColumn("_t", F.lower("title")).withColumn("_m", F.lower("summary"))
+    texts = texts_of.select("_t", "_m").distinct()
+    hits = phrase_hits(texts, ["_t", "_m"], ["_t", "_m"], s.select("key").distinct())
+    on = texts_of["_t"].eqNullSafe(hits["_t"]) & texts_of["_m"].eqNullSafe(hits["_m"])
+    candidates = texts_of.join(hits, on).drop(hits["_t"]).drop(hits["_m"]).withColumnRenamed("phrase", "key")
+    both = _source_match(s, candidates, extra=["key"])
+    return both.where(
+        (F.col("published") <= _midnight(F.col("end_day"))) & _matches_phrase()
+    ).select("search_id", *SEARCH_COLUMNS)
 
 
 def run_saved_entity_search_rows(trends: DataFrame, searches: DataFrame) -> DataFrame:

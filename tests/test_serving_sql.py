@@ -68,6 +68,10 @@ def test_multi_phrase_scan_equals_pairwise(spark):
         (8, "All", dt.date(2026, 3, 6), dt.date(2026, 3, 1), "chip"),
         (9, "All", dt.date(2026, 3, 1), None, "chip"),
         (10, "All", dt.date(2026, 3, 1), dt.date(2026, 3, 5), "chipset"),
+        (11, "All", dt.date(2026, 3, 1), dt.date(2026, 3, 6), "%"),
+        (12, "All", dt.date(2026, 3, 1), dt.date(2026, 3, 6), "sh%ends"),
+        (13, "All", dt.date(2026, 3, 1), dt.date(2026, 3, 6), "Z_RICH"),
+        (14, "B", dt.date(2026, 3, 1), dt.date(2026, 3, 6), "__"),
     ], "search_id long, source string, start_day date, end_day date, phrase string")
     searches = searches.select("search_id", "source", "start_day", "end_day", "phrase",
                                F.lit(None).cast("string").alias("entity_label"), F.lit(1).alias("min_mentions"))
@@ -79,6 +83,7 @@ def test_multi_phrase_scan_equals_pairwise(spark):
     assert (1, "l4") in got and (10, "l4") not in got
     assert {(1, "l1"), (2, "l1"), (3, "l1"), (4, "l2"), (5, "l2"), (6, "l1"), (7, "l1")} <= got
     assert not {sid for sid, _ in got} & {8, 9}
+    assert {(12, "l1"), (13, "l2"), (11, "l1"), (14, "l2")} <= got
 
     texts = spark.createDataFrame([(i, f"word{i} chip{i % 3} common") for i in range(30)], "k long, t string")
     phrases = spark.createDataFrame([(p,) for p in ["chip0", "chip1", "common", "word1", "nothing"]], "p string")
