@@ -90,3 +90,13 @@ def test_multi_phrase_scan_equals_pairwise(spark):
     one = sorted(phrase_hits(texts, "k", ["t"], phrases).collect())
     chunked = sorted(phrase_hits(texts, "k", ["t"], phrases, max_per_pass=2).collect())
     assert one == chunked and len(one) == 30 + 20 + 11
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_keyed_search_equals_pairwise_on_saved_searches(spark, folder):
+    from newslens.plans.articles import model
+
+    m = model(spark, data_dir(folder))
+    fast = rows_of_spark(S.run_saved_article_searches(m.articles, m.tables.saved_searches, literal_pass=True))
+    slow = rows_of_spark(S.run_saved_article_searches(m.articles, m.tables.saved_searches, literal_pass=False))
+    assert_same_rows(fast, slow, folder)
