@@ -12,6 +12,8 @@ from newslens.functions.columns import (
     parse_published,
     round2,
     text_prefix,
+    utc_midnight,
+    week_start,
     whole_word_pattern,
     word_count,
 )

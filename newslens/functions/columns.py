@@ -72,9 +72,24 @@ def parse_published(raw) -> Column:
     return F.date_trunc("second", parsed)
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def day_bucket(ts) -> Column:
-    """UTC calendar day of a timestamp (the session runs in UTC)."""
-    return F.to_date(_col(ts))
+    """UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_midnight(day) -> Column:
+    """The instant at 00:00 UTC of a date, whatever the session time zone."""
+    d = _col(day) if not isinstance(day, Column) else day
+    return F.timestamp_micros(F.unix_date(d.cast("date")).cast("long") * F.lit(MICROS_PER_DAY))
+
+
+def week_start(day) -> Column:
+    """Monday of the ISO week of a date."""
+    d = _col(day)
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + F.lit(5), F.lit(7)))
 
 
 def format_day(ts, pattern: str = "yyyy-MM-dd") -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens import schemas
+from newslens.functions.columns import day_bucket
 from newslens.operators.dedup import earliest_per_key, restrict_to_keys, without_stored_keys
 from newslens.operators.ranking import trailing_average, with_trend_columns
 from newslens.plans.articles import _content_side, _feed_side, article_topics
@@ -154,7 +155,7 @@ class TopicTrendStore(CommittedStore):
         n_for_new = restrict_to_keys(n_old, a_new, "article_id").unionByName(n_new)
         a_for_new = restrict_to_keys(a_old, n_new, "article_id")
         rows = article_topics(a_new, n_for_new).unionByName(article_topics(a_for_new, n_new))
-        counts = rows.groupBy(F.to_date("published").alias("published_date"), "topic", "sentiment").agg(
+        counts = rows.groupBy(day_bucket("published").alias("published_date"), "topic", "sentiment").agg(
             F.count(F.lit(1)).alias("n"))
         c_new = self.write("counts", counts, bid, attempt)
         all_counts = self.read("counts", COUNTS).drop(BATCH).unionByName(c_new)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import article_id as article_id_of
-from newslens.functions.columns import day_bucket, parse_published, word_count
+from newslens.functions.columns import day_bucket, parse_published, utc_midnight, word_count
 from newslens.operators.dedup import earliest_per_key, first_seen
 from newslens.plans.articles import ARTICLES_SQL, ARTICLES_UNIQUE_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model, shared_model
 from newslens.sources.tables import NewsTables
@@ -292,7 +292,7 @@ def run_late_articles(spark: SparkSession, root: str, min_lag_hours: float = 24.
 
 def default_cut(feed: DataFrame) -> Column:
     """Midnight UTC a week before the latest feed run day."""
-    return F.to_timestamp(F.date_sub(latest_run_day(feed), DEFAULT_REBUILD_DAYS))
+    return utc_midnight(F.date_sub(latest_run_day(feed), DEFAULT_REBUILD_DAYS))
 
 
 def run_days_to_rebuild(spark: SparkSession, root: str, cut=None) -> DataFrame:

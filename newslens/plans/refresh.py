@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.functions.columns import day_bucket
 from newslens.plans import marts
 from newslens.plans.articles import article_entities, article_topics, build_articles_unique
 from newslens.plans.checks import BuiltTables, data_check_report
@@ -70,7 +71,7 @@ def run_refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     landing, warehouse = fresh_work_dir(spark, "landing"), fresh_work_dir(spark, "warehouse")
     batches.write_daily_batch(t.feed_entries, landing, "feed")
     batches.write_daily_batch(t.article_content, landing, "content")
-    last = t.article_content.agg(F.max("ingested_at").alias("ts"), F.max(F.to_date("ingested_at")).alias("day")).first()
+    last = t.article_content.agg(F.max("ingested_at").alias("ts"), F.max(day_bucket("ingested_at")).alias("day")).first()
     return refresh_marts(spark, landing, warehouse, last.day, Enricher.from_tables(t), last.ts, t.topic_keywords,
                          t.nlp_enrichment)
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.functions.columns import day_bucket
+from newslens.functions.columns import day_bucket, utc_midnight, week_start
 from newslens.operators.ranking import top_k
 from newslens.plans import marts
 from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model, shared_model
@@ -157,7 +157,7 @@ def source_topic_mix(topic_rows: DataFrame) -> DataFrame:
     Undated rows are left out. Shares of one (source, week) sum to 100.
     """
     rows = topic_rows.where(F.col("published").isNotNull()).withColumn(
-        "week_start", F.date_trunc("week", F.col("published")).cast("date"))
+        "week_start", week_start(day_bucket("published")))
     counts = rows.groupBy("source", "week_start", "topic").agg(F.count(F.lit(1)).alias("topic_rows"))
     totals = counts.groupBy("source", "week_start").agg(F.sum("topic_rows").alias("source_rows"))
     return counts.join(totals, ["source", "week_start"]).select(
@@ -196,7 +196,7 @@ def _phrase_literal(phrase) -> Column:
 
 
 def _midnight(day) -> Column:
-    return F.to_timestamp(_p(day).cast("date"))
+    return utc_midnight(_p(day))
 
 
 def search_articles_day(articles: DataFrame, source, day, phrase) -> DataFrame:

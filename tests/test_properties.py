@@ -125,3 +125,24 @@ def test_two_stage_top_k_equals_one_stage(spark):
         one = sorted(top_k(counts, ["day"], order, k).collect())
         two = sorted(top_k(counts, ["day"], order, k, salt_by=["name"], buckets=16).collect())
         assert one == two
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from newslens.plans import serving
+
+    def run():
+        t = NewsTables(spark, sf001)
+        out = {k: rows_of_spark(v) for k, v in _marts(t.feed_entries, t.article_content, t.nlp_enrichment).items()}
+        a = build_articles(t.feed_entries, t.article_content)
+        out["search"] = rows_of_spark(serving.search_articles_between(a, "All", dt.date(2026, 4, 1), dt.date(2026, 4, 30), ""))
+        out["mix"] = rows_of_spark(serving.source_topic_mix(article_topics(a, t.nlp_enrichment)))
+        return out
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name in utc:
+        assert_same_rows(shifted[name], utc[name], name)
