@@ -22,6 +22,9 @@ _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Every ASCII character but letters and digits, for words without punctuation.
+NOT_WORD = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base)
@@ -57,9 +60,14 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word of a slice and, per row, where its words begin (one more entry than rows)."""
-    inside = ~_IS_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word of a slice and, per row, where its words begin (one more entry than rows).
+
+    ``gaps`` marks the bytes that part words.
+    """
+    if not len(data):
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.zeros(len(offsets), dtype=np.int64)
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
