@@ -23,7 +23,7 @@ K1, B = 1.2, 0.75
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.8
 RUN_WORDS = 5
-BLOCK_ITEMS = 32
+BLOCK_ITEMS = 4
 #: An index holds about this many items; a larger test set is searched in several passes.
 INDEX_ITEMS = 20_000
 #: Frequent words may make up this share of a score without being looked at in the first step.
@@ -55,6 +55,7 @@ class Index:
     highest: np.ndarray
     first: np.ndarray
     item: np.ndarray
+    term: np.ndarray
     share: np.ndarray
     passage_words: int
 
@@ -84,11 +85,8 @@ class Index:
                 yield from self._score(r, int(block), words[span], np.unique(place[span][known[span]]))
 
     def _score(self, row: int, block: int, words: np.ndarray, terms: np.ndarray) -> Iterator[tuple[int, int, float, float]]:
-        score = np.zeros(BLOCK_ITEMS)
-        for term in terms.tolist():
-            a, b = self.first[term], self.first[term + 1]
-            a, b = a + np.searchsorted(self.item[a:b], [block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS])
-            score[self.item[a:b] - block * BLOCK_ITEMS] += self.share[a:b]
+        a, b = self.first[block], self.first[block + 1]
+        score = np.bincount(self.item[a:b] - block * BLOCK_ITEMS, self.share[a:b] * np.isin(self.term[a:b], terms), BLOCK_ITEMS)
         for k in np.flatnonzero(score >= MIN_SCORE).tolist():
             item = block * BLOCK_ITEMS + k
             question, answer = self.questions[item], self.answers[item]
@@ -118,7 +116,7 @@ def build_index(items: pa.Table) -> Index | None:
     item = np.repeat(np.arange(len(used)), sizes)
     pairs, times = np.unique(np.stack([np.concatenate(questions), item.astype(np.uint64)]), axis=1, return_counts=True)
     item = pairs[1].astype(np.int64)
-    words, first, term, n_items = np.unique(pairs[0], return_index=True, return_inverse=True, return_counts=True)
+    words, term, n_items = np.unique(pairs[0], return_inverse=True, return_counts=True)
     rarity = np.log1p((len(used) - n_items + 0.5) / (n_items + 0.5))
     weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[item] / sizes.mean()))
     share = weight / np.bincount(item, weight)[item]
@@ -133,8 +131,30 @@ def build_index(items: pa.Table) -> Index | None:
             break
     highest = np.zeros((len(words), -(-len(used) // BLOCK_ITEMS)), dtype=np.float32)
     np.maximum.at(highest, (term, item // BLOCK_ITEMS), share)
+    by_item = np.argsort(item, kind="stable")
+    first = np.searchsorted(item[by_item], np.arange(highest.shape[1] + 1) * BLOCK_ITEMS)
     return Index(np.array(items["item_id"].to_pylist(), dtype=object)[used], questions, answers, words, frequent, highest,
-                 np.r_[first, len(pairs[0])], item, share, int(sizes.max()))
+                 first, item[by_item], term[by_item], share[by_item], int(sizes.max()))
+
+
+def indexes(items: DataFrame) -> Iterator[Index]:
+    """One index after the other over all of ``items`` (item_id, text and perhaps answer), each of bounded size."""
+    answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None).cast("string")
+    items = items.select("item_id", F.col("text").cast("string").alias("text"), answer.alias("answer"))
+    n_parts = -(-items.count() // INDEX_ITEMS)
+    for part in range(n_parts):
+        index = build_index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).toArrow())
+        if index:
+            yield index
+
+
+def _hits(index: Index, texts: pa.Array) -> list[tuple[int, int, float, float]]:
+    hits = []
+    for first, data, offsets in text_slices(texts):
+        words, at = _words(data, offsets)
+        if len(words):
+            hits += [(first + row, *rest) for row, *rest in index.search(words, at)]
+    return hits
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -147,35 +167,39 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     holds an item several times is listed once for it.
     """
     spark = docs.sparkSession
-    answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None).cast("string")
-    items = items.select("item_id", F.col("text").cast("string").alias("text"), answer.alias("answer"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    kind = items.schema["item_id"].dataType.simpleString()
-    n_parts = -(-items.count() // INDEX_ITEMS)
-    found = spark.createDataFrame([], f"doc_id long, item_id {kind}, score double, overlap double")
-    for part in range(n_parts):
-        index = build_index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).toArrow())
-        if index:
-            found = found.union(texts.mapInArrow(_search(spark.sparkContext.broadcast(index)), found.schema))
+    found = spark.createDataFrame([], f"doc_id long, item_id {items.schema['item_id'].dataType.simpleString()}, score double, overlap double")
+
+    def search(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if hits := _hits(shared.value, batch.column(1)):
+                    rows, numbers, scores, overlaps = zip(*hits, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(rows)), pa.array(shared.value.item_ids[list(numbers)].tolist()),
+                         pa.array(scores), pa.array(overlaps)], names=["doc_id", "item_id", "score", "overlap"])
+
+        return run
+
+    for index in indexes(items):
+        found = found.union(texts.mapInArrow(search(spark.sparkContext.broadcast(index)), found.schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"), F.max("overlap").alias("overlap"))
 
 
-def _search(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        for batch in batches:
-            hits = []
-            for first, data, offsets in text_slices(batch.column(1)):
-                words, at = _words(data, offsets)
-                if len(words):
-                    hits += [(first + row, *rest) for row, *rest in index.search(words, at)]
-            if hits:
-                rows, items, scores, overlaps = zip(*hits, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), pa.array(index.item_ids[list(items)].tolist()),
-                     pa.array(scores), pa.array(overlaps)], names=["doc_id", "item_id", "score", "overlap"])
-
-    return run
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (text and any other columns) that hold none of ``items``, by the rules of ``contaminated_documents``."""
+    def clean(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = np.ones(batch.num_rows, dtype=bool)
+                kept[[row for row, *_ in _hits(shared.value, batch.column("text"))]] = False
+                yield batch.filter(pa.array(kept))
+
+        return run
+
+    for index in indexes(items):
+        docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(index)), docs.schema)
+    return docs
 
 
 def run_benchmark_decontamination(spark: SparkSession, root: str) -> DataFrame:

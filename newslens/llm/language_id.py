@@ -138,15 +138,14 @@ def train(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS)
                        counts["gram"].to_numpy(), counts["n"].to_numpy())
 
 
-def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """(doc_id, lang_pred, score, bits_per_byte) for each row of ``docs`` (doc_id, text), from the text alone.
+def with_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
+    """(row, lang_pred, score, bits_per_byte) for each row of ``docs`` (text and any other columns), from the text alone.
 
     score is the probability of the predicted language against the others, for
     a text of at most 50 bytes' evidence. A null text or one without a letter,
     or any text if no language was learned, is ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
-    schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -154,8 +153,8 @@ def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
         for batch in batches:
             n = batch.num_rows
             best, score, rate = np.full(n, len(model.languages)), np.zeros(n), np.zeros(n)
-            has_letter = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for first, data, offsets in text_slices(batch.column(1)) if model.languages else ():
+            has_letter = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            for first, data, offsets in text_slices(batch.column(0).field("text")) if model.languages else ():
                 size = np.maximum(np.diff(offsets), 1)
                 cost = model.code_lengths(_FOLD[data], offsets)
                 rows = np.arange(first, first + len(size))
@@ -165,13 +164,22 @@ def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                 score[rows] = 1 / np.exp2(-over).sum(axis=1)
             best[~has_letter], score[~has_letter] = len(model.languages), 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[best], pa.string()), pa.array(score), pa.array(rate)], schema=schema)
+                [batch.column(0), pa.array(names[best], pa.string()), pa.array(score), pa.array(rate)],
+                names=["row", "lang_pred", "score", "bits_per_byte"])
+
+    row = F.struct(*(F.col(c).cast("string").alias(c) if c == "text" else F.col(c) for c in docs.columns)).alias("row")
+    given = docs.select(row).withColumn("has_letter", F.coalesce(F.col("row.text").rlike(r"\p{L}"), F.lit(False)))
+    return given.mapInArrow(run, f"row {given.schema['row'].dataType.simpleString()}, lang_pred string, score double, bits_per_byte double")
+
+
+def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
+    """(doc_id, lang_pred, score, bits_per_byte) for each row of ``docs``, as in ``with_language``."""
+    return with_language(docs.select(F.col("doc_id").cast("long"), "text"), trees).select("row.doc_id", "lang_pred", "score", "bits_per_byte")
+
 
-    text = F.col("text").cast("string")
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-        F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter"),
-    ).mapInArrow(run, "doc_id long, lang_pred string, score double, bits_per_byte double")
+def keep_known_languages(docs: DataFrame, trees: ContextTrees) -> DataFrame:
+    """The rows of ``docs`` whose text is in a learned language; those without a letter go."""
+    return with_language(docs, trees).where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def fold_of(doc_id: str, folds: int) -> F.Column:

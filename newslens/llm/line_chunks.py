@@ -15,18 +15,23 @@ LINES_PER_CHUNK = 2
 
 
 def with_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """``docs`` (doc_id, text) with ``chunks``: the lines of each chunk, in order. Null texts have null chunks."""
-    lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.split(F.col("text").cast("string"), "\n", -1).alias("lines"))
+    """(rest, doc_id, chunks) for each row of ``docs`` (doc_id, text and any other columns).
+
+    chunks has the lines of each chunk, in order; it is null for a null text.
+    rest holds the columns but text.
+    """
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
+    lines = docs.select(rest, F.col("doc_id").cast("long").alias("doc_id"), F.split(F.col("text").cast("string"), "\n", -1).alias("lines"))
     hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
     ends = hashed.withColumn("ends", F.expr(f"""
         filter(sequence(1, size(hashes)), i -> i = size(hashes)
             or (i > 1 and pmod(xxhash64(hashes[i - 2], hashes[i - 1]), {lines_per_chunk}) = 0))"""))
-    return ends.select("doc_id", F.expr("""
+    return ends.select("rest", "doc_id", F.expr("""
         transform(ends, (e, k) -> slice(lines, if(k = 0, 0, ends[k - 1]) + 1, e - if(k = 0, 0, ends[k - 1])))""").alias("chunks"))
 
 
 def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """(doc_id, text, n_removed) for each row of ``docs`` (doc_id, text).
+    """(rest, text, n_removed) for each row of ``docs`` (doc_id, text and any other columns); rest holds all but text.
 
     A chunk of two or more lines that isn't blank stays only where it occurs
     first, by doc_id and position; n_removed counts the lines taken out. Equal
@@ -52,14 +57,14 @@ def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHU
         .withColumnRenamed("doc_id", "id")
     )
     judged = cut.join(repeats, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
-        "doc_id", "chunks", F.expr("""
+        "rest", "chunks", F.expr("""
             filter(chunks, (c, k) -> repeats is null or size(c) < 2
                 or not exists(repeats, r -> r.position = k and r.kept_text = array_join(c, '\n')))""").alias("left_over"))
     return judged.select(
-        "doc_id", F.array_join(F.flatten("left_over"), "\n").alias("text"),
+        "rest", F.array_join(F.flatten("left_over"), "\n").alias("text"),
         F.coalesce(F.size(F.flatten("chunks")) - F.size(F.flatten("left_over")), F.lit(0)).alias("n_removed"))
 
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The documents without the passages of several lines that an earlier document has."""
-    return remove_repeated_chunks(spark.read.parquet(f"{root}/documents.parquet"))
+    return remove_repeated_chunks(spark.read.parquet(f"{root}/documents.parquet")).select("rest.doc_id", "text", "n_removed")

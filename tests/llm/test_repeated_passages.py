@@ -5,10 +5,15 @@ import re
 
 import pytest
 
-from newslens.llm.line_chunks import remove_repeated_chunks, with_chunks
+from newslens.llm import line_chunks
+from newslens.llm.line_chunks import with_chunks
 from newslens.llm.sentence_spans import remove_repeated_spans
 
 
+def remove_repeated_chunks(docs):
+    return line_chunks.remove_repeated_chunks(docs).select("rest.doc_id", "text", "n_removed")
+
+
 def frame(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as id", "'x' as chunk", "0 as position", "2 as run")
 
