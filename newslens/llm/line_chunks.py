@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 LINES_PER_CHUNK = 2
 
 
+def _once(column: F.Column) -> F.Column:
+    """``column`` as a row of its own array: the optimizer can't copy it into the functions that go over it."""
+    return F.explode(F.array(column))
+
+
 def with_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """(rest, doc_id, chunks) for each row of ``docs`` (doc_id, text and any other columns).
 
@@ -21,13 +26,13 @@ def with_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Data
     rest holds the columns but text.
     """
     rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
-    lines = docs.select(rest, F.col("doc_id").cast("long").alias("doc_id"), F.split(F.col("text").cast("string"), "\n", -1).alias("lines"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    ends = hashed.withColumn("ends", F.expr(f"""
+    lines = docs.select(rest, F.col("doc_id").cast("long").alias("doc_id"), _once(F.split(F.col("text").cast("string"), "\n", -1)).alias("lines"))
+    hashed = lines.select("*", _once(F.transform("lines", lambda x: F.xxhash64(x))).alias("hashes"))
+    ends = hashed.select("*", _once(F.expr(f"""
         filter(sequence(1, size(hashes)), i -> i = size(hashes)
-            or (i > 1 and pmod(xxhash64(hashes[i - 2], hashes[i - 1]), {lines_per_chunk}) = 0))"""))
-    return ends.select("rest", "doc_id", F.expr("""
-        transform(ends, (e, k) -> slice(lines, if(k = 0, 0, ends[k - 1]) + 1, e - if(k = 0, 0, ends[k - 1])))""").alias("chunks"))
+            or (i > 1 and pmod(xxhash64(hashes[i - 2], hashes[i - 1]), {lines_per_chunk}) = 0))""")).alias("ends"))
+    return ends.select("rest", "doc_id", _once(F.expr("""
+        transform(ends, (e, k) -> slice(lines, if(k = 0, 0, ends[k - 1]) + 1, e - if(k = 0, 0, ends[k - 1])))""")).alias("chunks"))
 
 
 def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
