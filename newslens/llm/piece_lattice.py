@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.llm.components import staged
 from newslens.llm.textbytes import span_hashes, text_slices
 from newslens.llm.wordcodes import WordCodes
 
@@ -134,8 +135,8 @@ def cut_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 def frequent_words(texts: DataFrame, most: int) -> DataFrame:
     """The words of ``texts`` (text) that occur most often, at most ``most`` of them; all words of one count are in or out."""
-    counts = texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = counts.where("n > 2")
+    counts = staged(
+        texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 2"), "word-counts")
     by_count = sorted(counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("words")).collect(), reverse=True)
     least, total = 10_001, 0
     for row in by_count:
