@@ -30,7 +30,7 @@ from newslens.llm.wordcodes import WordCodes
 
 SPACE = "▁"
 #: At most about this many words get their pieces from the relational lattice.
-LATTICE_WORDS = 500_000
+LATTICE_WORDS = 300_000
 #: A word's cuts are bits of one number.
 LONGEST_WORD = 62
 
