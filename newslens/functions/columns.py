@@ -40,7 +40,7 @@ def parse_published(raw) -> Column:
     yyyy-MM-dd meaning midnight UTC. Anything else, impossible dates included,
     gives NULL; surrounding white space is ignored.
     """
-    s = F.trim(_col(raw))
+    s = F.regexp_replace(_col(raw), r"^\s+|\s+$", "")
     rfc_re = (
         rf"^(?:(?:{RFC822_WEEKDAYS}),\s*)?(\d{{1,2}}) ({RFC822_MONTHS}) (\d{{4}}) "
         r"(\d{2}:\d{2}:\d{2}) (GMT|UT|UTC|Z|[+-]\d{4})$"

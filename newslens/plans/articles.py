@@ -92,20 +92,19 @@ class ArticleModel:
             return self._articles
         return build_articles(self.tables.feed_entries, self.tables.article_content)
 
-    def staged(self) -> "ArticleModel":
-        """The same model over an article table written once and read back.
+    def staged(self, with_text: bool = False) -> "ArticleModel":
+        """The same model over an article table written once and read back, by default without the text.
 
         Jobs that use the article table in several branches (the daily
         summary's shares and winners, a mart and its first-day mask) would
         otherwise re-derive it per branch, since column pruning gives every
-        branch a different plan. The Parquet copy keeps column pruning, so
-        branches that do not need the text never read it.
+        branch a different plan.
         """
         from newslens.session import fresh_work_dir
         from newslens.sources.warehouse import stage
 
         root = fresh_work_dir(self.tables.spark, "articles")
-        return ArticleModel(self.tables, stage(self.articles, f"{root}/articles"), stage_dir=root)
+        return ArticleModel(self.tables, stage(self.articles if with_text else self.articles.drop("content"), f"{root}/articles"), stage_dir=root)
 
     def _maybe_staged(self, name: str, build) -> DataFrame:
         """Build a derived table; in a staged model write it once on first use."""
@@ -149,6 +148,18 @@ def run_build_articles_unique(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).articles_unique
 
 
+def articles_with_enrichment(articles: DataFrame, nlp: DataFrame) -> DataFrame:
+    """Article text beside its stored analysis: one row per pair of an article row and a log row of its id."""
+    return articles.select("article_id", "title", "link", "published", "content").join(
+        nlp.select("article_id", "sentiment", "sentiment_score", "topics", "entities"), "article_id")
+
+
+def run_articles_with_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Every enriched article with its text, sentiment, topics and entities."""
+    m = model(spark, root)
+    return articles_with_enrichment(m.articles, m.tables.nlp_enrichment)
+
+
 def run_article_topics(spark: SparkSession, root: str) -> DataFrame:
     """Topic rows: article metadata and sentiment per stored topic."""
     return model(spark, root).topic_rows
@@ -214,3 +225,8 @@ SELECT article_id, title, link, author, published, source, e.label AS entity_lab
        sentiment, sentiment_score
 FROM m WHERE e.label IN ('ORG', 'PERSON', 'PRODUCT') AND length(e.text) >= 3
 """
+
+ARTICLES_WITH_ENRICHMENT_SQL = f"""
+SELECT a.article_id, title, link, published, content, sentiment, sentiment_score, topics, entities
+FROM ({ARTICLES_SQL}) a JOIN nlp_enrichment n ON a.article_id = n.article_id
+"""

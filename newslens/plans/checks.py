@@ -203,7 +203,7 @@ def data_check_report(b: BuiltTables) -> DataFrame:
 
 
 def _built(spark: SparkSession, root: str) -> BuiltTables:
-    m = model(spark, root).staged()
+    m = model(spark, root).staged(with_text=True)
     return BuiltTables(m.tables, articles=m.articles, topic_rows=m.topic_rows, entity_rows=m.entity_rows)
 
 

@@ -29,7 +29,7 @@ def _with_day(df: DataFrame) -> DataFrame:
 
 def _share(n: str, total: str):
     """Percentage n / total * 100, half-up to two decimals."""
-    return round2(F.col(n) / F.col(total) * F.lit(100))
+    return round2(F.lit(100) * F.col(n) / F.col(total))
 
 
 def daily_summary(articles: DataFrame, topic_rows: DataFrame, entity_rows: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def run_entity_trends_true_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_source_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Source profile mart."""
-    m = shared_model(spark, root)
+    m = model(spark, root)
     return source_profiles(m.articles, m.tables.nlp_enrichment)
 
 
@@ -247,8 +247,8 @@ topics AS ({TOPIC_ROWS_SQL}),
 ents AS ({ENTITY_ROWS_SQL}),
 base AS (
   SELECT {_DAY_SQL} AS published_date, count(DISTINCT article_id) AS total_articles,
-         {_r2("count_if(sentiment = 'POSITIVE') / count(*) * 100")} AS pct_positive,
-         {_r2("count_if(sentiment = 'NEGATIVE') / count(*) * 100")} AS pct_negative
+         {_r2("100 * count_if(sentiment = 'POSITIVE') / count(*)")} AS pct_positive,
+         {_r2("100 * count_if(sentiment = 'NEGATIVE') / count(*)")} AS pct_negative
   FROM topics GROUP BY 1
 ),
 src AS (
@@ -283,8 +283,8 @@ DAILY_SUMMARY_ARTICLE_WEIGHTED_SQL = f"""
 WITH topics AS ({TOPIC_ROWS_SQL}),
 p AS (SELECT DISTINCT {_DAY_SQL} AS published_date, article_id, sentiment FROM topics)
 SELECT published_date, count(DISTINCT article_id) AS total_articles,
-       {_r2("count_if(sentiment = 'POSITIVE') / count(*) * 100")} AS pct_positive,
-       {_r2("count_if(sentiment = 'NEGATIVE') / count(*) * 100")} AS pct_negative
+       {_r2("100 * count_if(sentiment = 'POSITIVE') / count(*)")} AS pct_positive,
+       {_r2("100 * count_if(sentiment = 'NEGATIVE') / count(*)")} AS pct_negative
 FROM p GROUP BY 1
 """
 

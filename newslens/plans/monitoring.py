@@ -2,13 +2,12 @@
 
 These reports watch the feeds (freshness, run statistics, fetch success,
 publication lag), the identity rules (ids, dates, duplicates) and what a
-late batch means for the marts (late articles, days to rebuild). All are
-aggregations with map-side combine; none pairs detail rows with each other.
+late batch means for the marts (late articles, days to rebuild).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import article_id as article_id_of
@@ -432,3 +431,66 @@ WITH e AS ({ENTITY_ROWS_SQL})
 SELECT entity_label, entity_text, count(*) AS est_mentions FROM e
 GROUP BY 1, 2 HAVING count(*) >= 0.01 * (SELECT count(*) FROM e)
 """
+
+
+def entity_cooccurrence(entity_rows: DataFrame) -> DataFrame:
+    """Per day, how many articles mention each pair of different entities together.
+
+    An article's repeated mentions, rows and log rows count once; undated rows
+    are left out. The first entity of a pair has the smaller (text, label).
+    """
+    e = entity_rows.select(
+        day_bucket("published").alias("published_date"), "article_id", F.struct("entity_text", "entity_label").alias("e"),
+    ).where("published_date is not null").distinct()
+    pairs = e.withColumnRenamed("e", "a").join(e.withColumnRenamed("e", "b"), ["published_date", "article_id"]).where("a < b")
+    return pairs.groupBy("published_date", "a", "b").agg(F.count("*").alias("articles")).select(
+        "published_date", F.col("a.entity_label").alias("label_a"), F.col("a.entity_text").alias("text_a"),
+        F.col("b.entity_label").alias("label_b"), F.col("b.entity_text").alias("text_b"), "articles")
+
+
+def run_entity_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of entities that articles mention together, by publication day."""
+    return entity_cooccurrence(model(spark, root).entity_rows)
+
+
+def article_revisions(feed: DataFrame, content: DataFrame) -> DataFrame:
+    """Each wording of an article's title and text, and from when to when it stood.
+
+    The entries without a link share one id, so their titles are left out. If
+    the rows of one run differ, the smallest value counts for that run.
+    """
+    values = feed.where("link != ''").select("article_id", F.lit("title").alias("field"), "ingested_at", F.col("title").alias("value")).union(
+        content.select("article_id", F.lit("content"), "ingested_at", "content"))
+    runs = values.groupBy("article_id", "field", "ingested_at").agg(F.min("value").alias("value"))
+    w = Window.partitionBy("article_id", "field").orderBy("ingested_at")
+    first = runs.withColumn("new", (F.row_number().over(w) == 1) | ~F.col("value").eqNullSafe(F.lag("value").over(w))).where("new")
+    return first.select(
+        "article_id", "field", F.row_number().over(w).alias("revision"), "value",
+        F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(w).alias("valid_to"))
+
+
+def run_article_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """The edit history of every article."""
+    t = model(spark, root).tables
+    return article_revisions(t.feed_entries, t.article_content)
+
+
+ENTITY_COOCCURRENCE_SQL = f"""
+WITH e AS (SELECT DISTINCT published::DATE AS d, article_id, entity_label AS l, entity_text AS t
+           FROM ({ENTITY_ROWS_SQL}) WHERE published IS NOT NULL)
+SELECT a.d AS published_date, a.l AS label_a, a.t AS text_a, b.l AS label_b, b.t AS text_b, count(*) AS articles
+FROM e a JOIN e b ON a.d = b.d AND a.article_id = b.article_id AND (a.t < b.t OR (a.t = b.t AND a.l < b.l))
+GROUP BY ALL
+"""
+
+ARTICLE_REVISIONS_SQL = """
+WITH v AS (
+  SELECT article_id, 'title' AS field, ingested_at, min(title) AS value FROM feed_entries WHERE link <> '' GROUP BY ALL
+  UNION ALL
+  SELECT article_id, 'content', ingested_at, min(content) FROM article_content GROUP BY ALL),
+n AS (SELECT *, lag(value) OVER w AS old, row_number() OVER w AS k FROM v
+      WINDOW w AS (PARTITION BY article_id, field ORDER BY ingested_at)),
+r AS (SELECT * FROM n WHERE k = 1 OR value IS DISTINCT FROM old)
+SELECT article_id, field, row_number() OVER w AS revision, value, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
+FROM r WINDOW w AS (PARTITION BY article_id, field ORDER BY ingested_at)
+"""

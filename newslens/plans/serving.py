@@ -235,7 +235,8 @@ def _search_days(searches: DataFrame) -> DataFrame:
     return valid.withColumn("day", F.explode(F.sequence("start_day", "end_day")))
 
 
-MULTI_PHRASE_MIN = 256
+#: Characters of a phrase by which it is joined to the texts.
+ANCHOR = 4
 
 
 def _longest_literal(phrase: Column) -> Column:
@@ -247,20 +248,16 @@ def _longest_literal(phrase: Column) -> Column:
     return F.aggregate(parts, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
 
 
-def run_saved_article_searches(articles: DataFrame, searches: DataFrame, literal_pass: bool | str = "auto") -> DataFrame:
+def run_saved_article_searches(articles: DataFrame, searches: DataFrame) -> DataFrame:
     """Every saved search's matches as in :func:`search_articles_between`, in one job.
 
     Searches are expanded to their days, so no search meets articles outside
     its range. Each phrase has a key: its longest literal run between
-    wildcards, which every match contains. Keys are found with one
-    multi-phrase scan per distinct (title, summary) and joined to the
-    searches on (key, day); the phrase pattern is then checked on those
-    candidates only. Phrases without a key (empty, or wildcards only), and
-    every search when ``literal_pass`` is off, are tested pair by pair after
-    an equi-join on the day (and the source, for searches naming one). With
-    ``"auto"`` the scan is used once there are more than
-    ``MULTI_PHRASE_MIN`` distinct keys. NULL source means any source and a
-    NULL phrase acts as ''.
+    wildcards, which every match contains. Keys meet the distinct (title,
+    summary) texts in an equi-join on their first characters; the phrase
+    pattern is then checked on the texts that hold the key. Phrases with a
+    shorter key, or none, meet the articles of their days (and source, if they
+    name one). NULL source means any source and a NULL phrase acts as ''.
     """
     s = _search_days(searches).select(
         "search_id", "day", "end_day",
@@ -268,12 +265,7 @@ def run_saved_article_searches(articles: DataFrame, searches: DataFrame, literal
         F.coalesce("phrase", F.lit("")).alias("phrase"),
     ).withColumn("key", _longest_literal(F.col("phrase")))
     a = articles.withColumn("day", day_bucket("published")).where(F.col("day").isNotNull())
-    keyed = F.col("key") != ""
-    if literal_pass == "auto":
-        distinct = s.where(keyed).select("key").distinct().limit(MULTI_PHRASE_MIN + 1).count()
-        literal_pass = distinct > MULTI_PHRASE_MIN
-    if not literal_pass:
-        return _pairwise_search(a, s.drop("key"))
+    keyed = F.length("key") >= ANCHOR
     return _pairwise_search(a, s.where(~keyed).drop("key")).unionByName(_keyed_search(a, s.where(keyed)))
 
 
@@ -301,14 +293,21 @@ def _pairwise_search(a: DataFrame, s: DataFrame) -> DataFrame:
     ).select("search_id", *SEARCH_COLUMNS)
 
 
-def _keyed_search(a: DataFrame, s: DataFrame) -> DataFrame:
-    from newslens.operators.phrases import phrase_hits
+def phrase_hits(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """(_t, _m, key) for each text pair and key (of ``ANCHOR`` characters or more) that either text contains."""
+    both = F.concat_ws("\n", "_t", "_m")
+    starts = texts.withColumn("anchor", F.explode(F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(both) - ANCHOR + 1, F.lit(1))), lambda i: F.substring(both, i, F.lit(ANCHOR))))))
+    anchored = keys.withColumn("anchor", F.substring("key", 1, ANCHOR))
+    return starts.join(anchored, "anchor").where(
+        F.coalesce(F.contains("_t", "key"), F.lit(False)) | F.coalesce(F.contains("_m", "key"), F.lit(False))).drop("anchor")
+
 
+def _keyed_search(a: DataFrame, s: DataFrame) -> DataFrame:
     texts_of = a.withColumn("_t", F.lower("title")).withColumn("_m", F.lower("summary"))
-    texts = texts_of.select("_t", "_m").distinct()
-    hits = phrase_hits(texts, ["_t", "_m"], ["_t", "_m"], s.select("key").distinct())
+    hits = phrase_hits(texts_of.select("_t", "_m").distinct(), s.select("key").distinct())
     on = texts_of["_t"].eqNullSafe(hits["_t"]) & texts_of["_m"].eqNullSafe(hits["_m"])
-    candidates = texts_of.join(hits, on).drop(hits["_t"]).drop(hits["_m"]).withColumnRenamed("phrase", "key")
+    candidates = texts_of.join(hits, on).drop(hits["_t"]).drop(hits["_m"])
     both = _source_match(s, candidates, extra=["key"])
     return both.where(
         (F.col("published") <= _midnight(F.col("end_day"))) & _matches_phrase()
@@ -367,7 +366,7 @@ def _entity_trends(spark, root):
 
 
 def _profiles(spark, root):
-    m = shared_model(spark, root)
+    m = model(spark, root)
     return marts.source_profiles(m.articles, m.tables.nlp_enrichment)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from newslens.functions.columns import parse_published
 from newslens.plans import monitoring as Mo
+from newslens.plans.articles import ARTICLES_WITH_ENRICHMENT_SQL, run_articles_with_enrichment
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir, duck
 
@@ -28,6 +29,9 @@ CASES = [
     (Mo.run_select_unenriched_articles, Mo.SELECT_UNENRICHED_ARTICLES_SQL),
     (Mo.run_check_batch_arrived, Mo.CHECK_BATCH_ARRIVED_SQL),
     (Mo.run_approx_top_entities, Mo.APPROX_TOP_ENTITIES_SQL),
+    (Mo.run_entity_cooccurrence, Mo.ENTITY_COOCCURRENCE_SQL),
+    (Mo.run_article_revisions, Mo.ARTICLE_REVISIONS_SQL),
+    (run_articles_with_enrichment, ARTICLES_WITH_ENRICHMENT_SQL),
 ]
 
 
@@ -101,3 +105,40 @@ def test_distinct_entities_within_five_percent(spark, sf001):
     for day, rows, distinct in want:
         assert got[day].mention_rows == rows
         assert abs(got[day].distinct_entities - distinct) <= 0.05 * distinct
+
+
+def test_white_space_around_dates_is_ignored(spark):
+    rows = spark.createDataFrame([("\t2026-03-05\n",), (" \r\n2026-03-05T00:00:00Z\t",), ("2026-\t03-05",)], "raw string")
+    got = [r[0] for r in rows.select(parse_published("raw")).collect()]
+    assert got == [dt.datetime(2026, 3, 5), dt.datetime(2026, 3, 5), None]
+
+
+def test_percentage_ties_round_up(spark):
+    from newslens.plans.marts import _share
+
+    df = spark.createDataFrame([(23, 160), (1, 3), (0, 7)], "n long, total long")
+    assert [r[0] for r in df.select(_share("n", "total")).collect()] == [14.38, 33.33, 0.0]
+
+
+def test_shared_article_table_has_no_text(spark):
+    from newslens.plans.articles import shared_model
+
+    assert "content" not in shared_model(spark, data_dir("sf0.001")).articles.columns
+
+
+def test_content_before_its_feed_row_is_enriched_once(spark, tmp_path):
+    from newslens.plans.enrichment import Enricher, EnrichmentLog
+    from newslens.sources.batches import write_daily_batch
+    from newslens.sources.tables import NewsTables
+    from newslens.streaming.enrich import enrich_stream
+
+    t = NewsTables(spark, data_dir("sf0.001"))
+    feed = t.feed_entries
+    first = t.article_content.join(feed, "article_id", "left_semi").limit(3)
+    write_daily_batch(first, str(tmp_path / "landing"), "content")
+    ids = {r.article_id for r in first.collect()}
+    log = EnrichmentLog(spark, str(tmp_path / "log"))
+    for known, want in ((feed.where("false"), set()), (feed, ids), (feed, ids)):
+        enrich_stream(spark, str(tmp_path / "landing"), known, Enricher.from_tables(t), log, str(tmp_path / "checkpoint"))
+        found = [r.article_id for r in log.read().collect()]
+        assert set(found) == want and len(found) == len(want)

@@ -44,11 +44,9 @@ def test_matches_sql(spark, folder, run, sql):
     assert_same_rows(got, want, run.__name__)
 
 
-def test_multi_phrase_scan_equals_pairwise(spark):
+def test_keyed_search_equals_pairwise(spark, monkeypatch):
     import datetime as dt
 
-    from newslens.operators.phrases import phrase_hits
-
     # Made-up articles and saved searches for the test.
     arts = spark.createDataFrame([
         ("a1", "Chip Shortage Ends", "l1", "x", dt.datetime(2026, 3, 2, 0, 0), "Fabs reopen; 50% more chips", "A"),
@@ -75,9 +73,9 @@ def test_multi_phrase_scan_equals_pairwise(spark):
     ], "search_id long, source string, start_day date, end_day date, phrase string")
     searches = searches.select("search_id", "source", "start_day", "end_day", "phrase",
                                F.lit(None).cast("string").alias("entity_label"), F.lit(1).alias("min_mentions"))
-    fast = rows_of_spark(S.run_saved_article_searches(arts, searches, literal_pass=True))
-    slow = rows_of_spark(S.run_saved_article_searches(arts, searches, literal_pass=False))
-    assert_same_rows(fast, slow, "multi-phrase scan")
+    fast = rows_of_spark(S.run_saved_article_searches(arts, searches))
+    monkeypatch.setattr(S, "ANCHOR", 10_000)
+    assert_same_rows(fast, rows_of_spark(S.run_saved_article_searches(arts, searches)), "keyed search")
     got = {(r[0], r[2]) for r in fast}
     # a4 (5 March, noon) is inside search 1's range but after search 10's end at 5 March, midnight.
     assert (1, "l4") in got and (10, "l4") not in got
@@ -85,18 +83,12 @@ def test_multi_phrase_scan_equals_pairwise(spark):
     assert not {sid for sid, _ in got} & {8, 9}
     assert {(12, "l1"), (13, "l2"), (11, "l1"), (14, "l2")} <= got
 
-    texts = spark.createDataFrame([(i, f"word{i} chip{i % 3} common") for i in range(30)], "k long, t string")
-    phrases = spark.createDataFrame([(p,) for p in ["chip0", "chip1", "common", "word1", "nothing"]], "p string")
-    one = sorted(phrase_hits(texts, "k", ["t"], phrases).collect())
-    chunked = sorted(phrase_hits(texts, "k", ["t"], phrases, max_per_pass=2).collect())
-    assert one == chunked and len(one) == 30 + 20 + 11
-
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_keyed_search_equals_pairwise_on_saved_searches(spark, folder):
+def test_keyed_search_equals_pairwise_on_saved_searches(spark, folder, monkeypatch):
     from newslens.plans.articles import model
 
     m = model(spark, data_dir(folder))
-    fast = rows_of_spark(S.run_saved_article_searches(m.articles, m.tables.saved_searches, literal_pass=True))
-    slow = rows_of_spark(S.run_saved_article_searches(m.articles, m.tables.saved_searches, literal_pass=False))
-    assert_same_rows(fast, slow, folder)
+    fast = rows_of_spark(S.run_saved_article_searches(m.articles, m.tables.saved_searches))
+    monkeypatch.setattr(S, "ANCHOR", 10_000)
+    assert_same_rows(fast, rows_of_spark(S.run_saved_article_searches(m.articles, m.tables.saved_searches)), folder)
