@@ -198,7 +198,8 @@ def read_records(manifest: DataFrame, folder: str, with_ids: bool = True) -> Dat
                             names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
                         first = last
 
-    return manifest.repartition("number").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
+    n_files = max(1, manifest.count())  # given, so that adaptive execution doesn't put many files into one task
+    return manifest.repartition(n_files, "number").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
 
 
 def run_token_records(spark: SparkSession, root: str) -> DataFrame:
