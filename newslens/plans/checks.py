@@ -42,11 +42,12 @@ PCT_SUM_TOLERANCE = 0.011
 
 
 class BuiltTables:
-    """Every table the refresh builds, from one set of inputs."""
+    """Every table the refresh builds: those given, such as stored ``gold`` marts by name, and the others built from the inputs."""
 
     def __init__(self, tables: NewsTables, articles: DataFrame | None = None, feed: DataFrame | None = None,
                  content: DataFrame | None = None, nlp: DataFrame | None = None,
-                 topic_rows: DataFrame | None = None, entity_rows: DataFrame | None = None):
+                 topic_rows: DataFrame | None = None, entity_rows: DataFrame | None = None,
+                 gold: dict[str, DataFrame] | None = None):
         self.tables = tables
         self.spark = tables.spark
         self.feed = tables.feed_entries if feed is None else feed
@@ -55,10 +56,14 @@ class BuiltTables:
         self.articles = articles if articles is not None else ArticleModel(tables).articles
         self.topic_rows = article_topics(self.articles, self.nlp) if topic_rows is None else topic_rows
         self.entity_rows = article_entities(self.articles, self.nlp) if entity_rows is None else entity_rows
-        self.daily_summary = marts.daily_summary(self.articles, self.topic_rows, self.entity_rows)
-        self.topic_trends = marts.topic_trends(self.topic_rows)
-        self.entity_trends = marts.entity_trends(self.entity_rows)
-        self.source_profiles = marts.source_profiles(self.articles, self.nlp)
+        gold = gold or {
+            "daily_summary": marts.daily_summary(self.articles, self.topic_rows, self.entity_rows),
+            "topic_trends": marts.topic_trends(self.topic_rows),
+            "entity_trends": marts.entity_trends(self.entity_rows),
+            "source_profiles": marts.source_profiles(self.articles, self.nlp),
+        }
+        self.daily_summary, self.topic_trends = gold["daily_summary"], gold["topic_trends"]
+        self.entity_trends, self.source_profiles = gold["entity_trends"], gold["source_profiles"]
 
     def accepted_topics(self) -> DataFrame:
         t = self.tables.topic_keywords.select(F.col("topic").alias("value"))

@@ -53,14 +53,17 @@ def refresh_marts(spark: SparkSession, landing_root: str, warehouse_root: str, d
 
     topic_rows = _write(article_topics(articles, nlp), f"{w}/intermediate/int_articles_topics")
     entity_rows = _write(article_entities(articles, nlp), f"{w}/intermediate/int_articles_entities")
-    _write(marts.daily_summary(articles, topic_rows, entity_rows), f"{w}/gold/daily_summary")
-    _write(marts.topic_trends(topic_rows), f"{w}/gold/topic_trends")
-    _write(marts.entity_trends(entity_rows), f"{w}/gold/entity_trends")
-    _write(marts.source_profiles(articles, nlp), f"{w}/gold/source_profiles")
+    gold = {
+        "daily_summary": _write(marts.daily_summary(articles, topic_rows, entity_rows), f"{w}/gold/daily_summary"),
+        "topic_trends": _write(marts.topic_trends(topic_rows), f"{w}/gold/topic_trends"),
+        "entity_trends": _write(marts.entity_trends(entity_rows), f"{w}/gold/entity_trends"),
+        "source_profiles": _write(marts.source_profiles(articles, nlp), f"{w}/gold/source_profiles"),
+    }
 
     inputs = NewsTables(spark, w)
     inputs.topic_keywords = taxonomy_table
-    built = BuiltTables(inputs, articles=articles, feed=feed, content=content, nlp=nlp)
+    built = BuiltTables(inputs, articles=articles, feed=feed, content=content, nlp=nlp,
+                        topic_rows=topic_rows, entity_rows=entity_rows, gold=gold)
     report = data_check_report(built)
     return _write(report, f"{w}/checks/report")
 

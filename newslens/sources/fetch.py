@@ -6,8 +6,8 @@ NULL; the id travels with its row; a failure never fails the job):
 * a table of recorded answers ``(url, status, body)``, joined on the exact
   link, for replays, backfills and offline runs;
 * live HTTP through :class:`HttpTransport`, run with ``mapInPandas`` after
-  partitioning by host, so each site is served by one task whose pool is
-  capped at ``concurrency`` requests in flight.
+  partitioning by host; all tasks together have at most ``concurrency``
+  requests in flight.
 
 Fetching is a side effect: callers stage the result once (see
 :func:`newslens.sources.warehouse.stage`) so re-evaluation never refetches.
@@ -41,16 +41,23 @@ def fetch_from_responses(entries: DataFrame, responses: DataFrame, url_col: str
     return joined.select("article_id", "link", "html", *carry)
 
 
+class _NoRedirects(urllib.request.HTTPRedirectHandler):
+    """Leaves a redirect as the answer, which is then reported as an error status."""
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        return None
+
+
 @dataclass(frozen=True)
 class HttpTransport:
-    """Live HTTP GET with a fixed agent and timeout; no retry."""
+    """Live HTTP GET with a fixed agent and timeout; no retry, and redirects aren't followed."""
 
     timeout_s: float = 10.0
     user_agent: str = USER_AGENT
 
     def get(self, url: str) -> tuple[int | None, str | None]:
         req = urllib.request.Request(url, headers={"User-Agent": self.user_agent})
-        with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
+        with urllib.request.build_opener(_NoRedirects).open(req, timeout=self.timeout_s) as resp:
             charset = resp.headers.get_content_charset() or "utf-8"
             return resp.status, resp.read().decode(charset, errors="replace")
 
@@ -69,19 +76,18 @@ def fetch_live(entries: DataFrame, transport, concurrency: int = 10, partitions:
                url_col: str = "link", carry=(), splits_per_host: int = 1) -> DataFrame:
     """Fetch every link with ``transport.get`` on the executors.
 
-    Rows are hash-partitioned by (host, split), so one site's links meet in
-    at most ``splits_per_host`` tasks, and each task runs at most
-    ``concurrency // splits_per_host`` requests at a time: a site never
-    sees more than ``concurrency`` requests in flight, while a site holding
-    a large share of the links can still be fetched by several tasks.
+    The run has at most ``concurrency`` requests in flight: they are shared
+    out among the tasks, of which there are no more than that. Rows are
+    hash-partitioned by (host, split); ``splits_per_host`` lets several tasks
+    serve a site that holds a large share of the links.
     """
     if splits_per_host < 1 or splits_per_host > concurrency:
         raise ValueError("splits_per_host must be between 1 and concurrency")
-    per_task = max(1, concurrency // splits_per_host)
+    n = min(partitions or entries.sparkSession.sparkContext.defaultParallelism, concurrency)
+    per_task = concurrency // n
     host = F.regexp_extract(F.col(url_col), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1)
     split = F.pmod(F.xxhash64(F.col(url_col)), F.lit(splits_per_host))
     rows = entries.select("article_id", F.col(url_col).alias("link"), *carry)
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     by_host = rows.repartition(n, host, split)
     extra = [f for f in rows.schema.fields if f.name in carry]
     schema = T.StructType([T.StructField("article_id", T.StringType()), T.StructField("link", T.StringType()),

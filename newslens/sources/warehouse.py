@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,6 +31,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def has_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds a Parquet file or a partition folder."""
+    fs, hpath, _ = _fs(spark, path)
+    return any(s.getPath().getName().endswith(".parquet") or s.isDirectory() and "=" in s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+@contextmanager
+def microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Parquet files written meanwhile hold timestamps in microseconds, whatever the session is set to."""
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def new_version_name() -> str:
     """Sortable, unique version folder name."""
     return f"{VERSION_PREFIX}{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
@@ -77,7 +97,8 @@ def append_rows(df: DataFrame, path: str) -> None:
 def write_new_version(df: DataFrame, base: str) -> str:
     """Write ``df`` as a new version folder below ``base``; returns its path."""
     path = f"{base.rstrip('/')}/{new_version_name()}"
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    with microsecond_timestamps(df.sparkSession):
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return path
 
 

@@ -328,3 +328,45 @@ def test_feed_entries_match_the_standard_parser(spark, folder):
                  for r in parse_feed_documents(docs).collect())
     want = sorted(e for r in docs.collect() if r.xml for e in _tree_entries(r.doc_id, r.xml))
     assert got == want
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>One end.<p>Two start.</article>", "One end.\nTwo start."),
+    ("<article><p>Before.</p><article><p>Inner.</p></article><p>After.</p></article><p>Outside.</p>", "Before.\nInner.\nAfter."),
+    ("<body><div class='ad'>Buy <div>now</div> here</div><p>Story.</p></body>", "Story."),
+    ("<body><p>Caf&eacute; &amp;lt; &nosuch; &Alpha;</p></body>", "Café &lt; &nosuch; Α"),
+    ("<body><p>broken\n  over lines</p>", "broken over lines"),
+    ("<main><p>Never closed", "Never closed"),
+    ("<body><nav>Menu<nav>Sub</nav>more</nav></body>", ""),
+])
+def test_main_text_of_irregular_markup(spark, page, text):
+    """Pages made up for the test."""
+    assert spark.createDataFrame([(page,)], "h string").select(main_text(F.col("h"))).first()[0] == text
+
+
+def test_redirects_are_not_followed():
+    from newslens.sources.fetch import _NoRedirects
+
+    assert _NoRedirects().redirect_request(None, None, 301, "moved", {}, "https://other.example/") is None
+
+
+def test_empty_batch_is_readable_and_times_are_microseconds(spark, sf0001, workdir):
+    feed = NewsTables(spark, sf0001).feed_entries
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "INT96")
+    try:
+        batches.write_daily_batch(feed.where("false"), workdir, "feed")
+        plain = spark.read.parquet(f"{workdir}/feed")
+        assert plain.columns == [*feed.columns, "ingest_date"] and plain.count() == 0
+        batches.write_daily_batch(feed, workdir, "feed")
+        assert spark.conf.get(key) == "INT96"
+    finally:
+        spark.conf.set(key, before)
+    assert spark.read.parquet(f"{workdir}/feed").count() == feed.count() == batches.read_landed(spark, workdir, "feed").count()
+    import glob
+
+    import pyarrow.parquet as pq
+
+    file = glob.glob(f"{workdir}/feed/ingest_date=*/*.parquet")[0]
+    assert str(pq.ParquetFile(file).schema.column(feed.columns.index("ingested_at")).physical_type) == "INT64"
