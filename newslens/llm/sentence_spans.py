@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.llm.components import staged
 from newslens.llm.textbytes import mix, text_slices, word_spans, span_hashes
 
 MIN_SENTENCES = 2
@@ -97,7 +98,9 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, m
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     runs = texts.mapInArrow(hashed, "doc_id long, sentence long, run long").select("run", F.struct("doc_id", "sentence").alias("place"))
-    repeated = runs.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last").drop("last")
+    # Written, so that the join below has a shuffle of its own, in which a run that very many documents share can be split.
+    repeated = staged(
+        runs.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last").drop("last"), "repeated-runs")
     later = (
         runs.join(repeated, "run").where("not place <=> first").groupBy("place.doc_id")
         .agg(F.collect_set(F.struct("place.sentence", "run")).alias("repeats")).withColumnRenamed("doc_id", "id")
