@@ -18,9 +18,9 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +31,8 @@ from newslens.llm.wordcodes import WordCodes
 SPACE = "▁"
 #: At most about this many words get their pieces from the relational lattice.
 LATTICE_WORDS = 300_000
+#: Words are counted in parts of about so many bytes of text before Spark sums the counts.
+COUNTED_BYTES = 1 << 23
 #: A word's cuts are bits of one number.
 LONGEST_WORD = 62
 
@@ -80,6 +82,74 @@ class Pieces:
         return out
 
 
+class ManyWords:
+    """Folds many words at once, by the rule of ``cut_words``."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces, self.none = pieces, len(pieces.data)
+        by_rank = sorted(pieces.ranks, key=pieces.ranks.get)
+        self.joined = np.array([pieces.ids[p] for p in by_rank], dtype=np.int64)
+        halves = [(pieces.ids[p[:k]], pieces.ids[p[k:]], rank) for rank, p in enumerate(by_rank)
+                  for k in range(1, len(p)) if p[:k] in pieces.ids and p[k:] in pieces.ids]
+        left, right, rank = np.array(halves, dtype=np.int64).reshape(-1, 3).T
+        order = np.argsort(left * (self.none + 1) + right)
+        self.pairs, self.rank = (left * (self.none + 1) + right)[order], np.append(rank[order], len(by_rank))
+        letters = {ord(p): i for p, i in pieces.ids.items() if len(p) == 1}
+        self.letter = np.full(max(letters, default=0) + 2, self.none)
+        self.letter[list(letters)] = list(letters.values())
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the piece that two neighbours make; above all ranks if there is none."""
+        pair = left * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return self.rank[np.where(np.append(self.pairs, -1)[at] == pair, at, len(self.pairs))]
+
+    def _fold(self, grid: np.ndarray) -> np.ndarray:
+        """Joins, in each row of ids, the neighbours of lowest rank until none are left; rows end in ``none``."""
+        out, live = grid.copy(), np.arange(len(grid))
+        rank = self._rank_of(grid[:, :-1], grid[:, 1:])
+        column = np.arange(grid.shape[1])
+        while len(live):
+            at = rank.argmin(axis=1)
+            best = rank[np.arange(len(live)), at]
+            more = best < len(self.joined)
+            out[live[~more]] = grid[~more]
+            live, grid, rank, at, best = live[more], grid[more], rank[more], at[more], best[more]
+            row = np.arange(len(live))
+            grid[row, at] = self.joined[best]
+            onwards = np.minimum(column + (column > at[:, None]), len(column) - 1)
+            grid = np.take_along_axis(grid, onwards, axis=1)
+            rank = np.take_along_axis(rank, np.minimum(onwards[:, :-1], len(column) - 2), axis=1)
+            rank[row, at] = self._rank_of(grid[row, at], grid[row, at + 1])
+            row, at = row[at > 0], at[at > 0]
+            rank[row, at - 1] = self._rank_of(grid[row, at - 1], grid[row, at])
+        return out
+
+    def ids_of(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; long words and those with a character that has no piece are folded one by one."""
+        out: list[list[int]] = [[]] * len(words)
+        size = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        order = np.argsort(size, kind="stable")
+        short = order[: np.searchsorted(size[order], LONGEST_WORD, side="right")]
+        alone = order[len(short) :].tolist()
+        for first in range(0, len(short), 8192):
+            some = short[first : first + 8192]
+            letters = np.frombuffer("".join([words[k] for k in some.tolist()]).encode("utf-32-le"), dtype=np.uint32)
+            inside = np.arange(size[some[-1]] + 2) < size[some][:, None]
+            grid = np.full(inside.shape, self.none)
+            grid[inside] = self.letter[np.minimum(letters, len(self.letter) - 1)]
+            whole = (grid < self.none).sum(axis=1) == size[some]
+            alone += some[~whole].tolist()
+            folded = self._fold(grid[whole])
+            there = folded < self.none
+            ids, ends = folded[there].tolist(), np.cumsum(there.sum(axis=1)).tolist()
+            for k, a, b in zip(some[whole].tolist(), [0, *ends], ends, strict=False):
+                out[k] = ids[a:b]
+        for k in alone:
+            out[k] = self.pieces.ids_of(self.pieces.fold(words[k]))
+        return out
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where words begin: at spaces after other characters, at line breaks and after them. Words leave no gaps."""
     space, line = data == 32, data == 10
@@ -90,29 +160,17 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: dict[int, list] = {}
-
-    def told() -> pa.RecordBatch:
-        words = [w for w in seen.values() if w[0] is not None]
-        return pa.RecordBatch.from_arrays([pa.array([w[0] for w in words], pa.string()), pa.array([w[1] for w in words], pa.int64())], names=["word", "n"])
-
     for batch in batches:
-        for _, data, offsets in text_slices(batch.column(0)):
-            start = word_starts(data, offsets)
-            end = np.append(start[1:], len(data))
-            found, where, times = np.unique(span_hashes(data, start, end, fold_case=False), return_index=True, return_counts=True)
-            text = data.tobytes()
-            for h, a, b, n in zip(found.tolist(), start[where].tolist(), end[where].tolist(), times.tolist(), strict=True):
-                known = seen.get(h)
-                if known:
-                    known[1] += n
-                else:
-                    word = text[a:b].decode().replace(" ", SPACE) if b - a <= 4 * LONGEST_WORD else ""
-                    seen[h] = [word if 1 < len(word) <= LONGEST_WORD else None, n]
-            if len(seen) > 400_000:
-                yield told()
-                seen.clear()
-    yield told()
+        for _, data, offsets in text_slices(batch.column(0), COUNTED_BYTES):
+            # Words leave no gaps, so where they start is all that Arrow needs to see them as one column.
+            edges = np.append(word_starts(data, offsets), len(data))
+            words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+            words = words.filter(pa.array(np.diff(edges) <= 4 * LONGEST_WORD))
+            counts = pc.value_counts(words)
+            names = pc.replace_substring(counts.field("values"), " ", SPACE)
+            size = pc.utf8_length(names)
+            found = pa.RecordBatch.from_arrays([names.cast(pa.string()), counts.field("counts")], names=["word", "n"])
+            yield found.filter(pc.and_(pc.greater(size, 1), pc.less_equal(size, LONGEST_WORD)))
 
 
 def cut_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -173,7 +231,8 @@ def encode_documents(docs: DataFrame, model_file: str, lattice_words: int = LATT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, known = shared.value
-        codes = WordCodes(lambda words: [pieces.ids_of(pieces.fold(w.decode().replace(" ", SPACE))) for w in words], known)
+        many = ManyWords(pieces)
+        codes = WordCodes(lambda words: many.ids_of([w.decode().replace(" ", SPACE) for w in words]), known)
         for batch in batches:
             missing = batch.column(1).is_null().to_numpy(zero_copy_only=False)
             for first, data, offsets in text_slices(batch.column(1)):

@@ -38,6 +38,13 @@ def test_pieces_equal_library(spark, texts, lattice_words):
     assert piece_lattice.encode_documents(docs.where("false"), file).collect() == []
 
 
+def test_many_words_fold_like_one():
+    pieces = piece_lattice.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = ["", "a", "▁the", "▁▁▁▁x", "aaaaaaaaa", "\n", "漢字abc", "▁antidisestablishmentarianism's", "x" * 62, "x" * 63, "▁the", "\U0010ffff"]
+    assert piece_lattice.ManyWords(pieces).ids_of(words) == [pieces.ids_of(pieces.fold(w)) for w in words]
+    assert piece_lattice.ManyWords(pieces).ids_of([]) == []
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_records_equal_library(spark, texts, tmp_path, name):
     from tokenizers import Tokenizer
