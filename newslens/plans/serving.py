@@ -17,6 +17,7 @@ from newslens.functions.columns import day_bucket, utc_midnight, week_start
 from newslens.operators.ranking import top_k
 from newslens.plans import marts
 from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model, shared_model
+from newslens.sources.warehouse import latest_version
 
 DAY = "published_date"
 ANY_SOURCE = "All"
@@ -37,6 +38,18 @@ def _label_ok(label) -> Column:
     return (lab == F.lit(ANY_LABEL)) | (F.col("entity_label") == lab)
 
 
+def stored_mart(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame:
+    """The mart ``name`` as the last refresh below ``warehouse_root`` wrote it.
+
+    The functions of this module take it as they take a mart just built, so a
+    dashboard reads only the mart's own files.
+    """
+    path = latest_version(spark, f"{warehouse_root.rstrip('/')}/gold/{name}")
+    if path is None:
+        raise FileNotFoundError(f"no refresh has written {name} below {warehouse_root}")
+    return spark.read.parquet(path)
+
+
 # -- dashboard filters over the marts ---------------------------------------
 
 def summary_for_day(summary: DataFrame, day) -> DataFrame:
