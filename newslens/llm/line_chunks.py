@@ -1,8 +1,9 @@
 """Removal of repeated passages of several lines, in DataFrame functions only.
 
-A hash over each two neighbouring lines decides whether a chunk ends there.
-The same lines are therefore cut alike wherever they stand, also after text
-was inserted above them.
+Texts are cut by their content: a chunk begins at each line that isn't blank and
+ends with the next such line, so neighbouring chunks share a line. The same lines
+therefore give the same chunks wherever they stand, and a passage of any length
+is covered by chunks that lie inside it.
 """
 
 from __future__ import annotations
@@ -10,64 +11,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: One in so many lines ends a chunk.
-LINES_PER_CHUNK = 2
-
 
 def _once(column: F.Column) -> F.Column:
     """``column`` as a row of its own array: the optimizer can't copy it into the functions that go over it."""
     return F.explode(F.array(column))
 
 
-def with_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """(rest, doc_id, chunks) for each row of ``docs`` (doc_id, text and any other columns).
+def _with_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``lines`` of its text and ``full``, the places of those that aren't blank."""
+    lines = docs.select("*", _once(F.split("text", "\n", -1)).alias("lines"))
+    return lines.select("*", _once(F.expr(r"filter(sequence(0, size(lines) - 1), i -> lines[i] rlike '\\S')")).alias("full"))
 
-    chunks has the lines of each chunk, in order; it is null for a null text.
-    rest holds the columns but text.
-    """
-    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
-    lines = docs.select(rest, F.col("doc_id").cast("long").alias("doc_id"), _once(F.split(F.col("text").cast("string"), "\n", -1)).alias("lines"))
-    hashed = lines.select("*", _once(F.transform("lines", lambda x: F.xxhash64(x))).alias("hashes"))
-    ends = hashed.select("*", _once(F.expr(f"""
-        filter(sequence(1, size(hashes)), i -> i = size(hashes)
-            or (i > 1 and pmod(xxhash64(hashes[i - 2], hashes[i - 1]), {lines_per_chunk}) = 0))""")).alias("ends"))
-    return ends.select("rest", "doc_id", _once(F.expr("""
-        transform(ends, (e, k) -> slice(lines, if(k = 0, 0, ends[k - 1]) + 1, e - if(k = 0, 0, ends[k - 1])))""")).alias("chunks"))
+
+def _chunk(position: str) -> str:
+    """The lines of the chunk at ``position``; null if there is none."""
+    return f"slice(lines, get(full, {position}) + 1, get(full, {position} + 1) - get(full, {position}) + 1)"
 
 
-def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """(rest, text, n_removed) for each row of ``docs`` (doc_id, text and any other columns); rest holds all but text.
 
-    A chunk of two or more lines that isn't blank stays only where it occurs
-    first, by doc_id and position; n_removed counts the lines taken out. Equal
-    hashes only propose a removal, equal bytes decide. A null text stays null,
-    and a text of which nothing is left becomes empty. Rows that repeat a
+    A passage with two or more lines that aren't blank stays only where it
+    occurs first, by doc_id and position; n_removed counts the lines taken out.
+    Equal hashes only propose a removal, equal bytes decide. A null text stays
+    null, and a text of which nothing is left becomes empty. Rows that repeat a
     doc_id are versions of one document and don't remove each other's chunks
     at the same position.
     """
-    cut = with_chunks(docs, lines_per_chunk)
-    chunks = (
-        cut.select("doc_id", F.posexplode("chunks").alias("position", "chunk")).where("size(chunk) > 1")
-        .select("doc_id", "position", F.array_join("chunk", "\n").alias("chunk_text"))
-        .where(r"chunk_text rlike '\\S'").withColumn("chunk_hash", F.xxhash64("chunk_text"))
-    )
-    places = chunks.select("chunk_hash", F.struct("doc_id", "position").alias("place"))
+    texts = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("rest"),
+                        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    places = _with_lines(texts.select("doc_id", "text")).select("doc_id", F.posexplode(F.expr(
+        f"transform(slice(full, 1, greatest(size(full) - 1, 0)), (x, k) -> xxhash64({_chunk('k')}))")).alias("position", "chunk_hash"),
+    ).select("chunk_hash", F.struct("doc_id", "position").alias("place"))
     repeated = places.groupBy("chunk_hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
-    kept = chunks.join(
-        repeated.select("chunk_hash", "first"), "chunk_hash").where("struct(doc_id, position) <=> first").groupBy("chunk_hash").agg(
-        F.min("chunk_text").alias("kept_text"), F.min("first").alias("first"))
+    firsts = repeated.groupBy(F.col("first.doc_id").alias("id")).agg(F.collect_list(F.struct("chunk_hash", "first")).alias("firsts"))
+    kept = (
+        _with_lines(texts.select("doc_id", "text").join(firsts, F.col("doc_id").eqNullSafe(F.col("id"))))
+        .select(F.inline(F.expr(f"""
+            transform(filter(firsts, f -> xxhash64({_chunk('f.first.position')}) = f.chunk_hash), f -> struct(
+                f.chunk_hash as chunk_hash, f.first as first, array_join({_chunk('f.first.position')}, '\n') as kept_text))""")))
+        .groupBy("chunk_hash").agg(F.min("kept_text").alias("kept_text"), F.min("first").alias("first"))
+    )
+    # Where a line repeats at once, a chunk begins in its own first occurrence, of which no line may go.
+    inside = F.expr("int(place.doc_id <=> first.doc_id and place.position = first.position + 1)").alias("inside")
     repeats = (
         places.join(kept, "chunk_hash").where("not place <=> first")
-        .groupBy("place.doc_id").agg(F.collect_set(F.struct("place.position", "kept_text")).alias("repeats"))
-        .withColumnRenamed("doc_id", "id")
+        .groupBy(F.col("place.doc_id").alias("id")).agg(F.collect_set(F.struct("place.position", inside, "kept_text")).alias("repeats"))
     )
-    judged = cut.join(repeats, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
-        "rest", "chunks", F.expr("""
-            filter(chunks, (c, k) -> repeats is null or size(c) < 2
-                or not exists(repeats, r -> r.position = k and r.kept_text = array_join(c, '\n')))""").alias("left_over"))
+    judged = _with_lines(texts.join(repeats, F.col("doc_id").eqNullSafe(F.col("id")), "left")).select(
+        "rest", "text", "lines", "repeats", _once(F.expr(f"""
+            array_except(sequence(0, size(lines) - 1), flatten(transform(
+                filter(repeats, r -> array_join({_chunk('r.position')}, '\n') = r.kept_text),
+                r -> sequence(full[r.position] + r.inside, full[r.position + 1]))))""")).alias("left_over"))
     return judged.select(
-        "rest", F.array_join(F.flatten("left_over"), "\n").alias("text"),
-        F.coalesce(F.size(F.flatten("chunks")) - F.size(F.flatten("left_over")), F.lit(0)).alias("n_removed"))
+        "rest", F.expr("if(repeats is null, text, array_join(transform(left_over, i -> lines[i]), '\n'))").alias("text"),
+        F.coalesce(F.size("lines") - F.size("left_over"), F.lit(0)).alias("n_removed"))
 
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:

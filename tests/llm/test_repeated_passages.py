@@ -6,7 +6,6 @@ import re
 import pytest
 
 from newslens.llm import line_chunks
-from newslens.llm.line_chunks import with_chunks
 from newslens.llm.sentence_spans import remove_repeated_spans
 
 
@@ -30,17 +29,29 @@ def made_up_documents(seed, joiner):
 
 
 def test_chunks_equal_plain_removal(spark):
-    rows = made_up_documents(1, "\n") + [(70, "a\nb\nc\nd"), (71, "x\na\nb\nc\nd"), (72, None), (73, ""), (74, "\n\n\n"), (75, "\n\n\n")]
-    chunks = {r.doc_id: r.chunks for r in with_chunks(frame(spark, rows)).collect()}
-    assert all(chunks[i] is None if t is None else "\n".join(x for c in chunks[i] for x in c) == t for i, t in rows)
-    seen, want = set(), {}
+    rows = made_up_documents(1, "\n") + [(70, "a\nb\nc\nd"), (71, "x\na\nb\nc\nd"), (72, None), (73, ""), (74, "\n\n\n"), (75, "\n\n\n"),
+                                         (76, "p\n\nq\n"), (77, "p\n\nr\np\n\nq\nr"), (78, "z\nz\nz\nz")]
+    seen, want = {}, {}
     for i, text in rows:
-        kept = [c for c in chunks[i] or [] if len(c) < 2 or not "".join(c).strip() or tuple(c) not in seen]
-        seen |= {tuple(c) for c in chunks[i] or []}
-        want[i] = None if text is None else "\n".join(x for c in kept for x in c)
-    got = {r.doc_id: r for r in remove_repeated_chunks(frame(spark, rows).repartition(7)).collect()}
-    assert {i: r.text for i, r in got.items()} == want
-    assert sum(r.n_removed for r in got.values()) > 100
+        lines = (text or "").split("\n")
+        full, gone = [k for k, x in enumerate(lines) if x.strip()], set()
+        for a, b in zip(full, full[1:], strict=False):
+            doc, first, last = seen.setdefault(tuple(lines[a : b + 1]), (i, a, b))
+            gone |= set(range(a, b + 1)) - (set(range(first, last + 1)) if doc == i else set())
+        want[i] = (None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_chunks(frame(spark, rows).repartition(7)).collect()}
+    assert got == want and want[71][0] == "x" and want[78][0] == "z\nz"
+    assert sum(n for _, n in got.values()) > 200
+
+
+@pytest.mark.parametrize("size", [2, 3, 6])
+def test_passages_go_whole_between_other_lines(spark, size):
+    rows = []
+    for i in range(40):
+        passage = [f"line {k} of passage {i}" for k in range(size)]
+        rows += [(i, "\n".join([f"before {i}", *passage, f"after {i}"])), (100 + i, "\n".join([f"above {i}", *passage, f"below {i}"]))]
+    got = {r.doc_id: r.text for r in remove_repeated_chunks(frame(spark, rows)).collect()}
+    assert got == {i: t if i < 100 else f"above {i - 100}\nbelow {i - 100}" for i, t in rows}
 
 
 def plain_runs(text, min_sentences=2, min_words=15):
