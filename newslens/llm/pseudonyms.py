@@ -27,11 +27,18 @@ PATTERN = re.compile(r"""
     (?P<email>[^\W_][\w.+%-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
   | (?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
   | (?<![\d-])(?P<date>\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d-])
-  | (?<![\w.-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])
+  | (?<![\w.-])(?P<card>\d(?:[ -]?\d){12,})(?![\w-])
   | (?<![\w.])(?P<security>\d{3}-\d{2}-\d{4})(?![\w-])
   | (?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4})(?!\w)
 """, re.VERBOSE)
 
+#: What else can stand among groups of digits that a card number may be in.
+BESIDE_CARDS = re.compile(r"(?<![\d-])(?P<date>\d{4}-\d{2}-\d{2})(?![\d-])|(?<![\w.])(?P<security>\d{3}-\d{2}-\d{4})(?![\w-])")
+
+#: Lengths of card numbers in the order in which they are looked for. One in ten longer runs passes the check by
+#: chance, so the usual lengths come first: a card then gets the same pseudonym with and without digits beside it.
+CARD_LENGTHS = (16, 15, 19, 18, 17, 14, 13)
+
 
 def permute(value: int, size: int, key: bytes, inverse: bool = False) -> int:
     """A keyed permutation of the numbers below ``size``: Feistel rounds, repeated until the result is below it again."""
@@ -65,10 +72,38 @@ def _digits(text: str, key: bytes, inverse: bool) -> str:
     return str(permute(int(text), 10 ** len(text), key, inverse)).zfill(len(text))
 
 
-def _card(text: str, key: bytes, inverse: bool) -> str | None:
+def card_places(text: str) -> list[tuple[int, int]]:
+    """Where valid card numbers stand in ``text``, groups of digits with a space or hyphen between them.
+
+    A card is all of the text, or some neighbouring groups of which only the last may have fewer than four digits.
+    """
+    groups = [m.span() for m in re.finditer(r"\d+", text)]
+    runs = {(0, len(text))} if sum(b - a for a, b in groups) <= max(CARD_LENGTHS) else set()
+    for k, (start, _) in enumerate(groups):
+        size = 0
+        for a, b in groups[k:]:
+            size += b - a
+            if size > max(CARD_LENGTHS):
+                break
+            if size >= min(CARD_LENGTHS):
+                runs.add((start, b))
+            if b - a < 4:
+                break
+    found = []
+    for a, b in runs:
+        digits = re.sub(r"\D", "", text[a:b])
+        if check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1:
+            found.append((CARD_LENGTHS.index(len(digits)), a, b))
+    free, places = bytearray(b"\1" * len(text)), []
+    for _, a, b in sorted(found):
+        if all(free[a:b]):
+            free[a:b] = bytes(b - a)
+            places.append((a, b))
+    return sorted(places)
+
+
+def _card(text: str, key: bytes, inverse: bool) -> str:
     digits = re.sub(r"\D", "", text)
-    if check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
-        return None
     body = _digits(digits[:-1], key, inverse)
     return _refill(text, body + check_digit(body))
 
@@ -131,10 +166,20 @@ def pseudonymise(text: str, secret: bytes, inverse: bool = False) -> tuple[str,
 
     def replace(match: re.Match) -> str:
         nonlocal count
+        if match.lastgroup == "card":
+            return replace_cards(match.group())
         new = pseudonym(match.lastgroup, match.group(), secret, inverse)
         count += new is not None
         return match.group() if new is None else new
 
+    def replace_cards(digits: str) -> str:
+        nonlocal count
+        out, at = [], 0
+        for a, b in card_places(digits):
+            out += [BESIDE_CARDS.sub(replace, digits[at:a]), pseudonym("card", digits[a:b], secret, inverse)]
+            at, count = b, count + 1
+        return "".join(out) + BESIDE_CARDS.sub(replace, digits[at:])
+
     return PATTERN.sub(replace, text), count
 
 

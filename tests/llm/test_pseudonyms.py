@@ -41,6 +41,20 @@ def test_card_stays_valid():
     assert check_digit(digits[:-1]) == digits[-1]
 
 
+@pytest.mark.parametrize("card", ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005"])
+@pytest.mark.parametrize("around", ["{} 12/27", "{} 123", "{}-123", "{} 12/27 123", "{} 1227", "12 {}", "No 12345 {}", "7 {} 12 345", "{0} {0}", "1 {0} 123 {0} 9"])
+def test_card_among_other_digits(card, around):
+    text, n = pseudonymise(around.format(card), KEY)
+    assert text == around.format(pseudonymise(card, KEY)[0]) and n == around.count("{")
+    assert pseudonymise(text, KEY, inverse=True)[0] == around.format(card)
+
+
+def test_other_values_beside_a_card():
+    values = ["078-05-1120", "4111 1111 1111 1111", "2024-02-29"]
+    assert pseudonymise(" ".join(values), KEY) == (" ".join(pseudonymise(v, KEY)[0] for v in values), 3)
+    assert pseudonymise("078-05-1120 1234 5678", KEY)[1] == 1
+
+
 @pytest.mark.parametrize("text", ["4111111111111112", "300.1.2.3", "2023-02-29", "version 1.2.3", "Call 555 now", "a@b", "1.2.3.4.5", "0000000000000000"])
 def test_invalid_values_stay(text):
     assert pseudonymise(text, KEY) == (text, 0)
