@@ -1,8 +1,9 @@
 """Removal of passages that repeat across documents, by sliding runs of sentences.
 
-From each sentence on, the shortest run of several sentences with enough words
-is hashed. Runs that occur more than once are joined globally, and the sentences
-that any but the first occurrence covers are taken out.
+For each sentence, the shortest runs of several sentences with enough words that
+begin and that end with it are hashed. Together they cover every sentence of a
+longer run without leaving it. Runs that occur more than once are joined globally,
+and the sentences that any but the first occurrence covers are taken out.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ _ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
 def sentence_runs(data: np.ndarray, offsets: np.ndarray, min_sentences: int, min_words: int):
-    """Of a slice: start of each sentence, run hash, sentences in the run (0: no run), and where each row's sentences begin.
+    """Of a slice: start of each sentence, where each row's sentences begin, and hash, first sentence and end of each run.
 
+    Runs are in the order of their first sentences.
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line
     break. Only words and their order count for the hash, not the white space.
     """
@@ -37,18 +39,24 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray, min_sentences: int, min
     opens[at[:-1][at[:-1] < len(start)]] = True
     first = np.flatnonzero(opens)
     rows = np.searchsorted(first, at)
-    last_word = np.repeat(at[1:], np.diff(rows))
     nth = np.r_[first, len(start)]
-    ahead = np.arange(len(first))
-    stop = np.maximum(np.searchsorted(nth, first + min_words), ahead + min_sentences)
-    fits = (stop <= len(first)) & (nth[np.minimum(stop, len(first))] <= last_word)
+    sentence = np.arange(len(first))
+    row_begins, row_ends = (np.repeat(edge, np.diff(rows)) for edge in (rows[:-1], rows[1:]))
+    stop = np.maximum(np.searchsorted(nth, first + min_words), sentence + min_sentences)
+    begin = np.minimum(np.searchsorted(nth, nth[1:] - min_words, side="right") - 1, sentence + 1 - min_sentences)
+    onwards, back = stop <= row_ends, begin >= row_begins
+    # A run that is the shortest both from its first and to its last sentence counts once.
+    back[back] = stop[begin[back]] != sentence[back] + 1
+    begin, stop = np.r_[sentence[onwards], begin[back]], np.r_[stop[onwards], sentence[back] + 1]
+    order = np.argsort(begin, kind="stable")
+    begin, stop = begin[order], stop[order]
     powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(words), np.uint64(0x9E3779B97F4A7C15))])
     inverse = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
     backwards = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(words), inverse)])
     sums = np.r_[np.uint64(0), np.cumsum(words * powers[:-1], dtype=np.uint64)]
-    until = nth[np.minimum(stop, len(first))]
-    runs = mix((sums[until] - sums[first]) * backwards[first] + (until - first).astype(np.uint64))
-    return start[first], runs.view(np.int64), np.where(fits, stop - ahead, 0), rows
+    since, until = nth[begin], nth[stop]
+    runs = mix((sums[until] - sums[since]) * backwards[since] + (until - since).astype(np.uint64))
+    return start[first], rows, runs.view(np.int64), begin, stop
 
 
 def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -64,12 +72,10 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, m
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
-                _, runs, length, rows = sentence_runs(data, offsets, min_sentences, min_words)
-                row = np.repeat(np.arange(len(offsets) - 1), np.diff(rows))
-                there = length > 0
+                _, rows, runs, begin, _ = sentence_runs(data, offsets, min_sentences, min_words)
+                row = np.searchsorted(rows, begin, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + row[there])), pa.array((np.arange(len(runs)) - rows[row])[there]),
-                     pa.array(runs[there])], names=["doc_id", "sentence", "run"])
+                    [batch.column(0).take(pa.array(first + row)), pa.array(begin - rows[row]), pa.array(runs)], names=["doc_id", "sentence", "run"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,16 +84,17 @@ def remove_repeated_spans(docs: DataFrame, min_sentences: int = MIN_SENTENCES, m
             for first, data, offsets in text_slices(batch.column(1)):
                 if not any(found[first : first + len(offsets) - 1]):
                     continue
-                start, runs, length, rows = sentence_runs(data, offsets, min_sentences, min_words)
+                start, rows, runs, begin, stop = sentence_runs(data, offsets, min_sentences, min_words)
                 for k in range(len(offsets) - 1):
                     if found[first + k]:
                         a, b = rows[k], rows[k + 1]
                         gone = np.zeros(b - a + 1, dtype=np.int64)
-                        for r in found[first + k]:
-                            at = r["sentence"]
-                            if at < b - a and length[a + at] and runs[a + at] == r["run"]:
+                        mine = slice(*np.searchsorted(begin, [a, b]))
+                        repeats = {(r["sentence"], r["run"]) for r in found[first + k]}
+                        for at, end, run in zip((begin[mine] - a).tolist(), (stop[mine] - a).tolist(), runs[mine].tolist(), strict=True):
+                            if (at, run) in repeats:
                                 gone[at] += 1
-                                gone[at + length[a + at]] -= 1
+                                gone[end] -= 1
                         gone = gone[:-1].cumsum() > 0
                         edges = np.r_[start[a:b], offsets[k + 1]]
                         whole = data[offsets[k] : edges[0]].tobytes() + b"".join(

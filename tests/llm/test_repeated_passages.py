@@ -56,13 +56,12 @@ def test_passages_go_whole_between_other_lines(spark, size):
 
 def plain_runs(text, min_sentences=2, min_words=15):
     sentences = [s for line in text.split("\n") for s in re.findall(r"\S.*?[.!?](?=\s|$)|\S.*$", line)]
-    out = {}
+    out = []
     for i in range(len(sentences)):
         for j in range(i + min_sentences, len(sentences) + 1):
             words = " ".join(sentences[i:j]).split()
             if len(words) >= min_words:
-                out[i] = (j, tuple(words))
-                break
+                out.append((i, j, tuple(words)))
     return sentences, out
 
 
@@ -73,7 +72,7 @@ def test_sentence_runs_equal_plain_removal(spark, joiner):
     for i, text in rows:
         sentences, runs = plain_runs(text)
         gone = set()
-        for at, (stop, words) in runs.items():
+        for at, stop, words in runs:
             if seen.setdefault(words, (i, at)) != (i, at):
                 gone |= set(range(at, stop))
         want[i] = ([s for k, s in enumerate(sentences) if k not in gone], len(gone))
@@ -81,6 +80,12 @@ def test_sentence_runs_equal_plain_removal(spark, joiner):
     assert got == want and sum(n for _, n in got.values()) > 150
 
 
+def test_short_last_sentences_go_too(spark):
+    passage = " ".join(" ".join(f"w{n}x{k}" for k in range(n)) + "." for n in (12, 5, 6))
+    first, second = remove_repeated_spans(frame(spark, [(1, f"Before it. {passage} After it."), (2, f"Above it. {passage} Below it.")])).orderBy("doc_id").collect()
+    assert (first.n_removed, second.n_removed, second.text) == (0, 3, "Above it. Below it.")
+
+
 def test_odd_rows(spark):
     long = "One two three four five six seven. Eight nine ten eleven twelve thirteen fourteen fifteen sixteen."
     lines = "one\ntwo\nthree\nfour\nfive"
