@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +61,37 @@ def unframe(data: bytes, at: int) -> tuple[bytes, int]:
     return payload, end + 4
 
 
-def word_encoder(tokenizer_json: str) -> tuple[Callable[[list[bytes]], list[list[int]]], bool, int]:
-    """A function from words to ids, whether texts may be encoded word by word, and the vocabulary's size.
+def rows_with(marks: list[bytes], data: bytes, offsets: np.ndarray) -> list[int]:
+    """The rows of a slice whose text holds one of ``marks``."""
+    rows = set()
+    for mark in marks:
+        at = data.find(mark)
+        while at >= 0:
+            row = int(np.searchsorted(offsets, at, side="right")) - 1
+            inside = at + len(mark) <= offsets[row + 1]
+            if inside:
+                rows.add(row)
+            at = data.find(mark, int(offsets[row + 1]) if inside else at + 1)
+    return sorted(rows)
+
+
+@dataclass
+class Encoder:
+    """``words`` gives the ids of words, ``text`` those of a whole text.
+
+    ``apart`` says whether texts may be encoded word by word; those that hold
+    one of the tokenizer's ``added`` tokens may not. ``size`` is the vocabulary's.
+    """
+
+    words: Callable[[list[bytes]], list[list[int]]]
+    text: Callable[[str], list[int]]
+    apart: bool
+    added: list[bytes]
+    size: int
+
+
+def load_encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of a tokenizer file's content.
 
     Words of Latin letters with punctuation after them go straight to the
     model, if trial words show that the tokenizer parts and folds them so.
@@ -69,7 +99,7 @@ def word_encoder(tokenizer_json: str) -> tuple[Callable[[list[bytes]], list[list
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    added = tokenizer.get_added_tokens_decoder().values()
     model, letters = tokenizer.model, {}
     simple = re.compile(r"([A-Za-zß-öø-ÿÀ-ÖØ-Þ]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -91,16 +121,17 @@ def word_encoder(tokenizer_json: str) -> tuple[Callable[[list[bytes]], list[list
     trials = ["Word", "straße,", "Élan.", "x", "ÜBER!?)", "naïve...", "the", "a_b", "Z;"]
     quick = all(direct(t) == whole(t) for t in trials)
     letters.clear()
-    one = direct if quick else whole
-    apart = whole("One two,\n three  ") == whole("One") + whole("two,") + whole("three")
-    return (lambda words: [one(w.decode()) for w in words]), apart, tokenizer.get_vocab_size()
+    # Tokens that are sought in the normalised text can't be found in its bytes.
+    apart = whole("One two,\n three  ") == whole("One") + whole("two,") + whole("three") and not any(t.normalized for t in added)
+    one = direct if quick and apart else whole
+    return Encoder(lambda words: [one(w.decode()) for w in words], whole, apart, [t.content.encode() for t in added], tokenizer.get_vocab_size())
 
 
 def _files(url: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(url if "://" in url or url.startswith("file:") else f"file://{os.path.abspath(url)}")
 
 
-_ENCODERS: dict[int, tuple] = {}
+_ENCODERS: dict[int, tuple[WordCodes, Encoder]] = {}
 
 
 def _write(shared, folder: str, end_id: int):
@@ -109,10 +140,10 @@ def _write(shared, folder: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = shared.value
         if hash(text) not in _ENCODERS:
-            encode, apart, size = word_encoder(text)
-            _ENCODERS[hash(text)] = (WordCodes(encode), encode, apart, size)
-        codes, encode, apart, size = _ENCODERS[hash(text)]
-        kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+            encoder = load_encoder(text)
+            _ENCODERS[hash(text)] = (WordCodes(encoder.words), encoder)
+        codes, encoder = _ENCODERS[hash(text)]
+        kind = np.dtype("<u2" if encoder.size <= 1 << 16 else "<u4")
         files, path = _files(folder)
         name = f"tokens-{os.urandom(8).hex()}"
         at = total = rows = 0
@@ -121,13 +152,16 @@ def _write(shared, folder: str, end_id: int):
             for row, data, offsets in text_slices(batch.column(1)):
                 if out is None:
                     out, index = files.open_output_stream(f"{path}/{name}.records"), files.open_output_stream(f"{path}/{name}.index")
-                if apart:
+                if encoder.apart:
                     start, end, words = word_spans(data, offsets)
                     ids, per_word = codes.ids_of(data, start, end, span_hashes(data, start, end, fold_case=False))
                     ends = np.r_[0, np.cumsum(per_word)][words]
                     parts = [ids[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                    for k in rows_with(encoder.added, data.tobytes(), offsets):
+                        parts[k] = np.array(encoder.text(data[offsets[k] : offsets[k + 1]].tobytes().decode()), dtype=np.int64)
                 else:
-                    parts = [np.array(x, dtype=np.int64) for x in encode([data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])]
+                    texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                    parts = [np.array(x, dtype=np.int64) for x in encoder.words(texts)]
                 records, places = [], []
                 for doc_id, ids in zip(batch.column(0).slice(row, len(parts)).fill_null(NO_ID).to_pylist(), parts, strict=True):
                     records.append(frame(np.append(ids, end_id).astype(kind).tobytes()))

@@ -10,7 +10,8 @@ from newslens.llm import piece_lattice, token_records
 from tests.conftest import data_dir
 
 ODD = [None, "", " ", "   two  spaces\n\n and\ttabs \n", "a", "\n", "É́ ﬁ ½ Ａ　x y…! it's l'été 12,345.67 ###", "\x00 \x1c \x7f", "漢字かな交じり文 😀",
-       "x" * 3000, "ab " * 40_000, "<|endoftext|> </s> <0x41>", "▁a ▁", "AntiDISestablishmentarianism's"]
+       "x" * 3000, "ab " * 40_000, "<|endoftext|> </s> <0x41>", "one <|endoftext|> two", "One<|endoftext|>two,<|startoftext|>  <|ENDOFTEXT|>",
+       "▁a ▁", "AntiDISestablishmentarianism's"]
 
 
 def frame(spark, texts):
@@ -51,7 +52,6 @@ def test_records_equal_library(spark, texts, tmp_path, name):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     rows, docs = frame(spark, texts)
     manifest = token_records.write_records(docs.repartition(6), file, str(tmp_path / "records"))
     got = sorted(token_records.read_records(manifest, str(tmp_path / "records")).collect(), key=lambda r: r.start)
