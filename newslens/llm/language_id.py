@@ -47,10 +47,15 @@ class ContextTrees:
     bits: np.ndarray
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Bits that each text of a slice takes, by language."""
+        """Bits that each text of a slice takes, by language; each text begins as if after spaces."""
         s = np.zeros(len(data) + 3, dtype=np.int64)
         s[3:] = self.symbol[data]
         node = self.third[self.second[s[:-3], s[1:-2]], s[2:-1]]
+        space = self.symbol[32]
+        for k in range(3):
+            at = offsets[:-1][np.diff(offsets) > k] + k
+            a, b, c = (s[at + j] if j >= 3 - k else space for j in range(3))
+            node[at] = self.third[self.second[a, b], c]
         cost = np.zeros((len(data) + 1, len(self.languages)))
         np.cumsum(self.bits[node, s[3:]], axis=0, dtype=np.float64, out=cost[1:])
         return cost[offsets[1:]] - cost[offsets[:-1]]

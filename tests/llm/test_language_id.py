@@ -41,6 +41,15 @@ def test_code_length_equals_plain_coder(spark, monkeypatch):
     assert abs(got[0, 0] - want) < 1e-3
 
 
+def test_code_length_depends_on_the_text_alone(spark):
+    trees = train(spark.createDataFrame([(1, "the cat sat on the mat and the rat sat too " * 9, "xx")], "doc_id long, text string, lang string"))
+    texts = [b"the", b"", b"t", b"at the mat", b"he", b"cat"]
+    together = trees.code_lengths(np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0, *map(len, texts)]))
+    alone = [trees.code_lengths(np.frombuffer(t, dtype=np.uint8), np.array([0, len(t)]))[0] for t in texts]
+    after_spaces = [trees.code_lengths(np.frombuffer(b"   " + t, dtype=np.uint8), np.array([0, 3 + len(t)]))[0] for t in texts]
+    assert np.allclose(together, alone) and np.allclose(after_spaces - after_spaces[1], alone, atol=1e-4)
+
+
 def test_odd_rows(spark):
     rows = [(1, "the old man and the sea", "en"), (2, "der alte mann und das meer", "de"), (3, None, "en"), (4, "x", None), (None, "the man", "en")]
     trees = train(spark.createDataFrame(rows * 3, "doc_id long, text string, lang string"))
