@@ -192,11 +192,15 @@ def cut_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def frequent_words(texts: DataFrame, most: int) -> DataFrame:
-    """The words of ``texts`` (text) that occur most often, at most ``most`` of them; all words of one count are in or out."""
+    """The words of ``texts`` (text) that occur most often, at most ``most`` of them.
+
+    All words of one count are in or out; counts from 8192 on are told apart by powers of two, so that few groups reach the driver.
+    """
     counts = staged(
         texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 2"), "word-counts")
-    by_count = sorted(counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("words")).collect(), reverse=True)
-    least, total = 10_001, 0
+    group = F.expr("if(n < 8192, n, shiftleft(1L, length(bin(n)) - 1))").alias("n")
+    by_count = sorted(counts.groupBy(group).agg(F.count("*").alias("words")).collect(), reverse=True)
+    least, total = (1 << 63) - 1, 0
     for row in by_count:
         total += row.words
         if total > most:

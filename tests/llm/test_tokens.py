@@ -39,6 +39,12 @@ def test_pieces_equal_library(spark, texts, lattice_words):
     assert piece_lattice.encode_documents(docs.where("false"), file).collect() == []
 
 
+@pytest.mark.parametrize(("most", "want"), [(0, set()), (1, {"▁cc"}), (2, {"▁cc", "▁bb"}), (3, {"▁cc", "▁bb", "▁aa"})])
+def test_bound_holds_for_very_frequent_words(spark, most, want):
+    texts = spark.createDataFrame([(" aa" * 9_000 + " bb" * 20_000 + " cc" * 40_000,)], "text string")
+    assert {r.word for r in piece_lattice.frequent_words(texts, most).collect()} == want
+
+
 def test_many_words_fold_like_one():
     pieces = piece_lattice.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     words = ["", "a", "▁the", "▁▁▁▁x", "aaaaaaaaa", "\n", "漢字abc", "▁antidisestablishmentarianism's", "x" * 62, "x" * 63, "▁the", "\U0010ffff"]
