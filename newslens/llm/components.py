@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.session import fresh_work_dir
@@ -55,3 +55,9 @@ def spread_pairs(df: DataFrame, n_blocks: str, member: str) -> DataFrame:
         .withColumn("right_block", F.greatest("block", "_other"))
         .drop("_other")
     )
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself and no longer reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
