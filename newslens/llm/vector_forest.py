@@ -1,8 +1,9 @@
 """Near-duplicate vectors, found with a forest of random-projection trees.
 
-Each tree cuts the space again and again by a random direction at the median.
+Each tree cuts the space again and again at a median along a random direction.
 A vector near a cut goes down both sides (spill), so that close vectors rarely
-part. Vectors are compared only within a leaf, by exact cosine.
+part. Vectors are compared only within a leaf, by exact cosine. Trees are added
+until made-up pairs at the threshold, the hardest to keep together, meet in at least one.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +19,20 @@ from pyspark.sql import functions as F
 from newslens.llm.components import connected_components, spread_pairs, staged
 from newslens.llm.ngram_join import spanning_links
 
-TREES = 6
-SPILL = 0.06
-LEAF_VECTORS = 2048
+#: Share of the made-up pairs that may fail to meet.
+MISSED = 0.003
+SPILL = 0.01
+LEAF_VECTORS = 128
 #: The cuts are learned from about this many distinct vectors; all vectors are indexed.
 SAMPLE_VECTORS = 20_000
+#: A cut is learned from this many vectors of the sample at least.
+CUT_VECTORS = 64
 BLOCK_VECTORS = 1024
 
 
 @dataclass
 class Tree:
-    """Cuts in heap order: node k has the children 2k + 1 and 2k + 2."""
+    """One direction for each level, and the cuts in heap order: node k has the children 2k + 1 and 2k + 2."""
 
     directions: np.ndarray
     medians: np.ndarray
@@ -37,33 +40,57 @@ class Tree:
     def leaves(self, unit: np.ndarray, spill: float) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf) pairs; a row within ``spill`` of a cut goes to both sides."""
         row, node = np.arange(len(unit)), np.zeros(len(unit), dtype=np.int64)
-        for _ in range(int(np.log2(len(self.medians) + 1))):
-            side = np.einsum("ij,ij->i", unit[row], self.directions[node]) - self.medians[node]
+        for at in self.directions @ unit.T:
+            side = at[row] - self.medians[node]
             left, right = side < spill, side > -spill
             row, node = np.r_[row[left], row[right]], np.r_[2 * node[left] + 1, 2 * node[right] + 2]
         return row, node
 
 
 def grow_tree(sample: np.ndarray, depth: int, seed: int) -> Tree:
-    """A tree of ``depth`` levels of cuts at the medians of ``sample`` (unit vectors)."""
+    """A tree of ``depth`` levels of cuts at the medians of ``sample`` (unit vectors).
+
+    Where too few of the sample are left, a cut is learned from those of the nearest node above that has enough.
+    """
     rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(2**depth - 1, sample.shape[1]))
+    directions = rng.normal(size=(depth, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    medians = np.zeros(len(directions))
-    inside = {0: sample}
-    for k in range(len(directions)):
-        rows = inside.pop(k)
-        at = rows @ directions[k]
-        medians[k] = np.median(at) if len(at) else 0.0
-        inside[2 * k + 1], inside[2 * k + 2] = rows[at < medians[k]], rows[at >= medians[k]]
+    medians = np.zeros(2**depth - 1)
+    inside = {0: np.arange(len(sample))}
+    for level, at in enumerate(directions @ sample.T):
+        for k in range(2**level - 1, 2 ** (level + 1) - 1):
+            rows = inside.pop(k)
+            medians[k] = np.median(at[rows]) if len(rows) else 0.0
+            for child, part in ((2 * k + 1, rows[at[rows] < medians[k]]), (2 * k + 2, rows[at[rows] >= medians[k]])):
+                inside[child] = part if len(part) >= CUT_VECTORS else rows
     return Tree(directions, medians)
 
 
+def grow_forest(sample: np.ndarray, depth: int, threshold: float, spill: float, missed: float) -> list[Tree]:
+    """Trees enough that of pairs with a cosine of ``threshold``, made from ``sample``, at most a share of ``missed`` never meets."""
+    one = sample[:4000]
+    aside = np.random.default_rng(0).normal(size=one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    other = threshold * one + np.sqrt(max(0.0, 1 - threshold**2)) * aside
+    trees: list[Tree] = []
+    apart = np.ones(len(one), dtype=bool)
+    while not trees or apart.sum() > missed * len(one):
+        trees.append(grow_tree(sample, depth, len(trees) + 1))
+        places = [row << 32 | leaf for x in (one, other) for row, leaf in [trees[-1].leaves(x, spill)]]
+        apart[np.intersect1d(*places) >> 32] = False
+    return trees
+
+
 def unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
     """Vectors as unit rows of ``width`` columns; shorter ones end in zeros."""
-    out = np.zeros((len(vectors), width))
-    for k, v in enumerate(vectors.to_numpy(zero_copy_only=False)):
-        out[k, : min(len(v), width)] = v[:width]
+    size = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    if (size == width).all():
+        out = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(size), width)
+    else:
+        out = np.zeros((len(vectors), width))
+        for k, v in enumerate(vectors.to_numpy(zero_copy_only=False)):
+            out[k, : min(len(v), width)] = v[:width]
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-300)
 
 
@@ -91,18 +118,18 @@ def _met_before(left: np.ndarray, right: np.ndarray, leaf: int) -> np.ndarray:
 
 
 def _compare(threshold: float):
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, _, leaf, i, j = key
-        ids, block, weight = rows["id"].to_numpy(), rows["block"].to_numpy(), rows["n_copies"].to_numpy()
-        unit = np.array(rows["vector"].tolist(), dtype=np.float64)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        lists = np.full((len(rows), max(map(len, rows["leaves"]))), -1, dtype=np.int64)
-        for k, leaves in enumerate(rows["leaves"]):
-            lists[k, : len(leaves)] = leaves
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        _, width, leaf, i, j = (k.as_py() for k in key)
+        ids, block, weight = (rows[c].to_numpy() for c in ("id", "block", "n_copies"))
+        unit = unit_rows(rows["vector"].combine_chunks(), width)
+        leaves = rows["leaves"].combine_chunks()
+        size = leaves.value_lengths().to_numpy(zero_copy_only=False)
+        lists = np.full((len(ids), size.max()), -1, dtype=np.int64)
+        lists[np.arange(size.max()) < size[:, None]] = leaves.flatten().to_numpy()
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
         linked = unit[left] @ unit[right].T >= threshold
         linked &= ids[left][:, None] != ids[right][None, :]
-        count = np.zeros(len(rows), dtype=np.int64)
+        count = np.zeros(len(ids), dtype=np.int64)
         a, b = np.nonzero(linked)
         for at in range(0, len(a), 1 << 18):
             x, y = left[a[at : at + (1 << 18)]], right[b[at : at + (1 << 18)]]
@@ -113,14 +140,14 @@ def _compare(threshold: float):
         one, other = spanning_links(linked, ids[left], ids[right])
         joined = one != other
         there = np.flatnonzero(count)
-        return pd.DataFrame({
+        return pa.table({
             "a": np.r_[ids[there], one[joined]], "b": np.r_[ids[there], other[joined]],
             "n": np.r_[count[there], np.zeros(int(joined.sum()), dtype=np.int64)]})
 
     return run
 
 
-def similar_vectors(vectors: DataFrame, threshold: float = 0.93, n_trees: int = TREES, spill: float = SPILL,
+def similar_vectors(vectors: DataFrame, threshold: float = 0.93, missed: float = MISSED, spill: float = SPILL,
                     leaf_vectors: int = LEAF_VECTORS, sample_vectors: int = SAMPLE_VECTORS) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of ``vectors`` (vec_id, embedding, label).
 
@@ -141,13 +168,13 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93, n_trees: int =
     good = rows.where(usable)
     distinct = staged(
         good.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("n_copies")), "vectors")
-    n = distinct.count()
+    by_label = distinct.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
+    n, largest = by_label[0] or 0, by_label[1] or 0
     share = min(1.0, sample_vectors / max(n, 1))
     sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("vector").toArrow()["vector"].combine_chunks()
-    width = max((len(v) for v in sample.to_numpy(zero_copy_only=False)), default=1)
-    unit = unit_rows(sample, width)
-    depth = max(0, int(np.ceil(np.log2(max(n, 1) / leaf_vectors))))
-    trees = [grow_tree(unit, depth, seed) for seed in range(n_trees)]
+    width = max(sample.value_lengths().to_pylist(), default=1)
+    depth = max(1, int(np.ceil(np.log2(max(largest, 1) / leaf_vectors))))
+    trees = grow_forest(unit_rows(sample, width), depth, threshold, spill, missed)
 
     indexed = distinct.mapInArrow(
         _indexed(trees, spill), "label string, vector array<double>, id long, n_copies long, leaves array<long>")
@@ -155,7 +182,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93, n_trees: int =
     sizes = placed.groupBy("label", "width", "leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_blocks"))
     found = staged(
         spread_pairs(placed.join(sizes, ["label", "width", "leaf"]), "n_blocks", "id")
-        .groupBy("label", "width", "leaf", "left_block", "right_block").applyInPandas(_compare(threshold), "a long, b long, n long"),
+        .groupBy("label", "width", "leaf", "left_block", "right_block").applyInArrow(_compare(threshold), "a long, b long, n long"),
         "vector-links")
 
     links = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))

@@ -37,7 +37,7 @@ def test_recall_and_precision_on_clusters(spark, leaf_vectors, monkeypatch):
              (904, vectors[0], None), (905, [], 0), (906, [1.0, 2.0], 0), (907, [2.0, 4.0], 0)]
     want = brute_force([r for r in rows if r[0] < 906]) | {906: (1, 906), 907: (1, 906)}
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").selectExpr("*", "1 as id", "2 as n")
-    got = {r[0]: (r[1], r[2], r[3]) for r in similar_vectors(df, leaf_vectors=leaf_vectors).collect()}
+    got = {r[0]: (r[1], r[2], r[3]) for r in similar_vectors(df, missed=0 if leaf_vectors == 4096 else 0.003, leaf_vectors=leaf_vectors).collect()}
     assert set(got) == set(want) and all(k == (i == c) for i, (_, c, k) in got.items())
     assert all(got[i][0] <= want[i][0] for i in want)
     assert sum(n for n, _, _ in got.values()) >= 0.97 * sum(n for n, _ in want.values())
@@ -45,6 +45,21 @@ def test_recall_and_precision_on_clusters(spark, leaf_vectors, monkeypatch):
         assert {i: x[:2] for i, x in got.items()} == want
 
 
+def test_recall_in_deep_trees(spark):
+    rng = np.random.default_rng(4)
+    unit = rng.normal(size=(12_000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.normal(size=(2000, 64))
+    aside -= (aside * unit[:2000]).sum(axis=1, keepdims=True) * unit[:2000]
+    near = 0.935 * unit[:2000] + np.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.r_[unit, near])]
+    want = brute_force(rows)
+    got = {r[0]: (r[1], r[2]) for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert sum(n for n, _ in want.values()) >= 4000
+    assert all(got[i][0] <= want[i][0] for i in want)
+    assert sum(n for n, _ in got.values()) >= 0.99 * sum(n for n, _ in want.values())
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
 
