@@ -173,7 +173,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93, missed: float =
     share = min(1.0, sample_vectors / max(n, 1))
     sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("vector").toArrow()["vector"].combine_chunks()
     width = max(sample.value_lengths().to_pylist(), default=1)
-    depth = max(1, int(np.ceil(np.log2(max(largest, 1) / leaf_vectors))))
+    depth = max(0, int(np.ceil(np.log2(max(largest, 1) / leaf_vectors))))
     trees = grow_forest(unit_rows(sample, width), depth, threshold, spill, missed)
 
     indexed = distinct.mapInArrow(
