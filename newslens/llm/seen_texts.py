@@ -91,7 +91,8 @@ def exact_copies(spark: SparkSession, documents: str, memory: str | None = None,
     all others. With the same ``memory`` (a shared folder), later runs read only new files into the state.
     """
     docs = spark.read.parquet(documents)
-    seen = remember_texts(spark, documents, docs.schema, memory or fresh_work_dir(spark, "seen-texts"), digest)
+    # Stored, so that the join below is a plain one, in which Spark splits the rows of a much-copied text.
+    seen = staged(remember_texts(spark, documents, docs.schema, memory or fresh_work_dir(spark, "seen-texts"), digest), "seen-digests")
     rows = _keyed(docs, digest)
     clashes = staged(
         rows.groupBy("digest", "text").agg(F.count("*").alias("n")).groupBy("digest").agg(F.count("*").alias("n_texts"))
