@@ -3,8 +3,8 @@
 Steps: the arrival check for the day (the refresh stops if nothing
 landed), the bronze streams, the article table (one row per id), the
 enrichment of every article not yet in the log, the topic and entity rows,
-the four marts and the data-check report. Every table is written once and
-later steps read the written table, so no step recomputes an earlier one.
+the four marts and the data-check report. Every table is written once, under its
+own name in the catalog, and later steps read the written table, so no step recomputes an earlier one.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from newslens.plans.monitoring import check_batch_arrived
 from newslens.session import fresh_work_dir
 from newslens.sources import batches
 from newslens.sources.tables import NewsTables
-from newslens.sources.warehouse import replace_table
+from newslens.sources.warehouse import materialize
 from newslens.streaming.bronze import stream_content_bronze, stream_feed_bronze
 from newslens.streaming.enrich import enrich_stream
 
@@ -30,11 +30,6 @@ class BatchNotArrived(RuntimeError):
     """The day's content batch has not landed; the refresh does not run."""
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    """Publish a new version of the table at ``path``; later steps read that version."""
-    return replace_table(df, path)
-
-
 def refresh_marts(spark: SparkSession, landing_root: str, warehouse_root: str, day, enricher: Enricher,
                   run_ts, taxonomy_table: DataFrame, stored_enrichment: DataFrame | None = None) -> DataFrame:
     """Run the whole refresh for ``day`` and return the data-check report (also written)."""
@@ -45,19 +40,19 @@ def refresh_marts(spark: SparkSession, landing_root: str, warehouse_root: str, d
     w = warehouse_root.rstrip("/")
     feed = stream_feed_bronze(spark, landing_root, f"{w}/bronze/feed", f"{w}/_checkpoints/feed")
     content = stream_content_bronze(spark, landing_root, f"{w}/bronze/content", f"{w}/_checkpoints/content")
-    articles = _write(build_articles_unique(feed, content), f"{w}/silver/articles")
+    articles = materialize(build_articles_unique(feed, content), "silver", "articles", w)
 
     log = EnrichmentLog(spark, f"{w}/silver/nlp_articles", base=stored_enrichment).ensure()
     log.append_new(enricher.enrich(unenriched_candidates(articles, log.read()), run_ts))
     nlp = log.read()
 
-    topic_rows = _write(article_topics(articles, nlp), f"{w}/intermediate/int_articles_topics")
-    entity_rows = _write(article_entities(articles, nlp), f"{w}/intermediate/int_articles_entities")
+    topic_rows = materialize(article_topics(articles, nlp), "intermediate", "int_articles_topics", w)
+    entity_rows = materialize(article_entities(articles, nlp), "intermediate", "int_articles_entities", w)
     gold = {
-        "daily_summary": _write(marts.daily_summary(articles, topic_rows, entity_rows), f"{w}/gold/daily_summary"),
-        "topic_trends": _write(marts.topic_trends(topic_rows), f"{w}/gold/topic_trends"),
-        "entity_trends": _write(marts.entity_trends(entity_rows), f"{w}/gold/entity_trends"),
-        "source_profiles": _write(marts.source_profiles(articles, nlp), f"{w}/gold/source_profiles"),
+        "daily_summary": materialize(marts.daily_summary(articles, topic_rows, entity_rows), "gold", "daily_summary", w, marts.DAY),
+        "topic_trends": materialize(marts.topic_trends(topic_rows), "gold", "topic_trends", w, marts.DAY),
+        "entity_trends": materialize(marts.entity_trends(entity_rows), "gold", "entity_trends", w, marts.DAY),
+        "source_profiles": materialize(marts.source_profiles(articles, nlp), "gold", "source_profiles", w, marts.DAY),
     }
 
     inputs = NewsTables(spark, w)
@@ -65,7 +60,7 @@ def refresh_marts(spark: SparkSession, landing_root: str, warehouse_root: str, d
     built = BuiltTables(inputs, articles=articles, feed=feed, content=content, nlp=nlp,
                         topic_rows=topic_rows, entity_rows=entity_rows, gold=gold)
     report = data_check_report(built)
-    return _write(report, f"{w}/checks/report")
+    return materialize(report, "checks", "report", w)
 
 
 def run_refresh_marts(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ latest feed run and ranges cover the 30 days before it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def stored_mart(spark: SparkSession, warehouse_root: str, name: str) -> DataFram
     path = latest_version(spark, f"{warehouse_root.rstrip('/')}/gold/{name}")
     if path is None:
         raise FileNotFoundError(f"no refresh has written {name} below {warehouse_root}")
-    return spark.read.parquet(path)
+    rows = spark.read.parquet(path)
+    return rows.select(DAY, *(c for c in rows.columns if c != DAY))
 
 
 # -- dashboard filters over the marts ---------------------------------------
@@ -57,6 +59,19 @@ def summary_for_day(summary: DataFrame, day) -> DataFrame:
     return summary.where(F.col(DAY) == _p(day)).orderBy(DAY)
 
 
+def dashboard_rows(summary: DataFrame, topics: DataFrame, entities: DataFrame, sources: DataFrame, start, end) -> DataFrame:
+    """(mart, published_date, item, item_label, amount, dominant_sentiment) for the rows of all four marts from start to end."""
+    none = F.lit(None).cast("string")
+    parts = (("daily_summary", summary, none, none, "total_articles", none),
+             ("topic_trends", topics, F.col("topic"), none, "article_count", F.col("dominant_sentiment")),
+             ("entity_trends", entities, F.col("entity_text"), F.col("entity_label"), "mention_count", F.col("dominant_sentiment")),
+             ("source_profiles", sources, F.col("source"), none, "article_count", F.col("dominant_sentiment")))
+    rows = [mart.where(_in_range(DAY, start, end)).select(
+        F.lit(name).alias("mart"), DAY, item.alias("item"), label.alias("item_label"), F.col(amount).alias("amount"),
+        sentiment.alias("dominant_sentiment")) for name, mart, item, label, amount, sentiment in parts]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def sentiment_breakdown(summary: DataFrame, day) -> DataFrame:
     """The day's two percentages as one row per series, for a bar chart."""
     row = summary_for_day(summary, day).select(DAY, "pct_positive", "pct_negative")

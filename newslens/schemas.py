@@ -72,6 +72,7 @@ TABLES = {
     "feed_entries": FEED,
     "article_content": CONTENT,
     "page_responses": PAGE_RESPONSES,
+    "feed_pages": PAGE_RESPONSES,
     "nlp_enrichment": NLP,
     "saved_searches": SAVED_SEARCHES,
 }

@@ -57,6 +57,10 @@ class NewsTables:
     def page_responses(self) -> DataFrame:
         return self.table("page_responses")
 
+    @cached_property
+    def feed_pages(self) -> DataFrame:
+        return self.table("feed_pages")
+
     @cached_property
     def saved_searches(self) -> DataFrame:
         return self.table("saved_searches")

@@ -38,15 +38,24 @@ def has_parquet(spark: SparkSession, path: str) -> bool:
 
 
 @contextmanager
-def microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Parquet files written meanwhile hold timestamps in microseconds, whatever the session is set to."""
-    key = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "TIMESTAMP_MICROS")
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """The session has these settings meanwhile."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def microsecond_timestamps(spark: SparkSession):
+    """Parquet files written meanwhile hold timestamps in microseconds, whatever the session is set to."""
+    return session_settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
 
 
 def new_version_name() -> str:
@@ -94,11 +103,12 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("compression", "zstd").parquet(path)
 
 
-def write_new_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new version folder below ``base``; returns its path."""
+def write_new_version(df: DataFrame, base: str, day: str | None = None) -> str:
+    """Write ``df`` as a new version folder below ``base``, with a folder for each ``day`` if given; returns its path."""
     path = f"{base.rstrip('/')}/{new_version_name()}"
     with microsecond_timestamps(df.sparkSession):
-        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+        writer = (df.hint("rebalance", day) if day else df).write.mode("errorifexists").option("compression", "zstd")
+        (writer.partitionBy(day) if day else writer).parquet(path)
     return path
 
 
@@ -117,21 +127,31 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, layer: str | None, name: str, root: str | None = None) -> str:
-    """Publish ``df`` as the current ``layer.name`` table; returns the version path.
+def materialize(df: DataFrame, layer: str | None, name: str, root: str | None = None, day: str | None = None) -> DataFrame:
+    """Replace the catalog table ``layer.name`` by ``df`` in full; returns the table read back.
 
     The rows are written as a new version below ``root`` (default: the
-    session's warehouse folder) and the catalog name is pointed at it, so
-    readers of ``layer.name`` switch to the new rows while no stored file
-    is removed. The database is named exactly after the layer.
+    session's warehouse folder). The table's location then moves there, in one
+    step of the catalog: readers see the old rows or the new ones, never a mix,
+    and no stored file is removed. The database is named exactly after the
+    layer. With ``day``, a column of dates, each day has a folder of its own, so a
+    range of days reads only its files.
     """
     spark = df.sparkSession
     root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    path = write_new_version(df, f"{root}/{layer or 'default'}/{name}")
+    path = write_new_version(df, f"{root}/{layer or 'default'}/{name}", day)
+    target = f"`{layer}`.`{name}`" if layer else f"`{name}`"
     if layer:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        target = f"`{layer}`.`{name}`"
-    else:
-        target = f"`{name}`"
-    spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM parquet.`{path}`")
-    return path
+    columns = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    if spark.catalog.tableExists(target):
+        if {f.name: f.dataType.simpleString() for f in spark.table(target).schema.fields} == columns:
+            spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(target)
+            return spark.table(target).select(*columns)
+        spark.sql(f"DROP TABLE {target}")  # other columns than before; the files of an external table stay
+    # Days are found by their folders, so that moving the location moves all of them at once.
+    with session_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+        spark.sql(f"CREATE TABLE {target} ({', '.join(f'`{c}` {kind}' for c, kind in columns.items())}) USING parquet "
+                  + (f"PARTITIONED BY (`{day}`) " if day else "") + f"LOCATION '{path}'")
+    return spark.table(target).select(*columns)
