@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from newslens.operators.dedup import earliest_one_per_key, earliest_per_key
 from newslens.schemas import ARTICLE_COLUMNS
+from newslens.session import fresh_work_dir
 from newslens.sources.tables import NewsTables
+from newslens.sources.warehouse import materialize, stage
 
 ENTITY_LABELS = ("ORG", "PERSON", "PRODUCT")
 FEED_TIEBREAK = ("title", "link", "author", "summary", "source", "published_parsed")
@@ -100,9 +102,6 @@ class ArticleModel:
         otherwise re-derive it per branch, since column pruning gives every
         branch a different plan.
         """
-        from newslens.session import fresh_work_dir
-        from newslens.sources.warehouse import stage
-
         root = fresh_work_dir(self.tables.spark, "articles")
         return ArticleModel(self.tables, stage(self.articles if with_text else self.articles.drop("content"), f"{root}/articles"), stage_dir=root)
 
@@ -111,8 +110,6 @@ class ArticleModel:
         if self._stage_dir is None:
             return build()
         if name not in self._staged:
-            from newslens.sources.warehouse import stage
-
             self._staged[name] = stage(build(), f"{self._stage_dir}/{name}")
         return self._staged[name]
 
@@ -139,13 +136,13 @@ def shared_model(spark: SparkSession, root: str) -> ArticleModel:
 
 
 def run_build_articles(spark: SparkSession, root: str) -> DataFrame:
-    """Article table over the landed feed and content tables under ``root``."""
-    return model(spark, root).articles
+    """Replace the stored article table by one over the feed and content tables under ``root``."""
+    return materialize(model(spark, root).articles, "silver", "articles")
 
 
 def run_build_articles_unique(spark: SparkSession, root: str) -> DataFrame:
-    """Article table with one row per id."""
-    return model(spark, root).articles_unique
+    """Replace the stored article table by one with one row per id."""
+    return materialize(model(spark, root).articles_unique, "silver", "articles")
 
 
 def articles_with_enrichment(articles: DataFrame, nlp: DataFrame) -> DataFrame:
@@ -161,13 +158,13 @@ def run_articles_with_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_article_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Topic rows: article metadata and sentiment per stored topic."""
-    return model(spark, root).topic_rows
+    """Replace the stored topic rows: article metadata and sentiment per stored topic."""
+    return materialize(model(spark, root).topic_rows, "intermediate", "int_articles_topics")
 
 
 def run_article_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Entity rows: article metadata and sentiment per qualifying mention."""
-    return model(spark, root).entity_rows
+    """Replace the stored entity rows: article metadata and sentiment per qualifying mention."""
+    return materialize(model(spark, root).entity_rows, "intermediate", "int_articles_entities")
 
 
 # SQL statements (DuckDB dialect, tables registered under their own names)

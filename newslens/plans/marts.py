@@ -19,6 +19,7 @@ from newslens.operators.ranking import (
     with_trend_columns,
 )
 from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model, shared_model
+from newslens.sources.warehouse import materialize
 
 DAY = "published_date"
 
@@ -195,9 +196,9 @@ def source_profiles(articles: DataFrame, nlp: DataFrame) -> DataFrame:
 
 
 def run_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Daily summary mart over the tables under ``root``."""
+    """Replace the stored daily summary by one over the tables under ``root``."""
     m = shared_model(spark, root)
-    return daily_summary(m.articles, m.topic_rows, m.entity_rows)
+    return materialize(daily_summary(m.articles, m.topic_rows, m.entity_rows), "gold", "daily_summary", day=DAY)
 
 
 def run_daily_summary_article_weighted(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +208,7 @@ def run_daily_summary_article_weighted(spark: SparkSession, root: str) -> DataFr
 
 def run_topic_trends(spark: SparkSession, root: str) -> DataFrame:
     """Topic momentum mart (trailing seven-row average)."""
-    return topic_trends(shared_model(spark, root).topic_rows)
+    return materialize(topic_trends(shared_model(spark, root).topic_rows), "gold", "topic_trends", day=DAY)
 
 
 def run_topic_trends_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +218,7 @@ def run_topic_trends_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def run_entity_trends(spark: SparkSession, root: str) -> DataFrame:
     """Entity trend mart as the dashboard defines it (counts multiplied by the sentiments present)."""
-    return entity_trends(model(spark, root).entity_rows)
+    return materialize(entity_trends(model(spark, root).entity_rows), "gold", "entity_trends", day=DAY)
 
 
 def run_entity_trends_true_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +229,7 @@ def run_entity_trends_true_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_source_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Source profile mart."""
     m = model(spark, root)
-    return source_profiles(m.articles, m.tables.nlp_enrichment)
+    return materialize(source_profiles(m.articles, m.tables.nlp_enrichment), "gold", "source_profiles", day=DAY)
 
 
 # SQL statements (DuckDB dialect) stating what each mart returns. Rounding

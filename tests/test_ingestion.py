@@ -237,12 +237,32 @@ def test_live_ingestion_end_to_end(spark, workdir):
     }
     registry = spark.createDataFrame([("x", "https://x.example/rss")], "source string, url string")
     run = dt.datetime(2026, 3, 22, 6, 0, 0)
-    report = {r.dataset: r.rows for r in run_live_ingestion(registry, DictTransport(pages), run, f"{workdir}/land", f"{workdir}/work").collect()}
-    assert report == {"feed": 2, "content": 1}
+    rows = run_live_ingestion(registry, DictTransport(pages), run, f"{workdir}/land", f"{workdir}/work").collect()
+    assert sorted((r.has_content, r.content) for r in rows) == [(False, None), (True, "Story text.")]
+    assert {r.ingested_at for r in rows} == {run}
     content = batches.read_landed(spark, f"{workdir}/land", "content").collect()
     assert [(r.content, r.ingested_at) for r in content] == [("Story text.", run + dt.timedelta(minutes=5))]
 
 
+def test_ingestion_tells_what_became_of_each_link(spark, workdir):
+    from newslens.plans.ingestion import run_ingestion
+
+    # Made-up feed and answers for the test.
+    links = ["https://y.example/ok", "https://y.example/ok", "https://y.example/created", "", "https://y.example/gone", "https://y.example/blank"]
+    items = "".join(f"<item><title>t</title><link>{link}</link></item>" for link in links)
+    docs = spark.createDataFrame(
+        [(1, "y", f'<rss version="2.0"><channel><title>y</title>{items}</channel></rss>'), (2, "y", "<rss><channel><item>"), (3, "unknown", f"<rss><channel>{items}</channel></rss>")],
+        "doc_id long, source string, xml string").withColumn("polled_at", F.lit(dt.datetime(2026, 3, 22)))
+    page = "<html><body><article><p>One.</p><script>x('</p>')</script><p>Two.</p></article><footer>f</footer></body></html>"
+    pages = spark.createDataFrame([(links[0], 200, page), (links[2], 201, page), ("", 200, page), (links[5], 200, "<html><body></body></html>")], "url string, status int, body string")
+    registry = spark.createDataFrame([("y", "https://y.example/rss")], "source string, url string")
+    run = dt.datetime(2026, 3, 22, 6)
+    rows = run_ingestion(docs, registry, pages, run, f"{workdir}/outcomes", f"{workdir}/outcomes-work")
+    assert rows.columns == ["article_id", "source", "link", "published_parsed", "ingested_at", "has_content", "content"]
+    got = sorted((r.link, r.has_content, (r.content or "").split()) for r in rows.collect())
+    assert got == sorted((link, link == links[0], ["One.", "Two."] if link == links[0] else []) for link in links)
+
+
 def test_character_references_are_decoded(spark):
     html = ("<html><body><article><p>caf&#233; &#x27;quoted&#X27; &amp;#38; &#128512; &#8364;5 "
             "&copy; &middot; &amp; &lt;b&gt;</p></article></body></html>")
