@@ -24,6 +24,8 @@ WINDOW_DAYS = 3
 #: An article's terms, and how many of them two articles must share.
 PROFILE_TERMS = 8
 SHARED_TERMS = 5
+#: Of all articles that ever use a term, this share must do so in the window; other terms are ordinary words.
+CONCENTRATED = 0.2
 SHORTEST_TERM = 3
 
 
@@ -51,7 +53,7 @@ def article_profiles(terms: DataFrame) -> DataFrame:
     ever = here.groupBy("term").agg(F.sum("n").alias("n_ever"))
     size = terms.select("window", "article_id").distinct().groupBy("window").agg(F.count("*").alias("n_articles"))
     weight = F.pow(F.col("n") / F.col("n_ever"), 2) * F.log(1 + F.col("n_articles") / F.col("n")) * (1 - 1 / F.col("n"))
-    weights = here.where("n > 1").join(ever, "term").join(size, "window").select("window", "term", F.round(weight, 9).alias("weight"))
+    weights = here.where("n > 1").join(ever, "term").where(F.col("n") >= CONCENTRATED * F.col("n_ever")).join(size, "window").select("window", "term", F.round(weight, 9).alias("weight"))
     best = F.slice(F.sort_array(F.collect_list(F.struct("weight", "term")), asc=False), 1, PROFILE_TERMS)
     return terms.join(weights, ["window", "term"]).groupBy("article_id", "window").agg(best.alias("best")).select(
         "article_id", "window", F.sort_array("best.term").alias("profile"))
