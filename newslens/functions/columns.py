@@ -93,8 +93,8 @@ def week_start(day) -> Column:
 
 
 def format_day(ts, pattern: str = "yyyy-MM-dd") -> Column:
-    """Day label: ``yyyy-MM-dd`` for batch names, ``dd/MM/yyyy`` for report captions."""
-    return F.date_format(_col(ts), pattern)
+    """Label of a timestamp's UTC day: ``yyyy-MM-dd`` for batch names, ``dd/MM/yyyy`` for report captions."""
+    return F.date_format(day_bucket(ts), pattern)
 
 
 def word_count(text) -> Column:

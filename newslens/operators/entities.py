@@ -2,7 +2,8 @@
 
 The built-in extractor matches gazetteer names case-sensitively, longest
 name first at each position, never touching a letter, digit or underscore,
-with one JVM regex per text. A supplied statistical model runs instead
+with one JVM regex per text: one for all texts if the gazetteer is small, else
+one of the names that the text may hold. A supplied statistical model runs instead
 through :mod:`newslens.operators.models`.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 from newslens import schemas
 from newslens.functions.columns import whole_word_pattern
 from newslens.operators.models import ModelSpec, batched_model_column
+from newslens.operators.names import with_name_pattern
 
 
 def _label_map(gazetteer: dict[str, str]) -> Column:
@@ -38,22 +40,41 @@ def gazetteer_entities(text: Column, gazetteer: dict[str, str]) -> Column:
     return F.transform(gazetteer_matches(text, gazetteer), lambda m: F.struct(F.element_at(labels, m).alias("label"), m.alias("text")))
 
 
-def gazetteer_mentions(articles: DataFrame, gazetteer: dict[str, str], text_col: str = "content") -> DataFrame:
+def _labelled(text: Column, pattern: Column, labels: Column) -> Column:
+    found = F.coalesce(F.regexp_extract_all(text, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(1)), F.array().cast("array<string>"))
+    return F.transform(found, lambda m: F.struct(F.element_at(labels, m).alias("label"), m.alias("text")))
+
+
+def with_gazetteer_entities(articles: DataFrame, gazetteer: dict[str, str] | DataFrame, text_col: str = "content", out: str = "entities") -> DataFrame:
+    """``articles`` with all mentions of the gazetteer's names, given as a small dict or as a table (name, label) of any size."""
+    if isinstance(gazetteer, dict):
+        return articles.withColumn(out, gazetteer_entities(F.col(text_col), gazetteer))
+    known = with_name_pattern(articles, gazetteer, text_col)
+    return known.withColumn(out, _labelled(F.col(text_col), F.col("_pattern"), F.col("_labels"))).drop("_pattern", "_labels")
+
+
+def gazetteer_mentions(articles: DataFrame, gazetteer: dict[str, str] | DataFrame, text_col: str = "content") -> DataFrame:
     """One row per mention: article_id, 1-based character position, label and name.
 
     A mention's position is the length of the text between earlier matches
     (``split`` on the same pattern) plus the lengths of earlier matches. The
     match and piece arrays are computed once per row in their own projection
-    before the positions are derived from them.
+    before the positions are derived from them. The gazetteer is a small dict or a
+    table (name, label) of any size.
     """
-    if not gazetteer:
-        return articles.select("article_id").where(F.lit(False)).select(
-            "article_id", F.lit(0).alias("position"), F.lit("").alias("entity_label"), F.lit("").alias("entity_text"))
-    pattern = whole_word_pattern(list(gazetteer))
+    if isinstance(gazetteer, dict):
+        if not gazetteer:
+            return articles.select("article_id").where(F.lit(False)).select(
+                "article_id", F.lit(0).alias("position"), F.lit("").alias("entity_label"), F.lit("").alias("entity_text"))
+        pattern, labels = F.lit(whole_word_pattern(list(gazetteer))), _label_map(gazetteer)
+        texts = articles.select("article_id", text_col, labels.alias("_labels"))
+    else:
+        texts = with_name_pattern(articles.select("article_id", text_col), gazetteer, text_col).where("_pattern is not null")
+        pattern = F.col("_pattern")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    arrays = articles.select(
-        "article_id",
-        gazetteer_matches(F.col(text_col), gazetteer).alias("_m"),
+    arrays = texts.select(
+        "article_id", "_labels",
+        F.regexp_extract_all(text, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(1)).alias("_m"),
         F.split(text, pattern, -1).alias("_pieces"),
     )
 
@@ -62,23 +83,24 @@ def gazetteer_mentions(articles: DataFrame, gazetteer: dict[str, str], text_col:
         earlier = F.aggregate(F.slice("_m", 1, i), F.lit(0), lambda acc, x: acc + F.length(x))
         return (before + earlier + 1).cast("int")
 
-    positioned = arrays.select("article_id", "_m", F.transform("_m", start).alias("_pos"))
-    found = positioned.select("article_id", F.explode(F.arrays_zip(F.col("_pos").alias("position"), F.col("_m").alias("entity_text"))).alias("z"))
-    labels = _label_map(gazetteer)
+    positioned = arrays.select("article_id", "_labels", "_m", F.transform("_m", start).alias("_pos"))
+    found = positioned.select(
+        "article_id", "_labels", F.explode(F.arrays_zip(F.col("_pos").alias("position"), F.col("_m").alias("entity_text"))).alias("z"))
     return found.select(
         "article_id", F.col("z.position").alias("position"),
-        F.element_at(labels, F.col("z.entity_text")).alias("entity_label"), F.col("z.entity_text").alias("entity_text"),
+        F.element_at("_labels", F.col("z.entity_text")).alias("entity_label"), F.col("z.entity_text").alias("entity_text"),
     )
 
 
-def entities_column(text: Column, gazetteer: dict[str, str] | None = None, model: ModelSpec | None = None) -> Column:
-    """Entity mentions of the full text from a supplied model, else from the gazetteer."""
+def with_entities(articles: DataFrame, gazetteer: dict[str, str] | DataFrame | None = None, model: ModelSpec | None = None,
+                  text_col: str = "content") -> DataFrame:
+    """``articles`` with the column ``entities``: mentions in the full text from a supplied model, else from the gazetteer."""
     if model is not None:
-        return batched_model_column(model, text, T.ArrayType(schemas.ENTITY))
-    return gazetteer_entities(text, gazetteer or {})
+        return articles.withColumn("entities", batched_model_column(model, F.col(text_col), T.ArrayType(schemas.ENTITY)))
+    return with_gazetteer_entities(articles, {} if gazetteer is None else gazetteer, text_col)
 
 
-def extract_entities(articles: DataFrame, gazetteer: dict[str, str] | None = None, model: ModelSpec | None = None,
+def extract_entities(articles: DataFrame, gazetteer: dict[str, str] | DataFrame | None = None, model: ModelSpec | None = None,
                      text_col: str = "content") -> DataFrame:
     """One row per article with every mention found, in text order, repeats kept."""
-    return articles.select("article_id", entities_column(F.col(text_col), gazetteer, model).alias("entities"))
+    return with_entities(articles.select("article_id", text_col), gazetteer, model, text_col).select("article_id", "entities")

@@ -1,8 +1,8 @@
-"""Loading the fixed lookup tables (taxonomy, gazetteer) into plan constants.
+"""Loading lookup tables (taxonomy, gazetteer) into plan constants.
 
-These tables are small and do not grow with the data; their size is
-checked before they are brought to the driver and compiled into Column
-expressions, and a larger table is refused rather than broadcast blindly.
+Their size is checked before they are brought to the driver and compiled into
+Column expressions. A larger taxonomy is refused; a larger gazetteer stays a
+table, which texts are joined to.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def load_taxonomy(topic_keywords: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> Ta
     return Taxonomy(tuple((rank, topic, tuple(kws)) for (rank, topic), kws in sorted(by_topic.items())))
 
 
-def load_gazetteer(entity_gazetteer: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> dict[str, str]:
-    """Known names and their labels, from a (name, label) table."""
-    rows = bounded_rows(entity_gazetteer.where(F.col("name").isNotNull() & (F.col("name") != "")), limit)
-    return {r.name: r.label for r in rows}
+def load_gazetteer(entity_gazetteer: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> dict[str, str] | DataFrame:
+    """Known names and their labels, from a (name, label) table: a dict up to ``limit`` names, beyond it the table itself."""
+    known = entity_gazetteer.where(F.col("name").isNotNull() & (F.col("name") != "")).select("name", "label")
+    rows = known.limit(limit + 1).collect()
+    return known if len(rows) > limit else {r.name: r.label for r in rows}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newslens import schemas
 from newslens.functions.columns import day_bucket, decode_entities_json, decode_topics_json
 from newslens.operators.dedup import without_stored_keys
-from newslens.operators.entities import entities_column, extract_entities, gazetteer_mentions
+from newslens.operators.entities import extract_entities, gazetteer_mentions, with_entities
 from newslens.operators.lookups import Taxonomy, load_gazetteer, load_taxonomy
 from newslens.operators.models import ModelSpec
 from newslens.operators.sentiment import score_sentiment, sentiment_column
@@ -33,7 +33,7 @@ def _p(v) -> Column:
 class Enricher:
     """Sentiment, topic and entity scorers for one taxonomy and gazetteer."""
 
-    def __init__(self, taxonomy: Taxonomy, gazetteer: dict[str, str], sentiment_model: ModelSpec | None = None,
+    def __init__(self, taxonomy: Taxonomy, gazetteer: dict[str, str] | DataFrame, sentiment_model: ModelSpec | None = None,
                  entity_model: ModelSpec | None = None):
         self.taxonomy = taxonomy
         self.gazetteer = gazetteer
@@ -47,13 +47,13 @@ class Enricher:
     def enrich(self, articles: DataFrame, run_ts, text_col: str = "content") -> DataFrame:
         """One enrichment row per input row, stamped with ``run_ts``."""
         text = F.col(text_col)
-        topics = with_topics(articles, self.taxonomy, text_col)
+        topics = with_entities(with_topics(articles, self.taxonomy, text_col), self.gazetteer, self.entity_model, text_col)
         s = sentiment_column(text, self.sentiment_model)
         return topics.select(
             "article_id",
             s["label"].alias("sentiment"), s["score"].alias("sentiment_score"),
             "topics",
-            entities_column(text, self.gazetteer, self.entity_model).alias("entities"),
+            "entities",
             _p(run_ts).cast("timestamp").alias("processed_at"),
         )
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.functions.columns import day_bucket, utc_midnight, week_start
+from newslens.operators.graph import staged
 from newslens.operators.ranking import top_k
 from newslens.plans import marts
 from newslens.plans.articles import ARTICLES_SQL, ENTITY_ROWS_SQL, TOPIC_ROWS_SQL, model, shared_model
@@ -280,10 +281,10 @@ def run_saved_article_searches(articles: DataFrame, searches: DataFrame) -> Data
     """Every saved search's matches as in :func:`search_articles_between`, in one job.
 
     Searches are expanded to their days, so no search meets articles outside
-    its range. Each phrase has a key: its longest literal run between
-    wildcards, which every match contains. Keys meet the distinct (title,
-    summary) texts in an equi-join on their first characters; the phrase
-    pattern is then checked on the texts that hold the key. Phrases with a
+    its range, and articles of other days are left out at once. Each phrase has a
+    key: its longest literal run between wildcards, which every match contains.
+    Keys meet the texts in an equi-join on those four characters of theirs that are
+    rarest in the texts; the phrase pattern is then checked on these texts. Phrases with a
     shorter key, or none, meet the articles of their days (and source, if they
     name one). NULL source means any source and a NULL phrase acts as ''.
     """
@@ -292,7 +293,8 @@ def run_saved_article_searches(articles: DataFrame, searches: DataFrame) -> Data
         F.coalesce("source", F.lit(ANY_SOURCE)).alias("want_source"),
         F.coalesce("phrase", F.lit("")).alias("phrase"),
     ).withColumn("key", _longest_literal(F.col("phrase")))
-    a = articles.withColumn("day", day_bucket("published")).where(F.col("day").isNotNull())
+    a = staged(articles.select(*SEARCH_COLUMNS, day_bucket("published").alias("day")).join(
+        s.select("day").distinct(), "day", "left_semi"), "searched-articles")
     keyed = F.length("key") >= ANCHOR
     return _pairwise_search(a, s.where(~keyed).drop("key")).unionByName(_keyed_search(a, s.where(keyed)))
 
@@ -321,21 +323,26 @@ def _pairwise_search(a: DataFrame, s: DataFrame) -> DataFrame:
     ).select("search_id", *SEARCH_COLUMNS)
 
 
-def phrase_hits(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """(_t, _m, key) for each text pair and key (of ``ANCHOR`` characters or more) that either text contains."""
-    both = F.concat_ws("\n", "_t", "_m")
-    starts = texts.withColumn("anchor", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(both) - ANCHOR + 1, F.lit(1))), lambda i: F.substring(both, i, F.lit(ANCHOR))))))
-    anchored = keys.withColumn("anchor", F.substring("key", 1, ANCHOR))
-    return starts.join(anchored, "anchor").where(
-        F.coalesce(F.contains("_t", "key"), F.lit(False)) | F.coalesce(F.contains("_m", "key"), F.lit(False))).drop("anchor")
+def _runs(text: Column) -> Column:
+    """ARRAY<STRING>: the distinct runs of ``ANCHOR`` characters in ``text``."""
+    return F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(text) - ANCHOR + 1, F.lit(1))), lambda i: F.substring(text, i, F.lit(ANCHOR))))
+
+
+def phrase_candidates(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """(text_id, key) for each text (text_id, text) that holds the rarest run of a key (of ``ANCHOR`` characters or more)."""
+    asked = keys.select("key", F.explode(_runs(F.col("key"))).alias("run"))
+    runs = staged(texts.select("text_id", F.explode(_runs(F.col("text"))).alias("run")).join(asked.select("run").distinct(), "run", "left_semi"), "phrase-runs")
+    seen = asked.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run", "left")
+    rarest = seen.groupBy("key").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "run")).alias("rarest"))
+    return runs.join(rarest.where("rarest.n > 0").select("key", "rarest.run"), "run").select("text_id", "key").distinct()
 
 
 def _keyed_search(a: DataFrame, s: DataFrame) -> DataFrame:
-    texts_of = a.withColumn("_t", F.lower("title")).withColumn("_m", F.lower("summary"))
-    hits = phrase_hits(texts_of.select("_t", "_m").distinct(), s.select("key").distinct())
-    on = texts_of["_t"].eqNullSafe(hits["_t"]) & texts_of["_m"].eqNullSafe(hits["_m"])
-    candidates = texts_of.join(hits, on).drop(hits["_t"]).drop(hits["_m"])
+    text = F.lower(F.concat_ws("\n", "title", "summary"))
+    marked = a.withColumn("text_id", F.xxhash64(text))
+    candidates = marked.join(
+        phrase_candidates(marked.select("text_id", text.alias("text")).distinct(), s.select("key").distinct()), "text_id")
     both = _source_match(s, candidates, extra=["key"])
     return both.where(
         (F.col("published") <= _midnight(F.col("end_day"))) & _matches_phrase()
@@ -458,12 +465,12 @@ def run_entity_trend_series(spark: SparkSession, root: str, start=None, end=None
     return entity_trend_series(_entity_trends(spark, root), *_range(spark, root, start, end), label, min_mentions)
 
 
-def run_top_sources_per_day(spark: SparkSession, root: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+def run_top_sources_per_day(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     """The k most active sources of every publication day."""
     return top_sources_per_day(model(spark, root).articles, k)
 
 
-def run_top_entities_per_day(spark: SparkSession, root: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+def run_top_entities_per_day(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     """The k most mentioned entities of every publication day."""
     return top_entities_per_day(model(spark, root).entity_rows, k)
 
@@ -573,7 +580,7 @@ WITH {_ART},
 c AS (SELECT CAST(published AT TIME ZONE 'UTC' AS DATE) AS published_date, source, count(*) AS article_count
       FROM articles WHERE published IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY published_date ORDER BY article_count DESC, source) AS INTEGER) AS rank FROM c)
-SELECT published_date, rank, source, article_count FROM r WHERE rank <= {DEFAULT_TOP_K}
+SELECT published_date, rank, source, article_count FROM r WHERE rank <= 1
 """
 
 TOP_ENTITIES_PER_DAY_SQL = f"""
@@ -581,7 +588,7 @@ WITH e AS ({ENTITY_ROWS_SQL}),
 c AS (SELECT CAST(published AT TIME ZONE 'UTC' AS DATE) AS published_date, entity_label, entity_text, count(*) AS mention_count
       FROM e WHERE published IS NOT NULL GROUP BY 1, 2, 3),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY published_date ORDER BY mention_count DESC, entity_text, entity_label) AS INTEGER) AS rank FROM c)
-SELECT published_date, rank, entity_label, entity_text, mention_count FROM r WHERE rank <= {DEFAULT_TOP_K}
+SELECT published_date, rank, entity_label, entity_text, mention_count FROM r WHERE rank <= 1
 """
 
 _MIDNIGHT_TODAY = f"CAST({_TODAY} AS TIMESTAMP) AT TIME ZONE 'UTC'"

@@ -76,6 +76,12 @@ def committed_versions(spark: SparkSession, base: str) -> list[str]:
     return sorted(out)
 
 
+def subfolders(spark: SparkSession, base: str) -> list[str]:
+    """Paths of the folders in ``base``, in order."""
+    fs, hpath, _ = _fs(spark, base)
+    return sorted(f"{base.rstrip('/')}/{s.getPath().getName()}" for s in fs.listStatus(hpath) if s.isDirectory())
+
+
 def latest_version(spark: SparkSession, base: str) -> str | None:
     versions = committed_versions(spark, base)
     return versions[-1] if versions else None

@@ -114,6 +114,27 @@ def test_gazetteer_mentions_match_brute_force(corpus):
     assert got == want
 
 
+def test_names_of_a_table_equal_those_of_a_dict(spark, corpus):
+    m, arts = corpus
+    table = m.tables.entity_gazetteer
+    names = load_gazetteer(table)
+    assert not isinstance(load_gazetteer(table, limit=3), dict)
+    for find in (gazetteer_mentions, extract_entities):
+        assert sorted(find(arts, load_gazetteer(table, limit=3)).collect()) == sorted(find(arts, names).collect())
+
+
+def test_a_large_gazetteer(spark):
+    # Made-up names for the test: many share their words.
+    names = spark.range(200_000).selectExpr("concat('The ', id % 1000, ' Group ', id, '.') AS name", "'ORG' AS label").unionByName(
+        spark.createDataFrame([("The", "ORG"), ("A+B (x)", "PRODUCT"), ("A+B", "ORG"), ("O'Neill", "PERSON"), ("$5 Club", "ORG")], "name string, label string"))
+    texts = spark.createDataFrame([("a", "The 7 Group 5007. and The 7 Group 5008. or A+B (x); A+B"), ("b", "O'Neill's The\nend, the $5 Club"), ("c", None), ("d", "")],
+                                  "article_id string, content string")
+    got = {r.article_id: [e.text for e in r.entities] for r in extract_entities(texts, names).collect()}
+    assert got == {"a": ["The 7 Group 5007.", "The", "A+B (x)", "A+B"], "b": ["O'Neill", "The", "$5 Club"], "c": [], "d": []}
+    assert [(r.position, r.entity_label) for r in gazetteer_mentions(texts.where("article_id = 'b'"), names).orderBy("position").collect()] == [
+        (1, "PERSON"), (11, "ORG"), (24, "ORG")]
+
+
 def test_gazetteer_prefers_longest_name_and_boundaries(spark):
     names = {"Halcyra": "ORG", "Halcyra Systems": "ORG", "Halcyra Pulse": "PRODUCT", "ZX": "ORG"}
     text = "Halcyra Systems met Halcyra Pulse; Halcyra Systemsx and ZX, ZXY, zx."

@@ -175,6 +175,8 @@ def test_publish_replaces_only_its_day(spark, sf001, workdir):
     second = content.where(F.to_date("ingested_at") == F.lit(days[1]))
     assert sorted(batches.read_published(spark, store, "content", days[1]).collect()) == sorted(second.collect())
     assert batches.read_published(spark, store, "content", days[2]).count() == 0
+    both = content.withColumn("ingest_date", F.to_date("ingested_at")).where(F.col("ingest_date").isin(days[:2]))
+    assert sorted(spark.table("published.content").collect()) == sorted(both.collect())
 
 
 def test_streams_restart_without_duplicates(spark, sf001, workdir):
