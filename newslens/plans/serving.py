@@ -324,25 +324,24 @@ def _pairwise_search(a: DataFrame, s: DataFrame) -> DataFrame:
 
 
 def _runs(text: Column) -> Column:
-    """ARRAY<STRING>: the distinct runs of ``ANCHOR`` characters in ``text``."""
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - ANCHOR + 1, F.lit(1))), lambda i: F.substring(text, i, F.lit(ANCHOR))))
+    """ARRAY<STRING>: the run of ``ANCHOR`` characters at each place of ``text``, in one pass."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{ANCHOR}}}))"), F.lit(1))
 
 
 def phrase_candidates(texts: DataFrame, keys: DataFrame) -> DataFrame:
     """(text_id, key) for each text (text_id, text) that holds the rarest run of a key (of ``ANCHOR`` characters or more)."""
     asked = keys.select("key", F.explode(_runs(F.col("key"))).alias("run"))
-    runs = staged(texts.select("text_id", F.explode(_runs(F.col("text"))).alias("run")).join(asked.select("run").distinct(), "run", "left_semi"), "phrase-runs")
+    runs = staged(texts.select("text_id", F.explode(_runs(F.col("text"))).alias("run")).join(asked.select("run").distinct(), "run", "left_semi").distinct(), "phrase-runs")
     seen = asked.join(runs.groupBy("run").agg(F.count("*").alias("n")), "run", "left")
     rarest = seen.groupBy("key").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "run")).alias("rarest"))
-    return runs.join(rarest.where("rarest.n > 0").select("key", "rarest.run"), "run").select("text_id", "key").distinct()
+    return runs.join(rarest.where("rarest.n > 0").select("key", "rarest.run"), "run").select("text_id", "key")
 
 
 def _keyed_search(a: DataFrame, s: DataFrame) -> DataFrame:
     text = F.lower(F.concat_ws("\n", "title", "summary"))
     marked = a.withColumn("text_id", F.xxhash64(text))
     candidates = marked.join(
-        phrase_candidates(marked.select("text_id", text.alias("text")).distinct(), s.select("key").distinct()), "text_id")
+        phrase_candidates(marked.select("text_id", text.alias("text")), s.select("key").distinct()), "text_id")
     both = _source_match(s, candidates, extra=["key"])
     return both.where(
         (F.col("published") <= _midnight(F.col("end_day"))) & _matches_phrase()
