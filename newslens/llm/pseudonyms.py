@@ -3,14 +3,15 @@
 A value is checked first (card numbers by their check digit, dates by the
 calendar, addresses by their ranges). It is then read as a number, permuted by
 a keyed Feistel network among all values of its format and written back in the
-same format. Equal values get equal pseudonyms in all documents, and the key
-undoes them.
+same format. Equal values get equal pseudonyms in all documents, also where
+numbers are written with other spaces or hyphens, and the key undoes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -29,9 +30,13 @@ PATTERN = re.compile(r"""
   | (?<![\d-])(?P<date>\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d-])
   | (?<![\w.-])(?P<card>\d(?:[ -]?\d){12,})(?![\w-])
   | (?<![\w.])(?P<security>\d{3}-\d{2}-\d{4})(?![\w-])
-  | (?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4})(?!\w)
+  | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)
+             |(?<![\w+.-])(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-]))
 """, re.VERBOSE)
 
+#: Country calling codes of one and two digits; all others have three.
+SHORT_CODES = {"1", "7", *"20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()}
+
 #: What else can stand among groups of digits that a card number may be in.
 BESIDE_CARDS = re.compile(r"(?<![\d-])(?P<date>\d{4}-\d{2}-\d{2})(?![\d-])|(?<![\w.])(?P<security>\d{3}-\d{2}-\d{4})(?![\w-])")
 
@@ -144,9 +149,9 @@ def _email(text: str, key: bytes, inverse: bool) -> str:
 
 def _number(text: str, key: bytes, inverse: bool) -> str:
     """All digits of a phone number but the country code, or of a social security number."""
-    head = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|", text).group()
-    digits = re.sub(r"\D", "", text[len(head) :])
-    return head + _refill(text[len(head) :], _digits(digits, key, inverse))
+    digits = re.sub(r"\D", "", text)
+    code = next((digits[:n] for n in (1, 2) if digits[:n] in SHORT_CODES), digits[:3]) if text[0] == "+" else ""
+    return _refill(text, code + _digits(digits[len(code) :], key, inverse))
 
 
 _KINDS: dict[str, Callable[[str, bytes, bool], str | None]] = {
@@ -156,8 +161,7 @@ _KINDS: dict[str, Callable[[str, bytes, bool], str | None]] = {
 @lru_cache(maxsize=100_000)
 def pseudonym(kind: str, text: str, secret: bytes, inverse: bool = False) -> str | None:
     """The pseudonym of a value, or None if it isn't valid for its kind."""
-    form = re.sub(r"\d", "9", text) if kind in ("card", "security", "phone") else kind
-    return _KINDS[kind](text, hashlib.blake2b(f"{kind}:{form}".encode(), key=secret, digest_size=32).digest(), inverse)
+    return _KINDS[kind](text, hashlib.blake2b(kind.encode(), key=secret, digest_size=32).digest(), inverse)
 
 
 def pseudonymise(text: str, secret: bytes, inverse: bool = False) -> tuple[str, int]:
@@ -187,7 +191,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     """(doc_id, text, n_replaced) for each row of ``docs`` (doc_id, text).
 
     E-mail, IP and card numbers, dates from 1900 to 2099, social security and
-    international phone numbers get pseudonyms under ``secret`` (up to 64
+    phone numbers (with a country code, or of three, three and four digits) get pseudonyms under ``secret`` (up to 64
     bytes). Numbers that fail their check stay. A null text stays null.
     """
 
@@ -206,6 +210,9 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
 
 
 def run_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
-    """The documents with their personal data replaced, under the session's key or, without one, a public demonstration key."""
-    secret = spark.conf.get("spark.newslens.pseudonymKey", "demonstration key: set your own")
-    return replace_personal_data(spark.read.parquet(f"{root}/documents.parquet"), secret.encode())
+    """The documents with their personal data replaced under the session's key (``spark.newslens.pseudonymKey``).
+
+    Without one, a random key serves this run alone: values stay linked in its result, and nobody can undo them.
+    """
+    secret = spark.conf.get("spark.newslens.pseudonymKey", None)
+    return replace_personal_data(spark.read.parquet(f"{root}/documents.parquet"), secret.encode() if secret else os.urandom(32))

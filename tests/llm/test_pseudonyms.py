@@ -36,6 +36,16 @@ def test_format_link_and_inverse(value):
     assert pseudonymise(f"{value}", b"other")[0] != new[1]
 
 
+@pytest.mark.parametrize("ways", [
+    ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"], ["+442079460018", "+44 20 7946 0018", "+44-20-7946-0018", "+44 (20) 7946 0018"],
+    ["+15555550100", "+1 (555) 555-0100", "+1.555.555.0100"], ["(555) 555-0100", "555-555-0100", "555.555.0100", "555 555 0100"]])
+def test_one_number_written_in_several_ways_stays_one(ways):
+    new = [pseudonymise(f"Call {w}.", KEY)[0] for w in ways]
+    assert len({re.sub(r"\D", "", t) for t in new}) == 1 and len(set(new)) == len(ways)
+    assert [pseudonymise(t, KEY, inverse=True)[0] for t in new] == [f"Call {w}." for w in ways]
+    assert not {re.sub(r"\D", "", w) for w in ways} & {re.sub(r"\D", "", t) for t in new}
+
+
 def test_card_stays_valid():
     digits = re.sub(r"\D", "", pseudonymise(VALUES[1], KEY)[0])
     assert check_digit(digits[:-1]) == digits[-1]
