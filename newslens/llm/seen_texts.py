@@ -12,8 +12,7 @@ Texts are equal if they are so after A-Z became a-z; a null text is an empty one
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 
 from newslens.llm.components import staged
 from newslens.session import fresh_work_dir
-from newslens.sources.warehouse import has_parquet, path_exists
+from newslens.sources.warehouse import has_parquet, path_exists, session_settings
 
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -38,21 +37,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {k: spark.conf.get(k, None) for k in values}
-    for k, v in values.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def _keyed(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     place = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
@@ -74,7 +58,7 @@ def remember_texts(spark: SparkSession, documents: str, schema: T.StructType, me
 
     # Spark streams from a folder or a pattern; the pattern that only this path fits serves single files too.
     source = spark.readStream.schema(schema).parquet(f"{documents[:-1]}[{documents[-1]}]")
-    with _settings(spark, DISK_STATE):
+    with session_settings(spark, DISK_STATE):
         _keyed(source, digest).groupBy("digest").agg(F.max("place").alias("keeper"), F.count("*").alias("group_size")).writeStream.outputMode(
             "update").option("checkpointLocation", f"{memory}/state").trigger(availableNow=True).foreachBatch(log).start().awaitTermination()
     if not path_exists(spark, entries) or not has_parquet(spark, entries):
