@@ -198,7 +198,7 @@ def source_profiles(articles: DataFrame, nlp: DataFrame) -> DataFrame:
 def run_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Replace the stored daily summary by one over the tables under ``root``."""
     m = shared_model(spark, root)
-    return materialize(daily_summary(m.articles, m.topic_rows, m.entity_rows), "gold", "daily_summary", day=DAY)
+    return materialize(daily_summary(m.articles, m.topic_rows, m.entity_rows), "gold", "daily_summary")
 
 
 def run_daily_summary_article_weighted(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +208,7 @@ def run_daily_summary_article_weighted(spark: SparkSession, root: str) -> DataFr
 
 def run_topic_trends(spark: SparkSession, root: str) -> DataFrame:
     """Topic momentum mart (trailing seven-row average)."""
-    return materialize(topic_trends(shared_model(spark, root).topic_rows), "gold", "topic_trends", day=DAY)
+    return materialize(topic_trends(shared_model(spark, root).topic_rows), "gold", "topic_trends")
 
 
 def run_topic_trends_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +218,7 @@ def run_topic_trends_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def run_entity_trends(spark: SparkSession, root: str) -> DataFrame:
     """Entity trend mart as the dashboard defines it (counts multiplied by the sentiments present)."""
-    return materialize(entity_trends(model(spark, root).entity_rows), "gold", "entity_trends", day=DAY)
+    return materialize(entity_trends(model(spark, root).entity_rows), "gold", "entity_trends")
 
 
 def run_entity_trends_true_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +229,7 @@ def run_entity_trends_true_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_source_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Source profile mart."""
     m = model(spark, root)
-    return materialize(source_profiles(m.articles, m.tables.nlp_enrichment), "gold", "source_profiles", day=DAY)
+    return materialize(source_profiles(m.articles, m.tables.nlp_enrichment), "gold", "source_profiles")
 
 
 # SQL statements (DuckDB dialect) stating what each mart returns. Rounding

@@ -113,7 +113,9 @@ def write_new_version(df: DataFrame, base: str, day: str | None = None) -> str:
     """Write ``df`` as a new version folder below ``base``, with a folder for each ``day`` if given; returns its path."""
     path = f"{base.rstrip('/')}/{new_version_name()}"
     with microsecond_timestamps(df.sparkSession):
-        writer = (df.hint("rebalance", day) if day else df).write.mode("errorifexists").option("compression", "zstd")
+        # A given number of tasks, as adaptive execution would let one task write the files of all days.
+        rows = df.repartition(df.sparkSession.sparkContext.defaultParallelism, day) if day else df
+        writer = rows.write.mode("errorifexists").option("compression", "zstd")
         (writer.partitionBy(day) if day else writer).parquet(path)
     return path
 
@@ -138,7 +140,7 @@ def materialize(df: DataFrame, layer: str | None, name: str, root: str | None =
 
     The rows are written as a new version below ``root`` (default: the
     session's warehouse folder). The table's location then moves there, in one
-    step of the catalog: readers see the old rows or the new ones, never a mix,
+    step of the catalog (unless its columns or folders change): readers see the old rows or the new ones, never a mix,
     and no stored file is removed. The database is named exactly after the
     layer. With ``day``, a column of dates, each day has a folder of its own, so a
     range of days reads only its files.
@@ -151,11 +153,12 @@ def materialize(df: DataFrame, layer: str | None, name: str, root: str | None =
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     columns = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     if spark.catalog.tableExists(target):
-        if {f.name: f.dataType.simpleString() for f in spark.table(target).schema.fields} == columns:
+        days = [c.name for c in spark.catalog.listColumns(target) if c.isPartition]
+        if {f.name: f.dataType.simpleString() for f in spark.table(target).schema.fields} == columns and days == [day] * bool(day):
             spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
             spark.catalog.refreshTable(target)
             return spark.table(target).select(*columns)
-        spark.sql(f"DROP TABLE {target}")  # other columns than before; the files of an external table stay
+        spark.sql(f"DROP TABLE {target}")  # other columns or folders than before; the files of an external table stay
     # Days are found by their folders, so that moving the location moves all of them at once.
     with session_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
         spark.sql(f"CREATE TABLE {target} ({', '.join(f'`{c}` {kind}' for c, kind in columns.items())}) USING parquet "

@@ -61,6 +61,8 @@ def test_replacing_a_table_of_days(spark):
     assert sorted(before.collect(), key=lambda r: r.n) == rows  # a reader that began earlier keeps its rows
     assert materialize(df.where("n > 9"), "gold_test", "days", day="d").collect() == []
     assert materialize(df.withColumn("m", F.lit("x")), "gold_test", "days", day="d").count() == 3
+    for day in (None, "d", None):  # another layout
+        assert sorted(materialize(df, "gold_test", "days", day=day).collect(), key=lambda r: r.n) == rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
