@@ -10,7 +10,7 @@ from newslens.llm.sentence_spans import remove_repeated_spans
 
 
 def remove_repeated_chunks(docs):
-    return line_chunks.remove_repeated_chunks(docs).select("rest.doc_id", "text", "n_removed")
+    return line_chunks.remove_repeated_chunks(docs).select("doc_id", "text", "n_removed")
 
 
 def frame(spark, rows):
@@ -28,27 +28,43 @@ def made_up_documents(seed, joiner):
     return rows
 
 
-def test_chunks_equal_plain_removal(spark):
+def full_lines(text):
+    """Lines that aren't blank, each with the lines up to the next one, as their places and their bytes."""
+    lines = (text or "").split("\n")
+    full = [k for k, x in enumerate(lines) if x.strip()]
+    return lines, full, [tuple(lines[a : b + 1]) for a, b in zip(full, full[1:], strict=False)]
+
+
+def test_chunks_against_plain_search(spark):
     rows = made_up_documents(1, "\n") + [(70, "a\nb\nc\nd"), (71, "x\na\nb\nc\nd"), (72, None), (73, ""), (74, "\n\n\n"), (75, "\n\n\n"),
                                          (76, "p\n\nq\n"), (77, "p\n\nr\np\n\nq\nr"), (78, "z\nz\nz\nz")]
-    seen, want = {}, {}
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_chunks.remove_repeated_chunks(frame(spark, rows).repartition(7), min_words=1).collect()}
+    pairs, threes = set(), set()
     for i, text in rows:
-        lines = (text or "").split("\n")
-        full, gone = [k for k, x in enumerate(lines) if x.strip()], set()
-        for a, b in zip(full, full[1:], strict=False):
-            doc, first, last = seen.setdefault(tuple(lines[a : b + 1]), (i, a, b))
-            gone |= set(range(a, b + 1)) - (set(range(first, last + 1)) if doc == i else set())
-        want[i] = (None if text is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
-    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_chunks(frame(spark, rows).repartition(7)).collect()}
-    assert got == want and want[71][0] == "x" and want[78][0] == "z\nz"
+        lines, full, mine = full_lines(text)
+        runs = list(zip(mine, mine[1:], strict=False))
+        must = {k for at, run in enumerate(runs) if run in threes for k in range(full[at], full[at + 2] + 1)}
+        may = {k for at, pair in enumerate(mine) if pair in pairs or pair in mine[:at] for k in range(full[at], full[at + 1] + 1)}
+        left, removed = got[i]
+        assert removed == len(lines) - len(left.split("\n") if left else []) if removed else left == text
+        assert len(must) <= removed <= len(may)
+        pairs |= set(mine)
+        threes |= set(runs)
+    assert got[71] == ("x", 4) and got[78] == ("z\nz", 2)
     assert sum(n for _, n in got.values()) > 200
 
 
+def test_short_repeats_stay(spark):
+    # Made-up dialogue: every document has the same two short lines, and longer ones of its own.
+    rows = [(i, f"{'own ' * 30}{i}\n- Yes.\n- No, not yet.\n{'other ' * 30}{i}") for i in range(20)]
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(frame(spark, rows)).collect()} == dict(rows)
+
+
 @pytest.mark.parametrize("size", [2, 3, 6])
 def test_passages_go_whole_between_other_lines(spark, size):
     rows = []
     for i in range(40):
-        passage = [f"line {k} of passage {i}" for k in range(size)]
+        passage = [f"line {k} of passage {i}" + " and more" * (15 if size == 2 else 0) for k in range(size)]
         rows += [(i, "\n".join([f"before {i}", *passage, f"after {i}"])), (100 + i, "\n".join([f"above {i}", *passage, f"below {i}"]))]
     got = {r.doc_id: r.text for r in remove_repeated_chunks(frame(spark, rows)).collect()}
     assert got == {i: t if i < 100 else f"above {i - 100}\nbelow {i - 100}" for i, t in rows}
