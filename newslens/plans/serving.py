@@ -256,7 +256,7 @@ def search_articles_whole_days(articles: DataFrame, source, start, end, phrase)
     return articles.where(cond).select(*SEARCH_COLUMNS)
 
 
-def _search_days(searches: DataFrame) -> DataFrame:
+def search_days(searches: DataFrame) -> DataFrame:
     """One row per saved search and calendar day of its range; broken ranges give none."""
     valid = searches.where(
         F.col("start_day").isNotNull() & F.col("end_day").isNotNull() & (F.col("end_day") >= F.col("start_day"))
@@ -288,7 +288,7 @@ def run_saved_article_searches(articles: DataFrame, searches: DataFrame) -> Data
     shorter key, or none, meet the articles of their days (and source, if they
     name one). NULL source means any source and a NULL phrase acts as ''.
     """
-    s = _search_days(searches).select(
+    s = search_days(searches).select(
         "search_id", "day", "end_day",
         F.coalesce("source", F.lit(ANY_SOURCE)).alias("want_source"),
         F.coalesce("phrase", F.lit("")).alias("phrase"),
@@ -299,7 +299,8 @@ def run_saved_article_searches(articles: DataFrame, searches: DataFrame) -> Data
     return _pairwise_search(a, s.where(~keyed).drop("key")).unionByName(_keyed_search(a, s.where(keyed)))
 
 
-def _source_match(s: DataFrame, a: DataFrame, extra=None) -> DataFrame:
+def source_match(s: DataFrame, a: DataFrame, extra=None) -> DataFrame:
+    """Rows of ``a`` (day, source, ...) with the searches ``s`` (day, want_source, ...) for their day, source and ``extra`` columns."""
     any_src = s.where(F.col("want_source") == ANY_SOURCE).join(a, "day" if extra is None else ["day", *extra])
     keys = (s["day"] == a["day"]) & (s["want_source"] == a["source"])
     for k in extra or []:
@@ -317,7 +318,7 @@ def _matches_phrase() -> Column:
 
 
 def _pairwise_search(a: DataFrame, s: DataFrame) -> DataFrame:
-    both = _source_match(s, a)
+    both = source_match(s, a)
     return both.where(
         (F.col("published") <= _midnight(F.col("end_day"))) & _matches_phrase()
     ).select("search_id", *SEARCH_COLUMNS)
@@ -342,7 +343,7 @@ def _keyed_search(a: DataFrame, s: DataFrame) -> DataFrame:
     marked = a.withColumn("text_id", F.xxhash64(text))
     candidates = marked.join(
         phrase_candidates(marked.select("text_id", text.alias("text")), s.select("key").distinct()), "text_id")
-    both = _source_match(s, candidates, extra=["key"])
+    both = source_match(s, candidates, extra=["key"])
     return both.where(
         (F.col("published") <= _midnight(F.col("end_day"))) & _matches_phrase()
     ).select("search_id", *SEARCH_COLUMNS)
@@ -350,7 +351,7 @@ def _keyed_search(a: DataFrame, s: DataFrame) -> DataFrame:
 
 def run_saved_entity_search_rows(trends: DataFrame, searches: DataFrame) -> DataFrame:
     """Every saved entity search's rows as in :func:`entities_between` (all-time totals)."""
-    s = _search_days(searches).select(
+    s = search_days(searches).select(
         "search_id", F.col("day").alias(DAY),
         F.coalesce("entity_label", F.lit(ANY_LABEL)).alias("want_label"), "min_mentions",
     )

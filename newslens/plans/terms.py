@@ -14,9 +14,14 @@ DAY = "published_date"
 WORD = r"[\p{L}\p{N}]+"
 
 
+def all_terms(text: Column) -> Column:
+    """ARRAY<STRING>: the lower-cased runs of letters and digits in ``text``, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
 def distinct_terms(text: Column) -> Column:
-    """ARRAY<STRING>: the lower-cased runs of letters and digits in ``text``, each once."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+    """ARRAY<STRING>: the terms of ``text``, each once."""
+    return F.array_distinct(all_terms(text))
 
 
 def term_counts(articles: DataFrame) -> DataFrame:
