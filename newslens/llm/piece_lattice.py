@@ -4,9 +4,9 @@ The distinct words of the corpus are exploded into their substrings of bounded
 length, joined to the table of pieces, and grouped again: the edges of a word's
 lattice. A higher-order fold over these edges finds the word's pieces.
 
-The fold suits byte-pair models: it goes through the edges by rank, and an edge
+For unigram models this is Viterbi's: it keeps the best path to each place in
+the word. For byte-pair models it goes through the edges by rank, and an edge
 is taken if it joins exactly two neighbouring pieces, as the model's merges do.
-(A path with the highest sum of scores, right for unigram models, gives other ids.)
 
 The lattice covers the most frequent words. Texts are then encoded in place, and
 each worker folds the few words that aren't among them by the same rule.
@@ -39,19 +39,29 @@ LONGEST_WORD = 62
 
 @dataclass
 class Pieces:
-    """The vocabulary: ids of pieces, merge ranks of those with several characters, and the bytes of each id."""
+    """The vocabulary: ids of pieces, the bytes of each id, and ranks.
+
+    In a byte-pair model these are the merge ranks of pieces with several
+    characters, in a unigram model the negative scores of all.
+    """
 
     ids: dict[str, int]
     ranks: dict[str, float]
     data: list[bytes]
     byte_ids: list[int]
     longest: int
+    unigram: bool = False
 
     @classmethod
     def load(cls, model_file: str) -> Pieces:
         import sentencepiece
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        kind = ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type
+        if kind not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
+            raise ValueError("only byte-pair and unigram models have a lattice")
+        unigram = kind == TrainerSpec.UNIGRAM
         n = range(model.vocab_size())
         names = [model.id_to_piece(i) for i in n]
         special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) for i in n]
@@ -59,11 +69,33 @@ class Pieces:
         if any(SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1) for p in ids):
             raise ValueError("pieces of this model reach over the ends of words")
         data = [bytes([int(names[i][3:5], 16)]) if model.is_byte(i) else b"" if special[i] else names[i].replace(SPACE, " ").encode() for i in n]
-        return cls(ids, {p: -model.get_score(i) for p, i in ids.items() if len(p) > 1}, data,
-                   [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], max(map(len, ids)))
+        return cls(ids, {p: -model.get_score(i) for p, i in ids.items() if unigram or len(p) > 1}, data,
+                   [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], max(map(len, ids)), unigram)
+
+    @property
+    def unknown(self) -> float:
+        """What a character without a piece costs on a path of a unigram model."""
+        return max(self.ranks.values()) + 10
+
+    def best_path(self, word: str) -> list[str]:
+        """The pieces of one word with the highest sum of scores; of equal paths, the one whose last piece begins first."""
+        n, ranks, unknown = len(word), self.ranks, self.unknown
+        cost, begin = [0.0] + [float("inf")] * n, [0] * (n + 1)
+        for s in range(n):
+            for e in range(s + 1, min(s + self.longest, n) + 1):
+                rank = ranks.get(word[s:e], unknown if e == s + 1 else None)
+                if rank is not None and cost[s] + rank < cost[e]:
+                    cost[e], begin[e] = cost[s] + rank, s
+        out = []
+        while n:
+            out.append(word[begin[n] : n])
+            n = begin[n]
+        return out[::-1]
 
     def fold(self, word: str) -> list[str]:
         """The pieces of one word, by the rule of ``cut_words``; linear in its length."""
+        if self.unigram:
+            return self.best_path(word)
         n, ranks = len(word), self.ranks
         edges = sorted((ranks[p], s, e) for s in range(n) for e in range(s + 2, min(s + self.longest, n) + 1) if (p := word[s:e]) in ranks)
         end = list(range(1, n + 1))
@@ -83,7 +115,7 @@ class Pieces:
 
 
 class ManyWords:
-    """Folds many words at once, by the rule of ``cut_words``."""
+    """Folds many words of a byte-pair model at once, by the rule of ``cut_words``."""
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.none = pieces, len(pieces.data)
@@ -173,22 +205,39 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield found.filter(pc.and_(pc.greater(size, 1), pc.less_equal(size, LONGEST_WORD)))
 
 
+#: Adds an edge to the best paths so far: the lowest cost to each place and the cuts on the way there.
+_VITERBI = """
+    element_at(aggregate(edges, transform(sequence(0, length(word)), i -> struct(if(i = 0, 0D, double('infinity')) as cost, 1L as cuts)),
+        (best, x) -> if(best[x.s].cost + x.rank < best[x.e].cost,
+            transform(best, (b, i) -> if(i = x.e, struct(best[x.s].cost + x.rank as cost, best[x.s].cuts | shiftleft(1L, x.e) as cuts), b)),
+            best)), -1).cuts"""
+#: Joins two neighbouring pieces where an edge covers just these.
+_MERGES = """
+    aggregate(coalesce(edges, array()), shiftleft(1L, length(word) + 1) - 1, (cuts, x) ->
+        if(getbit(cuts, x.s) = 1 and getbit(cuts, x.e) = 1
+                and bit_count(cuts & (shiftleft(1L, x.e) - shiftleft(2L, x.s))) = 1,
+           cuts & ~(shiftleft(1L, x.e) - shiftleft(2L, x.s)), cuts))"""
+
+
 def cut_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """(word, cuts) for each distinct word of ``words``: bit k of cuts is set if a piece begins at character k."""
     spark = words.sparkSession
     table = spark.createDataFrame(pa.table({"piece": list(pieces.ranks), "rank": list(pieces.ranks.values())}))
-    edges = (
-        words.withColumn("s", F.explode(F.expr("sequence(0, length(word) - 2)")))
-        .withColumn("e", F.explode(F.expr(f"sequence(s + 2, least(s + {pieces.longest}, length(word)))")))
+    shortest = 1 if pieces.unigram else 2
+    parts = (
+        words.withColumn("s", F.explode(F.expr(f"sequence(0, length(word) - {shortest})")))
+        .withColumn("e", F.explode(F.expr(f"sequence(s + {shortest}, least(s + {pieces.longest}, length(word)))")))
         .withColumn("piece", F.expr("substring(word, s + 1, e - s)"))
-        .join(F.broadcast(table), "piece")  # as long as the vocabulary
     )
-    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("rank", "s", "e"))).alias("edges"))
-    return words.join(lattices, "word", "left").select("word", F.expr("""
-        aggregate(coalesce(edges, array()), shiftleft(1L, length(word) + 1) - 1, (cuts, x) ->
-            if(getbit(cuts, x.s) = 1 and getbit(cuts, x.e) = 1
-                    and bit_count(cuts & (shiftleft(1L, x.e) - shiftleft(2L, x.s))) = 1,
-               cuts & ~(shiftleft(1L, x.e) - shiftleft(2L, x.s)), cuts))""").alias("cuts"))
+    table = F.broadcast(table)  # as long as the vocabulary
+    if pieces.unigram:
+        edges = parts.join(table, "piece", "left").withColumn(
+            "rank", F.coalesce("rank", F.when(F.expr("e = s + 1"), pieces.unknown))).where("rank is not null")
+        edge, fold = F.struct("s", "e", "rank"), _VITERBI
+    else:
+        edges, edge, fold = parts.join(table, "piece"), F.struct("rank", "s", "e"), _MERGES
+    lattices = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    return words.join(lattices, "word", "left").select("word", F.expr(fold).alias("cuts"))
 
 
 def frequent_words(texts: DataFrame, most: int) -> DataFrame:
@@ -235,8 +284,8 @@ def encode_documents(docs: DataFrame, model_file: str, lattice_words: int = LATT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, known = shared.value
-        many = ManyWords(pieces)
-        codes = WordCodes(lambda words: many.ids_of([w.decode().replace(" ", SPACE) for w in words]), known)
+        many = (lambda words: [pieces.ids_of(pieces.fold(w)) for w in words]) if pieces.unigram else ManyWords(pieces).ids_of
+        codes = WordCodes(lambda words: many([w.decode().replace(" ", SPACE) for w in words]), known)
         for batch in batches:
             missing = batch.column(1).is_null().to_numpy(zero_copy_only=False)
             for first, data, offsets in text_slices(batch.column(1)):

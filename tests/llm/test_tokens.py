@@ -24,11 +24,27 @@ def texts(spark):
     return ODD + [r.text for r in spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet")).collect()]
 
 
+def unigram_model(file, path):
+    """The pieces of a model under made-up scores, as a unigram model; the scores are eighths, so that sums are exact."""
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+    with open(file, "rb") as f:
+        model = ModelProto.FromString(f.read())
+    model.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    for k, piece in enumerate(model.pieces):
+        piece.score = -(40 + k * 7919 % 97) / 8
+    path.write_bytes(model.SerializeToString())
+    return str(path)
+
+
+@pytest.mark.parametrize("kind", ["merges", "unigram"])
 @pytest.mark.parametrize("lattice_words", [0, 500_000])
-def test_pieces_equal_library(spark, texts, lattice_words):
+def test_pieces_equal_library(spark, texts, tmp_path, lattice_words, kind):
     import sentencepiece
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    if kind == "unigram":
+        file = unigram_model(file, tmp_path / "unigram.model")
     model = sentencepiece.SentencePieceProcessor(model_file=file)
     rows, docs = frame(spark, texts)
     got = piece_lattice.encode_documents(docs, file, lattice_words).collect()
