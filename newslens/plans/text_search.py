@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newslens.functions.columns import day_bucket
 from newslens.operators.graph import staged
 from newslens.plans.articles import ARTICLES_UNIQUE_SQL, model
-from newslens.plans.serving import ANY_SOURCE, search_days, source_match
+from newslens.plans.serving import ANY_SOURCE
 from newslens.plans.terms import all_terms, distinct_terms
 from newslens.sources.tables import NewsTables
 
@@ -20,8 +20,9 @@ def search_texts(articles: DataFrame, searches: DataFrame, k: int = TOP_ARTICLES
 
     ``articles`` has one row per id. A search admits articles of its source and
     days. How rare a term is counts over all articles, admitted or not. Only
-    terms that somebody searches for are counted, and a search meets just
-    the articles of its days that hold one of its terms.
+    terms that somebody searches for are counted. The searches go to the
+    articles, which lie together by day: a score is summed up where its article
+    is, and only the best of each task leave it.
     """
     texts = staged(articles.select(
         "article_id", "source", day_bucket("published").alias("day"), all_terms(F.col("content")).alias("terms")), "article-terms")
@@ -34,9 +35,14 @@ def search_texts(articles: DataFrame, searches: DataFrame, k: int = TOP_ARTICLES
         .groupBy("article_id", "source", "day", "length", "term").agg(F.count("*").alias("f")), "searched-terms")
     rarity = held.groupBy("term").agg(F.count("*").alias("n")).select(
         "term", F.log(1 + (size.articles - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("weight"))
-    weighed = held.join(rarity, "term").withColumn(
-        "part", F.col("weight") * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("length") / F.lit(size.length)))
-    scores = source_match(search_days(asked), weighed, extra=["term"]).groupBy("search_id", "article_id").agg(F.sum("part").alias("score"))
+    # Written, so that Spark knows how small it is and doesn't shuffle the articles to meet it.
+    weighed = staged(asked.join(rarity, "term"), "weighed-terms")
+    part = F.col("weight") * 2.2 * F.col("f") / (F.col("f") + 0.3 + 0.9 * F.col("length") / F.lit(size.length))
+    scores = (
+        held.where("day is not null").repartitionByRange("day", "article_id").join(weighed, "term")
+        .where(F.col("day").between(F.col("start_day"), F.col("end_day")) & F.col("want_source").isin(F.lit(ANY_SOURCE), F.col("source")))
+        .groupBy("search_id", "day", "article_id").agg(F.sum(part).alias("score"))
+    )
     # Sums of the same parts can differ in their last digits.
     best = Window.partitionBy("search_id").orderBy(F.round("score", 9).desc(), "article_id")
     return scores.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select(

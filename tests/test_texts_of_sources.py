@@ -1,6 +1,7 @@
 """Reused passages, full-text search and search alerts: against their statements and on small rows."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -57,3 +58,13 @@ def test_each_alert_comes_once(spark, tmp_path):
     first = land(1, ("p", "l1", "Now 50% off"), ("q", "l2", "A 50 off"), ("r", "", "50% off a"))
     assert first == [(1, "p", 1), (2, "q", 1)]
     assert land(2, ("p", "l1", "Now 50% off"), ("q", "l2", "A 50% OFF")) == [(1, "p", 1), (1, "q", 2), (2, "q", 1)]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scores_are_summed_where_the_articles_are(spark):
+    searches = spark.createDataFrame([(1, None, DAY.date(), DAY.date(), "rain")], "search_id long, source string, start_day date, end_day date, phrase string")
+    plan = plan_of(text_search.search_texts(articles(spark, [("a", "X", DAY, "rain")]), searches))
+    assert not re.search(r"hashpartitioning\(search_id#\d+L?, article_id", plan)
