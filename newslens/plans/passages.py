@@ -2,26 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.llm.textbytes import mix
 from newslens.operators.graph import staged
 from newslens.plans.articles import ARTICLES_UNIQUE_SQL, model
 from newslens.plans.terms import all_terms
 
 PASSAGE_TERMS = 12
+#: Articles whose passages one task combines before they are shuffled.
+ARTICLES_AT_ONCE = 5000
+
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
+
+
+def _hash_runs(n: int):
+    """Two hashes, of 64 and 32 bits, for each run of ``n`` terms, from the hashes of the terms."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column(1).value_lengths().to_numpy()
+            terms = batch.column(1).flatten().to_numpy().view(np.uint64)
+            begins = np.flatnonzero(np.repeat(np.cumsum(size), size) - np.arange(len(terms)) >= n)
+            sums = np.zeros((2, len(begins)), dtype=np.uint64)
+            for k in range(n):
+                sums = mix(sums * _FACTORS[:, None] + terms[begins + k])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column(0).to_numpy(), size)[begins]), pa.array(sums[0].view(np.int64)),
+                 pa.array((sums[1] >> np.uint64(32)).astype(np.uint32).view(np.int32))], names=["place", "a", "b"])
+
+    return run
 
 
 def article_passages(articles: DataFrame, n: int = PASSAGE_TERMS) -> DataFrame:
-    """(passage, article) for each run of ``n`` consecutive terms in the dated articles; article is (published, article_id, source).
+    """(place, a, b) for each run of ``n`` consecutive terms in ``articles`` (place, terms).
 
-    A passage is known by two 64-bit hashes of its terms, so that a row stays small however long the words are.
+    A passage is known by two hashes of its terms and an article by its place,
+    so that a row stays small however long the words and ids are.
     """
-    terms = articles.where(F.col("published").isNotNull()).select(
-        F.struct("published", "article_id", "source").alias("article"), all_terms(F.col("content")).alias("terms"))
-    starts = f"slice(sequence(1, size(terms)), 1, greatest(size(terms) - {n - 1}, 0))"
-    return terms.select("article", F.explode(F.expr(
-        f"transform({starts}, i -> struct(xxhash64(slice(terms, i, {n})) as a, xxhash64(1, slice(terms, i, {n})) as b))")).alias("passage"))
+    tasks = -(-articles.count() // ARTICLES_AT_ONCE)
+    return articles.select("place", "terms").repartition(max(tasks, articles.sparkSession.sparkContext.defaultParallelism)).mapInArrow(
+        _hash_runs(n), "place long, a long, b int")
 
 
 def passage_reuse(articles: DataFrame, n: int = PASSAGE_TERMS) -> DataFrame:
@@ -32,14 +58,20 @@ def passage_reuse(articles: DataFrame, n: int = PASSAGE_TERMS) -> DataFrame:
     articles are joined back, each with its one origin, so articles that share a
     passage never meet in pairs.
     """
-    passages = article_passages(articles, n)
+    dated = articles.where(F.col("published").isNotNull()).orderBy("published", "article_id")
+    # Places ascend with time and id. They are written, so that they stay.
+    placed = staged(dated.select(
+        F.monotonically_increasing_id().alias("place"), "published", "source",
+        F.transform(F.coalesce(all_terms(F.col("content")), F.array()), lambda t: F.xxhash64(t)).alias("terms")), "placed-articles")
+    about = placed.select("place", "published", "source")
+    passages = article_passages(placed, n)
     # Written, so that the join has a shuffle of its own, in which a passage of very many articles can be split.
     origins = staged(
-        passages.groupBy("passage").agg(F.min("article").alias("origin"), F.max("article").alias("last"))
-        .where("origin.published < last.published").select("passage", "origin"), "passage-origins")
-    reused = passages.join(origins, "passage").where("article.published > origin.published and article.source != origin.source")
-    return reused.groupBy(F.col("article.source").alias("source"), F.col("origin.source").alias("origin_source")).agg(
-        F.count_distinct("passage").alias("passages"), F.count_distinct("article.article_id").alias("articles"))
+        passages.groupBy("a", "b").agg(F.min("place").alias("place"), F.max("place").alias("last")).where("place < last")
+        .join(about, "place").select("a", "b", F.col("published").alias("first_published"), F.col("source").alias("origin_source")), "passage-origins")
+    reused = passages.join(origins, ["a", "b"]).join(about, "place").where("published > first_published and source != origin_source")
+    return reused.groupBy("source", "origin_source").agg(
+        F.count_distinct("a", "b").alias("passages"), F.count_distinct("place").alias("articles"))
 
 
 def run_passage_reuse(spark: SparkSession, root: str, n: int = PASSAGE_TERMS) -> DataFrame:

@@ -64,6 +64,16 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_passages_are_shuffled_as_numbers(spark):
+    rows = spark.createDataFrame([(7, [1, 2, 3, 4]), (8, []), (9, [5, 2, 3, 4]), (10, [1, 2])], "place long, terms array<long>")
+    found = passages.article_passages(rows, 3)
+    assert {kind for _, kind in found.dtypes} <= {"bigint", "int"}
+    places = {}
+    for r in found.collect():
+        places.setdefault((r.a, r.b), set()).add(r.place)
+    assert sorted(map(sorted, places.values())) == [[7], [7, 9], [9]]
+
+
 def test_scores_are_summed_where_the_articles_are(spark):
     searches = spark.createDataFrame([(1, None, DAY.date(), DAY.date(), "rain")], "search_id long, source string, start_day date, end_day date, phrase string")
     plan = plan_of(text_search.search_texts(articles(spark, [("a", "X", DAY, "rain")]), searches))
