@@ -8,11 +8,12 @@ after a failure, add nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens.functions.columns import day_bucket
+from newslens.operators.dedup import restrict_to_keys
 from newslens.operators.graph import staged
 from newslens.plans.serving import ANCHOR, ANY_SOURCE, phrase_candidates, search_days, source_match
 from newslens.session import fresh_work_dir
@@ -31,6 +32,8 @@ def first_matches(feed: DataFrame, searches: DataFrame) -> DataFrame:
     summary holds the phrase literally, in any case. A NULL phrase acts as ''.
     Rows without a link are no articles. Phrases of some length meet the
     texts through their rarest characters, shorter ones those of their days.
+    Each article then has one row for each phrase that it holds, and the searches
+    of the phrase go there, so that the many alerts needn't be shuffled.
     """
     asked = search_days(searches).select(
         "search_id", "day", F.coalesce("source", F.lit(ANY_SOURCE)).alias("want_source"), F.lower(F.coalesce("phrase", F.lit(""))).alias("key"))
@@ -42,10 +45,16 @@ def first_matches(feed: DataFrame, searches: DataFrame) -> DataFrame:
     long = F.length("key") >= ANCHOR
     candidates = phrase_candidates(
         rows.select("text_id", F.concat_ws("\n", "title", "summary").alias("text")), asked.where(long).select("key").distinct())
-    both = source_match(asked.where(~long), rows).unionByName(
-        source_match(asked.where(long), rows.join(candidates, "text_id"), extra=["key"]))
-    return both.where(F.contains("title", "key") | F.contains("summary", "key")).groupBy("search_id", "article_id").agg(
-        F.min("ingested_at").alias("alerted_at"))
+    both = rows.join(asked.where(~long).select("day", "key").distinct(), "day").unionByName(rows.join(candidates, "text_id"))
+    held = both.where(F.contains("title", "key") | F.contains("summary", "key")).select("article_id", "key", "source", "day", "ingested_at")
+    versions = F.count("*").over(Window.partitionBy("article_id", "key"))
+    held = staged(
+        held.repartition("article_id", "key").groupBy("article_id", "key", "source", "day").agg(F.min("ingested_at").alias("alerted_at"))
+        .withColumn("versions", versions), "held-phrases")
+    # A search has one phrase, so it can only meet an article twice if that changed its source or day.
+    once, often = (source_match(asked, held.where(c), extra=["key"]).select("search_id", "article_id", "alerted_at")
+                   for c in ("versions = 1", "versions > 1"))
+    return once.unionByName(often.groupBy("search_id", "article_id").agg(F.min("alerted_at").alias("alerted_at")))
 
 
 def stream_search_alerts(spark: SparkSession, landing_root: str, searches: DataFrame, alerts: str, checkpoint: str) -> DataFrame:
@@ -55,7 +64,9 @@ def stream_search_alerts(spark: SparkSession, landing_root: str, searches: DataF
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         found = first_matches(batch, searches)
-        append_rows(found.join(read_stored(spark, alerts, ALERTS), ["search_id", "article_id"], "left_anti"), alerts)
+        # Only alerts to articles of this batch can come again.
+        stored = restrict_to_keys(read_stored(spark, alerts, ALERTS), staged(batch.select("article_id").distinct(), "batch-articles"), "article_id")
+        append_rows(found.join(stored, ["search_id", "article_id"], "left_anti"), alerts)
 
     feed = spark.readStream.schema(landed_schema("feed")).option("basePath", dataset_path(landing_root, "feed")).parquet(
         dataset_path(landing_root, "feed"))

@@ -78,3 +78,17 @@ def test_scores_are_summed_where_the_articles_are(spark):
     searches = spark.createDataFrame([(1, None, DAY.date(), DAY.date(), "rain")], "search_id long, source string, start_day date, end_day date, phrase string")
     plan = plan_of(text_search.search_texts(articles(spark, [("a", "X", DAY, "rain")]), searches))
     assert not re.search(r"hashpartitioning\(search_id#\d+L?, article_id", plan)
+
+
+def test_an_article_with_several_sources_and_days(spark):
+    searches = spark.createDataFrame(
+        [(1, None, DAY.date(), DAY.date(), "rain"), (2, "Y", DAY.date(), dt.date(2026, 3, 9), "rain"), (3, None, DAY.date(), dt.date(2026, 3, 9), "")],
+        "search_id long, source string, start_day date, end_day date, phrase string")
+    sightings = [("X", 0, 5), ("Y", 1, 3), ("Y", 0, 4), ("X", 1, 2)]
+    feed = spark.createDataFrame(
+        [("p", "l", s, "Rain", "", DAY + dt.timedelta(days=d), DAY + dt.timedelta(hours=h)) for s, d, h in sightings] + [("q", "l", "X", "rain", "", DAY, DAY)],
+        "article_id string, link string, source string, title string, summary string, published_parsed timestamp, ingested_at timestamp")
+    found = alerts.first_matches(feed, searches)
+    assert sorted((r.search_id, r.article_id, r.alerted_at.hour) for r in found.collect()) == [(1, "p", 4), (1, "q", 0), (2, "p", 3), (3, "p", 2), (3, "q", 0)]
+    plan = plan_of(found)
+    assert plan.index("Union") < plan.index("hashpartitioning(search_id"), "alerts to articles of one source and day need no shuffle"
