@@ -392,3 +392,11 @@ def test_empty_batch_is_readable_and_times_are_microseconds(spark, sf0001, workd
 
     file = glob.glob(f"{workdir}/feed/ingest_date=*/*.parquet")[0]
     assert str(pq.ParquetFile(file).schema.column(feed.columns.index("ingested_at")).physical_type) == "INT64"
+
+
+def test_first_landing_does_not_look_for_landed_runs(spark, sf0001, workdir, monkeypatch):
+    feed = NewsTables(spark, sf0001).feed_entries
+    with monkeypatch.context() as patched:
+        patched.setattr(batches, "read_landed", None)
+        batches.write_daily_batch(feed, workdir, "feed")
+    assert batches.read_landed(spark, workdir, "feed").count() == feed.count()
