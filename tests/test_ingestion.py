@@ -400,3 +400,14 @@ def test_first_landing_does_not_look_for_landed_runs(spark, sf0001, workdir, mon
         patched.setattr(batches, "read_landed", None)
         batches.write_daily_batch(feed, workdir, "feed")
     assert batches.read_landed(spark, workdir, "feed").count() == feed.count()
+
+
+def test_pages_are_parsed_once(spark, workdir):
+    from newslens.plans.ingestion import fetch_content_batch
+
+    # A made-up page for the test.
+    entries = spark.createDataFrame([("p", "https://x.example/p"), ("q", "https://x.example/q")], "article_id string, link string")
+    answers = spark.createDataFrame([("https://x.example/p", 200, "<article><p>Rain.</p></article>")], "url string, status int, body string")
+    landed = fetch_content_batch(entries, answers, dt.datetime(2026, 3, 1), workdir, f"{workdir}/fetched")
+    assert [(r.article_id, r.content) for r in landed.collect()] == [("p", "Rain.")]
+    assert "html" not in landed._jdf.queryExecution().analyzed().toString()
