@@ -123,19 +123,23 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array([language] * len(found), pa.string()), pa.array(found), pa.array(times)], names=["lang", "gram", "n"])
 
 
+def training_texts(labelled: DataFrame, documents_per_language: int) -> DataFrame:
+    """(lang, text) of about ``documents_per_language`` documents of each language; other texts are never shuffled."""
+    rows = labelled.where("lang is not null and text is not null").select(
+        F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("h"))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    share = F.least(F.lit(1.0), documents_per_language / F.col("size"))
+    return rows.join(F.broadcast(sizes), "lang").where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30)).select("lang", "text")
+
+
 def train(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS) -> ContextTrees:
     """Learn from ``labelled`` (doc_id, text, lang), of which a bounded share is read.
 
     Rows without a language or text are left out. About ``documents_per_language``
     whole documents of each language are chosen by a hash of their id.
     """
-    rows = labelled.where("lang is not null and text is not null").select(
-        F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("h"))
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
-    share = F.least(F.lit(1.0), documents_per_language / F.col("size"))
-    sample = rows.join(sizes, "lang").where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30))
     counts = (
-        sample.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
+        training_texts(labelled, documents_per_language).mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     )
     languages = sorted(set(counts["lang"].to_pylist()))

@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding over a relational lattice of pieces.
 
-The distinct words of the corpus are exploded into their substrings of bounded
+Texts are cut into words wherever no piece reaches over, so "tree," and "tree."
+share a word. The distinct words are exploded into their substrings of bounded
 length, joined to the table of pieces, and grouped again: the edges of a word's
 lattice. A higher-order fold over these edges finds the word's pieces.
 
@@ -29,10 +30,14 @@ from newslens.llm.textbytes import span_hashes, text_slices
 from newslens.llm.wordcodes import WordCodes
 
 SPACE = "▁"
+#: Words end where a byte of one row may not stand before that of a column: before spaces and around line breaks.
+WHOLE_WORDS = np.ones((256, 256), dtype=bool)
+WHOLE_WORDS[np.arange(256) != 32, 32] = False
+WHOLE_WORDS[:, 10] = WHOLE_WORDS[10] = False
 #: At most about this many words get their pieces from the relational lattice.
 LATTICE_WORDS = 300_000
 #: Words are counted in parts of about so many bytes of text before Spark sums the counts.
-COUNTED_BYTES = 1 << 23
+COUNTED_BYTES = 1 << 24
 #: A word's cuts are bits of one number.
 LONGEST_WORD = 62
 
@@ -77,6 +82,15 @@ class Pieces:
         """What a character without a piece costs on a path of a unigram model."""
         return max(self.ranks.values()) + 10
 
+    def joined(self) -> np.ndarray:
+        """Which bytes stand side by side in a piece or a character. Between others a text can be cut: no piece reaches over that place."""
+        pairs = np.zeros((256, 256), dtype=bool)
+        for piece in self.ids:
+            text = np.frombuffer(piece.replace(SPACE, " ").encode(), dtype=np.uint8)
+            pairs[text[:-1], text[1:]] = True
+        pairs[:, 0x80:0xC0] = True
+        return pairs
+
     def best_path(self, word: str) -> list[str]:
         """The pieces of one word with the highest sum of scores; of equal paths, the one whose last piece begins first."""
         n, ranks, unknown = len(word), self.ranks, self.unknown
@@ -113,49 +127,58 @@ class Pieces:
             out += [i] if i is not None else [self.byte_ids[b] for b in p.encode()]
         return out
 
+    def encode(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of each word as it stands in a text."""
+        return [self.ids_of(self.fold(w.decode().replace(" ", SPACE))) for w in words]
+
 
 class ManyWords:
     """Folds many words of a byte-pair model at once, by the rule of ``cut_words``."""
 
     def __init__(self, pieces: Pieces):
         self.pieces, self.none = pieces, len(pieces.data)
+        kind = np.uint32 if self.none < 65535 else np.int64  # for pairs of ids
         by_rank = sorted(pieces.ranks, key=pieces.ranks.get)
-        self.joined = np.array([pieces.ids[p] for p in by_rank], dtype=np.int64)
+        self.joined = np.array([pieces.ids[p] for p in by_rank], dtype=kind)
         halves = [(pieces.ids[p[:k]], pieces.ids[p[k:]], rank) for rank, p in enumerate(by_rank)
                   for k in range(1, len(p)) if p[:k] in pieces.ids and p[k:] in pieces.ids]
         left, right, rank = np.array(halves, dtype=np.int64).reshape(-1, 3).T
         order = np.argsort(left * (self.none + 1) + right)
-        self.pairs, self.rank = (left * (self.none + 1) + right)[order], np.append(rank[order], len(by_rank))
+        self.pairs = np.append((left * (self.none + 1) + right)[order], (self.none + 1) ** 2 - 1).astype(kind)
+        self.rank = np.append(rank[order], len(by_rank)).astype(np.int32)
         letters = {ord(p): i for p, i in pieces.ids.items() if len(p) == 1}
-        self.letter = np.full(max(letters, default=0) + 2, self.none)
+        self.letter = np.full(max(letters, default=0) + 2, self.none, dtype=kind)
         self.letter[list(letters)] = list(letters.values())
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that two neighbours make; above all ranks if there is none."""
         pair = left * (self.none + 1) + right
         at = np.searchsorted(self.pairs, pair)
-        return self.rank[np.where(np.append(self.pairs, -1)[at] == pair, at, len(self.pairs))]
+        return np.where(self.pairs[at] == pair, self.rank[at], self.rank[-1])
 
     def _fold(self, grid: np.ndarray) -> np.ndarray:
-        """Joins, in each row of ids, the neighbours of lowest rank until none are left; rows end in ``none``."""
-        out, live = grid.copy(), np.arange(len(grid))
-        rank = self._rank_of(grid[:, :-1], grid[:, 1:])
-        column = np.arange(grid.shape[1])
-        while len(live):
-            at = rank.argmin(axis=1)
-            best = rank[np.arange(len(live)), at]
-            more = best < len(self.joined)
-            out[live[~more]] = grid[~more]
-            live, grid, rank, at, best = live[more], grid[more], rank[more], at[more], best[more]
-            row = np.arange(len(live))
-            grid[row, at] = self.joined[best]
-            onwards = np.minimum(column + (column > at[:, None]), len(column) - 1)
-            grid = np.take_along_axis(grid, onwards, axis=1)
-            rank = np.take_along_axis(rank, np.minimum(onwards[:, :-1], len(column) - 2), axis=1)
-            rank[row, at] = self._rank_of(grid[row, at], grid[row, at + 1])
-            row, at = row[at > 0], at[at > 0]
-            rank[row, at - 1] = self._rank_of(grid[row, at - 1], grid[row, at])
-        return out
+        """Joins, in each row of ids, the neighbours of lowest rank until none are left.
+
+        Rows end in ``none``, which also takes the place of the right one of two joined neighbours.
+        """
+        n, width = grid.shape
+        rank = np.full((n, width), self.rank[-1])
+        rank[:, :-1] = self._rank_of(grid[:, :-1], grid[:, 1:])
+        ids, ranks, row = grid.ravel(), rank.ravel(), np.arange(n)
+        after = np.arange(1, n * width + 1)
+        before = after - 2
+        while len(row):
+            at = rank[row].argmin(axis=1) + row * width
+            more = ranks[at] < self.rank[-1]
+            row, at = row[more], at[more]
+            right = after[at]
+            ids[at], ids[right], ranks[right] = self.joined[ranks[at]], self.none, self.rank[-1]
+            after[at] = after[right]
+            before[after[at]] = at
+            ranks[at] = self._rank_of(ids[at], ids[after[at]])
+            inner = at[at % width > 0]
+            ranks[before[inner]] = self._rank_of(ids[before[inner]], ids[inner])
+        return ids.reshape(n, width)
 
     def ids_of(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; long words and those with a character that has no piece are folded one by one."""
@@ -164,11 +187,11 @@ class ManyWords:
         order = np.argsort(size, kind="stable")
         short = order[: np.searchsorted(size[order], LONGEST_WORD, side="right")]
         alone = order[len(short) :].tolist()
-        for first in range(0, len(short), 8192):
-            some = short[first : first + 8192]
+        for first in range(0, len(short), 2048):
+            some = short[first : first + 2048]
             letters = np.frombuffer("".join([words[k] for k in some.tolist()]).encode("utf-32-le"), dtype=np.uint32)
             inside = np.arange(size[some[-1]] + 2) < size[some][:, None]
-            grid = np.full(inside.shape, self.none)
+            grid = np.full(inside.shape, self.none, dtype=self.letter.dtype)
             grid[inside] = self.letter[np.minimum(letters, len(self.letter) - 1)]
             whole = (grid < self.none).sum(axis=1) == size[some]
             alone += some[~whole].tolist()
@@ -181,21 +204,24 @@ class ManyWords:
             out[k] = self.pieces.ids_of(self.pieces.fold(words[k]))
         return out
 
+    def encode(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of each word as it stands in a text."""
+        return self.ids_of([w.decode().replace(" ", SPACE) for w in words])
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words begin: at spaces after other characters, at line breaks and after them. Words leave no gaps."""
-    space, line = data == 32, data == 10
-    begins = line.copy()
-    begins[1:] |= (space[1:] & ~space[:-1]) | line[:-1]
+
+def word_starts(data: np.ndarray, offsets: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Where words begin: between bytes that aren't ``joined``, and with each text. Words leave no gaps."""
+    begins = np.ones(len(data), dtype=bool)
+    begins[1:] = ~joined.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(begins)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch], joined: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, offsets in text_slices(batch.column(0), COUNTED_BYTES):
             # Words leave no gaps, so where they start is all that Arrow needs to see them as one column.
-            edges = np.append(word_starts(data, offsets), len(data))
+            edges = np.append(word_starts(data, offsets, joined), len(data))
             words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
             words = words.filter(pa.array(np.diff(edges) <= 4 * LONGEST_WORD))
             counts = pc.value_counts(words)
@@ -240,13 +266,13 @@ def cut_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return words.join(lattices, "word", "left").select("word", F.expr(fold).alias("cuts"))
 
 
-def frequent_words(texts: DataFrame, most: int) -> DataFrame:
+def frequent_words(texts: DataFrame, most: int, joined: np.ndarray = WHOLE_WORDS) -> DataFrame:
     """The words of ``texts`` (text) that occur most often, at most ``most`` of them.
 
     All words of one count are in or out; counts from 8192 on are told apart by powers of two, so that few groups reach the driver.
     """
     counts = staged(
-        texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 2"), "word-counts")
+        texts.mapInArrow(lambda batches: _count_words(batches, joined), "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 2"), "word-counts")
     group = F.expr("if(n < 8192, n, shiftleft(1L, length(bin(n)) - 1))").alias("n")
     by_count = sorted(counts.groupBy(group).agg(F.count("*").alias("words")).collect(), reverse=True)
     least, total = (1 << 63) - 1, 0
@@ -258,6 +284,14 @@ def frequent_words(texts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.col("n") >= least).select("word")
 
 
+def joined_rows(parts: pa.Array, at: np.ndarray) -> pa.Array:
+    """The texts that ``parts`` (large binary) make, row k from part at[k] on, without the space that each text begins with."""
+    _, ends, data = parts.buffers()
+    edges = np.frombuffer(ends, dtype=np.int64)[at]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(edges), data])
+    return pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1).cast(pa.string())
+
+
 def encode_documents(docs: DataFrame, model_file: str, lattice_words: int = LATTICE_WORDS) -> DataFrame:
     """(doc_id, ids, decoded) for each row of ``docs`` (doc_id, text); ids are those of the model's own library.
 
@@ -267,9 +301,10 @@ def encode_documents(docs: DataFrame, model_file: str, lattice_words: int = LATT
     """
     pieces = Pieces.load(model_file)
     spark = docs.sparkSession
-    spaced = F.translate(F.col("text").cast("string"), SPACE, " ")
+    spaced = F.replace(F.col("text").cast("string"), F.lit(SPACE), F.lit(" "))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(spaced != "", F.concat(F.lit(" "), spaced)).otherwise(spaced).alias("text"))
-    cuts = cut_words(frequent_words(texts.select("text"), lattice_words), pieces).toArrow()
+    joined = pieces.joined()
+    cuts = cut_words(frequent_words(texts.select("text"), lattice_words, joined), pieces).toArrow()
     coded, words = [], cuts["word"].to_pylist()
     for word, bits in zip(words, cuts["cuts"].to_pylist(), strict=True):
         at = [k for k in range(len(word) + 1) if bits >> k & 1]
@@ -280,24 +315,24 @@ def encode_documents(docs: DataFrame, model_file: str, lattice_words: int = LATT
         span_hashes(np.frombuffer(b"".join(raw[k : k + 10_000]), dtype=np.uint8), ends[k : k + 10_001][:-1] - ends[k], ends[k : k + 10_001][1:] - ends[k], fold_case=False)
         for k in range(0, len(raw), 10_000))])
     known = (hashes, np.array([len(c) for c in coded], dtype=np.int64), np.array([i for c in coded for i in c], dtype=np.int32))
-    shared = spark.sparkContext.broadcast((pieces, known))
+    # A worker keeps what it gets, so it remembers the words of its earlier tasks too.
+    codes = WordCodes((pieces if pieces.unigram else ManyWords(pieces)).encode, known)
+    shared = spark.sparkContext.broadcast((pa.array(pieces.data, pa.large_binary()), joined, codes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = shared.value
-        many = (lambda words: [pieces.ids_of(pieces.fold(w)) for w in words]) if pieces.unigram else ManyWords(pieces).ids_of
-        codes = WordCodes(lambda words: many([w.decode().replace(" ", SPACE) for w in words]), known)
+        piece_bytes, joined, codes = shared.value
         for batch in batches:
             missing = batch.column(1).is_null().to_numpy(zero_copy_only=False)
             for first, data, offsets in text_slices(batch.column(1)):
-                start = word_starts(data, offsets)
+                start = word_starts(data, offsets, joined)
                 end = np.append(start[1:], len(data))[: len(start)]
                 ids, size = codes.ids_of(data, start, end, span_hashes(data, start, end, fold_case=False))
                 at = np.r_[0, np.cumsum(size)][np.searchsorted(start, offsets)].astype(np.int32)
                 gone = missing[first : first + len(offsets) - 1]
-                texts = [b"".join(map(pieces.data.__getitem__, ids[a:b].tolist()))[1:].decode() for a, b in zip(at[:-1], at[1:], strict=True)]
+                texts = joined_rows(piece_bytes.take(pa.array(ids)), at)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(gone)), pa.ListArray.from_arrays(at, ids.astype(np.int32), mask=pa.array(gone)),
-                     pa.array(texts, pa.string(), mask=gone)], names=["doc_id", "ids", "decoded"])
+                     pc.if_else(pa.array(gone), pa.scalar(None, pa.string()), texts)], names=["doc_id", "ids", "decoded"])
 
     return texts.mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 

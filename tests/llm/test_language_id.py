@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from newslens.llm.language_id import predict, run_language_id, train
+from newslens.llm.language_id import predict, run_language_id, train, training_texts
 from tests.conftest import data_dir
 
 
@@ -50,6 +50,18 @@ def test_code_length_depends_on_the_text_alone(spark):
     assert np.allclose(together, alone) and np.allclose(after_spaces - after_spaces[1], alone, atol=1e-4)
 
 
+def test_texts_are_sampled_where_they_are_read(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "xx" if i % 2 else "yy") for i in range(40)], "doc_id long, text string, lang string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        sample = training_texts(docs, 20)
+        assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+        assert {r.text for r in sample.collect()} == {f"text {i}" for i in range(40)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_odd_rows(spark):
     rows = [(1, "the old man and the sea", "en"), (2, "der alte mann und das meer", "de"), (3, None, "en"), (4, "x", None), (None, "the man", "en")]
     trees = train(spark.createDataFrame(rows * 3, "doc_id long, text string, lang string"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from newslens.llm import piece_lattice, token_records
+from newslens.llm.wordcodes import WordCodes
 from tests.conftest import data_dir
 
 ODD = [None, "", " ", "   two  spaces\n\n and\ttabs \n", "a", "\n", "É́ ﬁ ½ Ａ　x y…! it's l'été 12,345.67 ###", "\x00 \x1c \x7f", "漢字かな交じり文 😀",
@@ -61,6 +62,23 @@ def test_bound_holds_for_very_frequent_words(spark, most, want):
     assert {r.word for r in piece_lattice.frequent_words(texts, most).collect()} == want
 
 
+def test_words_end_where_no_piece_reaches_over(spark):
+    pieces = piece_lattice.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = spark.createDataFrame([(" tree, tree. (tree)\ntree!!" * 3,)], "text string")
+    assert {r.word for r in piece_lattice.frequent_words(texts, 9, pieces.joined()).collect()} >= {"▁tree", "tree"}
+    assert not {r.word for r in piece_lattice.frequent_words(texts, 9, pieces.joined()).collect()} & {"▁tree,", "▁tree.", "▁(tree)", "tree!!"}
+
+
+def test_words_are_encoded_once():
+    asked = []
+    codes = WordCodes(lambda words: asked.extend(words) or [[len(w), 7] for w in words], limit=3)
+    for text, new in ((b"abbab", [b"a", b"b"]), (b"bac", [b"c"]), (b"", []), (b"cdab", [b"d"]), (b"ab", [b"a", b"b"])):
+        data, start = np.frombuffer(text, dtype=np.uint8), np.arange(len(text))
+        ids, size = codes.ids_of(data, start, start + 1, data.astype(np.uint64) * np.uint64(1 << 57))
+        assert ids.tolist() == [1, 7] * len(text) and size.tolist() == [2] * len(text) and sorted(asked) == new
+        asked.clear()
+
+
 def test_many_words_fold_like_one():
     pieces = piece_lattice.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     words = ["", "a", "▁the", "▁▁▁▁x", "aaaaaaaaa", "\n", "漢字abc", "▁antidisestablishmentarianism's", "x" * 62, "x" * 63, "▁the", "\U0010ffff"]
